@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.operators import candidates as cand
+from clearwell.operators import features as feat
 from clearwell.operators import history as hist
 from clearwell.operators import ledger as led
+from clearwell.session import cut_lineage
 from clearwell.sources.tables import Tables
 
 
@@ -67,3 +69,49 @@ def generate_candidates(spark: SparkSession, base: str) -> DataFrame:
 def rejected_payments(spark: SparkSession, base: str) -> DataFrame:
     """Payments the candidate search skips, and why."""
     return cand.rejected_payments(hist.build_history(*_sources(spark, base)))
+
+
+def _features(spark: SparkSession, base: str):
+    """Candidate members and feature rows, each materialised once.
+
+    The history and the candidate members are checkpointed in the shared
+    checkpoint folder: later stages read them instead of re-running the
+    interval join and the search, and the plans stay small.
+    """
+    src = _sources(spark, base)
+    rows = cut_lineage(hist.matching_rows(led.links(*src)))
+    history = cut_lineage(hist.open_invoice_history(rows, hist.payment_probes(rows), hist.last_payment_date(src[3])))
+    members = cut_lineage(cand.generate_candidates(history))
+    profiles = hist.customer_profiles_from_settled(hist.settled_rows(rows))
+    return members, cut_lineage(feat.candidate_features(members, profiles))
+
+
+def candidate_features(spark: SparkSession, base: str) -> DataFrame:
+    """One labelled feature row per candidate of each ambiguous payment."""
+    return _features(spark, base)[1]
+
+
+def split_train_test(spark: SparkSession, base: str, ratio: float = 0.7, seed: int = 42) -> DataFrame:
+    """Train/test assignment of feature rows by payment, per customer."""
+    return feat.split_train_test(_features(spark, base)[1], ratio, seed)
+
+
+def labelled_split(spark: SparkSession, base: str, ratio: float = 0.7, seed: int = 42) -> DataFrame:
+    """Feature rows with their split column."""
+    f = _features(spark, base)[1]
+    return f.join(feat.split_train_test(f, ratio, seed), feat.CAND)
+
+
+def class_weights(spark: SparkSession, base: str, spec="balanced") -> DataFrame:
+    """Per-class training weights of the candidate label."""
+    train = labelled_split(spark, base).filter("split = 'train'")
+    return feat.class_weights(train, spec)
+
+
+def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, the size of each matching stage."""
+    src = _sources(spark, base)
+    ledger = led.extract_ledger(*src)
+    all_links = led.links(*src)
+    members, features = _features(spark, base)
+    return feat.run_summary(ledger, led.balanced_links(all_links), members, feat.split_train_test(features))
