@@ -73,3 +73,45 @@ def cheque_report(scans, headers, items, edits, start="2021-01-01", end="2021-04
 def cheque_report_by_month(scans, headers, items, edits) -> DataFrame:
     """The cheque counts for every account and calendar month at once."""
     return cheque_counts(scans, headers, items, edits, monthly=True)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), default period.
+
+CHEQUE_REPORT_SQL = """
+WITH period AS (SELECT TIMESTAMP '2021-01-01' AS s, TIMESTAMP '2021-04-01' AS e),
+paper AS (
+  SELECT c.* FROM cheque_scans c, period
+  WHERE c.cheque_amount <> 0 AND c.attachment_id IS NULL AND c.created_at >= s AND c.created_at < e
+),
+c1 AS (
+  SELECT account_id, COUNT(*) AS total,
+         COUNT(*) FILTER (WHERE upload_status IS NOT NULL
+                          AND upload_status NOT IN ('Success', 'Customer Master not found', 'AR Check Failed')) AS failed
+  FROM paper GROUP BY account_id
+),
+c2 AS (
+  SELECT h.account_id, COUNT(*) AS processed
+  FROM remit_headers h, period JOIN cheque_scans c ON c.remittance_id = h.remittance_id
+  WHERE h.lookup_algorithm = 'LINE_MODEL' AND h.attachment_id IS NULL AND h.payment_amount <> 0
+    AND h.created_at >= s AND h.created_at < e
+  GROUP BY h.account_id
+),
+cleared_set AS (
+  SELECT DISTINCT remittance_id FROM remit_items, period
+  WHERE algorithm = 'ML_LINE' AND created_at >= s AND created_at < e
+),
+c3 AS (
+  SELECT account_id, COUNT(*) AS cleared FROM remit_headers
+  WHERE remittance_id IN (SELECT remittance_id FROM cleared_set) GROUP BY account_id
+),
+c4 AS (
+  SELECT account_id, COUNT(DISTINCT remittance_id) AS with_intervention FROM remit_edits
+  WHERE old_value <> new_value AND remittance_id IN (SELECT remittance_id FROM cleared_set)
+  GROUP BY account_id
+),
+k AS (SELECT account_id FROM c1 UNION SELECT account_id FROM c2 UNION SELECT account_id FROM c3 UNION SELECT account_id FROM c4)
+SELECT k.account_id, COALESCE(total, 0) AS total, COALESCE(failed, 0) AS failed, COALESCE(processed, 0) AS processed,
+       COALESCE(cleared, 0) AS cleared, COALESCE(with_intervention, 0) AS with_intervention,
+       COALESCE(cleared, 0) - COALESCE(with_intervention, 0) AS complete
+FROM k LEFT JOIN c1 USING (account_id) LEFT JOIN c2 USING (account_id) LEFT JOIN c3 USING (account_id) LEFT JOIN c4 USING (account_id)
+"""

@@ -286,3 +286,36 @@ def clean_ledger(raw: DataFrame, with_reasons: bool = False) -> DataFrame:
 def drop_counts(raw: DataFrame) -> DataFrame:
     """Rows dropped by cleaning, per account and reason."""
     return clean_ledger(raw, with_reasons=True).filter(F.col("drop_reason").isNotNull()).groupBy("account_id", "drop_reason").count()
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+PARTIAL_PAYMENTS_SQL = """
+WITH items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+l AS (
+  SELECT i.account_id, i.customer, i.invoice_amount, h.payment_hdr_id, h.payment_amount
+  FROM invoices i
+  JOIN items it ON it.global_invoice_id = i.invoice_id AND it.local_invoice_id = i.invoice_id
+  JOIN remit_headers h ON h.remittance_id = it.remittance_id
+  JOIN payments p ON p.payment_hdr_id = h.payment_hdr_id
+  WHERE i.invoice_amount IS NOT NULL AND h.payment_amount IS NOT NULL
+)
+SELECT account_id, payment_hdr_id, MAX(payment_amount) AS payment_amount, SUM(invoice_amount) AS invoice_sum,
+       MAX(payment_amount) - SUM(invoice_amount) AS shortfall, COUNT(*) AS links, COUNT(DISTINCT customer) AS customers
+FROM l GROUP BY account_id, payment_hdr_id
+HAVING SUM(invoice_amount) <> MAX(payment_amount)
+"""
+
+MULTI_CUSTOMER_PAYMENTS_SQL = """
+WITH items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+l AS (
+  SELECT i.account_id, trim(i.customer) AS customer, h.payment_hdr_id
+  FROM invoices i
+  JOIN items it ON it.global_invoice_id = i.invoice_id AND it.local_invoice_id = i.invoice_id
+  JOIN remit_headers h ON h.remittance_id = it.remittance_id
+  JOIN payments p ON p.payment_hdr_id = h.payment_hdr_id
+)
+SELECT account_id, payment_hdr_id, list_sort(LIST(DISTINCT customer)) AS customers, COUNT(*) AS links
+FROM l GROUP BY account_id, payment_hdr_id
+HAVING COUNT(DISTINCT customer) > 1
+"""

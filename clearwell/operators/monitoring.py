@@ -499,3 +499,82 @@ def expected_responses(lab: DataFrame, pred: DataFrame) -> DataFrame:
         F.col("class").alias("output"), (F.lit(1.0) - F.col("probability")).alias("probability_0"),
         F.col("probability").alias("probability_1"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names), used to
+# check the DataFrame jobs above on the default period.
+# ---------------------------------------------------------------------------
+
+ERROR_PAYMENT_COUNTS_SQL = """
+SELECT account_id, COUNT(DISTINCT payment_hdr_id) AS prlf
+FROM match_outcomes
+WHERE error_code = 54 AND created_at > TIMESTAMP '2021-01-01' AND created_at <= TIMESTAMP '2021-07-01'
+GROUP BY account_id
+"""
+
+RESULT_CODE_COUNTS_SQL = """
+SELECT account_id,
+       COUNT(DISTINCT CASE WHEN result = 'NA-ROW_COUNT_FAIL' THEN payment_hdr_id END) AS row_count_failures,
+       COUNT(DISTINCT CASE WHEN payment_type = 'OP' THEN payment_hdr_id END) AS op_payments
+FROM match_outcomes
+WHERE created_at >= TIMESTAMP '2021-01-01' AND created_at <= TIMESTAMP '2021-07-01'
+GROUP BY account_id
+"""
+
+TOP_PREDICTIONS_SQL = """
+WITH p AS (
+  SELECT *, DENSE_RANK() OVER (PARTITION BY mapping_id ORDER BY probability DESC) AS tier
+  FROM pred_subsets
+  WHERE created_at > TIMESTAMP '2021-01-01' AND created_at <= TIMESTAMP '2021-07-01'
+)
+SELECT DISTINCT account_id, mapping_id, payment_hdr_id, customer, subset_id, probability, tier,
+       UNNEST(invoice_ids) AS invoice_id
+FROM p WHERE tier <= 3
+"""
+
+TIER_REPRESENTATIVES_SQL = """
+WITH g AS (
+  SELECT account_id, payment_hdr_id, probability, MIN(subset_id) AS subset_id, COUNT(*) AS tied
+  FROM pred_subsets
+  WHERE created_at > TIMESTAMP '2021-01-01' AND created_at <= TIMESTAMP '2021-07-01'
+  GROUP BY account_id, payment_hdr_id, probability
+)
+SELECT account_id, payment_hdr_id,
+       DENSE_RANK() OVER (PARTITION BY account_id, payment_hdr_id ORDER BY probability DESC) AS tier,
+       probability, subset_id, tied
+FROM g
+"""
+
+PICK_BEST_SQL = """
+WITH m AS (
+  SELECT *, MAX(probability) OVER (PARTITION BY account_id, payment_hdr_id) AS top FROM pred_subsets
+)
+SELECT subset_id, account_id, payment_hdr_id, probability,
+       CASE WHEN probability = top THEN 1 ELSE 0 END AS transformed_output,
+       SUM(CASE WHEN probability = top THEN 1 ELSE 0 END) OVER (PARTITION BY account_id, payment_hdr_id) AS top_ties
+FROM m
+"""
+
+HIT_AT_K_SQL = """
+WITH p AS (
+  SELECT * FROM pred_subsets
+  WHERE created_at > TIMESTAMP '2021-01-01' AND created_at <= TIMESTAMP '2021-07-01'
+), t AS (
+  SELECT *, DENSE_RANK() OVER (PARTITION BY mapping_id ORDER BY probability DESC) AS tier FROM p
+), pays AS (SELECT DISTINCT account_id, payment_hdr_id FROM p),
+items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+act AS (
+  SELECT y.account_id, y.payment_hdr_id, LIST(DISTINCT i.invoice_id) AS actual
+  FROM pays y
+  JOIN remit_headers h ON h.payment_hdr_id = y.payment_hdr_id
+  JOIN items it ON it.remittance_id = h.remittance_id AND it.global_invoice_id = it.local_invoice_id
+  JOIN invoices i ON i.invoice_id = it.global_invoice_id
+  GROUP BY y.account_id, y.payment_hdr_id
+)
+SELECT t.account_id, t.payment_hdr_id, MIN(len(a.actual)) AS actual_invoices, COUNT(*) AS candidates,
+       MIN(CASE WHEN list_has_all(t.invoice_ids, a.actual) THEN t.tier END) AS first_hit
+FROM t JOIN act a ON a.account_id = t.account_id AND a.payment_hdr_id = t.payment_hdr_id
+WHERE t.tier <= 3
+GROUP BY t.account_id, t.payment_hdr_id
+"""

@@ -114,3 +114,50 @@ def review_queue(accounts: DataFrame, months: DataFrame, owner: str = "Amber", m
     never = last_analysis(accounts, months).filter(F.col("last_analysis") == "Analysis Not Done").select("account_id")
     mine = select_accounts(accounts, owner).select("account_id", "account_name")
     return mine.join(red, "account_id").join(never, "account_id", "left_semi").select("account_id", "account_name", "pct")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+ACCOUNT_HEALTH_SQL = """
+WITH s AS (
+  SELECT account_id, month,
+         CASE WHEN regexp_full_match(trim(pct_top3), '[+-]?(\\d+\\.?\\d*|\\.\\d+)') THEN CAST(trim(pct_top3) AS DOUBLE) END AS pct
+  FROM account_months
+)
+SELECT account_id, month, pct,
+       CASE WHEN pct >= 80 THEN 'Green' WHEN pct >= 50 THEN 'Yellow' WHEN pct > 0 THEN 'Red' WHEN pct = 0 THEN 'White' END AS status
+FROM s WHERE pct IS NOT NULL
+"""
+
+MONTHLY_OVERVIEW_SQL = """
+WITH s AS (
+  SELECT month,
+         CASE WHEN regexp_full_match(trim(pct_top3), '[+-]?(\\d+\\.?\\d*|\\.\\d+)') THEN CAST(trim(pct_top3) AS DOUBLE) END AS pct
+  FROM account_months
+)
+SELECT month, COUNT(*) AS accounts,
+       COUNT(*) FILTER (WHERE pct >= 95) AS band_95,
+       COUNT(*) FILTER (WHERE pct >= 80 AND pct < 95) AS band_80,
+       COUNT(*) FILTER (WHERE pct >= 50 AND pct < 80) AS band_50,
+       COUNT(*) FILTER (WHERE pct < 50) AS band_low,
+       COUNT(*) FILTER (WHERE pct IS NULL) AS no_figure
+FROM s GROUP BY month
+"""
+
+CLEARANCE_STATUS_SQL = """
+WITH s AS (
+  SELECT account_id, month, cheques_total,
+         CASE WHEN cheques_processed <> 0 THEN 100.0 * cheques_cleared / cheques_processed END AS pct
+  FROM account_months
+)
+SELECT account_id, month, pct,
+       CASE WHEN cheques_total = 0 THEN 'White' WHEN pct IS NULL THEN 'Grey' WHEN pct > 2 THEN 'Green'
+            WHEN pct >= 1 THEN 'Yellow' ELSE 'Red' END AS status
+FROM s
+"""
+
+LAST_ANALYSIS_SQL = """
+WITH l AS (SELECT account_id, MAX(month) AS last_month FROM account_months WHERE analysed GROUP BY account_id)
+SELECT a.account_id, l.last_month, COALESCE(strftime(l.last_month, '%Y-%m'), 'Analysis Not Done') AS last_analysis
+FROM accounts a LEFT JOIN l ON l.account_id = a.account_id
+"""

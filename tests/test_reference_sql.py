@@ -1,0 +1,43 @@
+"""Jobs whose result SQL can state exactly, checked against DuckDB on the same tables."""
+
+import pytest
+
+from clearwell.operators import cheques, ledger, monitoring, sheet
+from clearwell.plans import capture as cap_jobs
+from clearwell.plans import matching, monitoring as mon_jobs
+
+from conftest import normalise
+
+CASES = [
+    ("error_payment_counts", mon_jobs.error_payment_counts, monitoring.ERROR_PAYMENT_COUNTS_SQL),
+    ("result_code_counts", mon_jobs.result_code_counts, monitoring.RESULT_CODE_COUNTS_SQL),
+    ("top_predictions", mon_jobs.top_predictions, monitoring.TOP_PREDICTIONS_SQL),
+    ("tier_representatives", mon_jobs.tier_representatives, monitoring.TIER_REPRESENTATIVES_SQL),
+    ("pick_best", mon_jobs.pick_best, monitoring.PICK_BEST_SQL),
+    ("hit_at_k", mon_jobs.hit_at_k, monitoring.HIT_AT_K_SQL),
+    ("account_health", mon_jobs.account_health, sheet.ACCOUNT_HEALTH_SQL),
+    ("monthly_overview", mon_jobs.monthly_overview, sheet.MONTHLY_OVERVIEW_SQL),
+    ("clearance_status", mon_jobs.clearance_status, sheet.CLEARANCE_STATUS_SQL),
+    ("last_analysis", mon_jobs.last_analysis, sheet.LAST_ANALYSIS_SQL),
+    ("cheque_report", mon_jobs.cheque_report, cheques.CHEQUE_REPORT_SQL),
+    ("partial_payments", matching.partial_payments, ledger.PARTIAL_PAYMENTS_SQL),
+    ("multi_customer_payments", matching.multi_customer_payments, ledger.MULTI_CUSTOMER_PAYMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, duck, data_dir, name, job, sql):
+    got = job(spark, data_dir).toPandas()
+    want = duck.execute(sql).fetchdf()
+    assert list(got.columns) == list(want.columns)
+    assert normalise(got) == normalise(want)
+
+
+def test_capture_summary_counts_pages(spark, data_dir, duck):
+    got = cap_jobs.capture_remittance_lines(spark, data_dir).toPandas()
+    want = duck.execute(
+        "SELECT COUNT(*) FROM ocr_pages WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0"
+    ).fetchone()[0]
+    assert len(got) == want
+    assert (got["numbered_lines"] <= got["item_lines"]).all()
+    assert (got["closed"] == (got["captured_sum"] == got["cheque_amount"])).all()
