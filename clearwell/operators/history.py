@@ -258,3 +258,94 @@ def customer_feature_table(profiles: DataFrame) -> DataFrame:
         *[f"payment_count_quarter_q{q}" for q in range(1, 5)],
         *[f"invoice_count_quarter_q{q}" for q in range(1, 5)],
     ).dropDuplicates(["account_id", "object_value"])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names): the
+# history as a plain range join per customer.
+
+MATCHING_ROWS_SQL = """
+WITH items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+l AS (
+  SELECT i.account_id, trim(i.customer) AS customer, i.invoice_id, i.invoice_number, i.invoice_amount,
+         i.invoice_date, i.due_date, i.is_open, h.payment_hdr_id, h.payment_amount, p.effective_date
+  FROM invoices i
+  JOIN items it ON it.global_invoice_id = i.invoice_id AND it.local_invoice_id = i.invoice_id
+  JOIN remit_headers h ON h.remittance_id = it.remittance_id
+  JOIN payments p ON p.payment_hdr_id = h.payment_hdr_id
+  WHERE i.invoice_amount IS NOT NULL AND h.payment_amount IS NOT NULL
+),
+ok AS (
+  SELECT account_id, payment_hdr_id FROM l GROUP BY account_id, payment_hdr_id
+  HAVING SUM(invoice_amount) = MAX(payment_amount)
+),
+r AS (
+  SELECT l.*, ROW_NUMBER() OVER (PARTITION BY l.account_id, l.customer, l.invoice_number
+                                 ORDER BY l.invoice_id, l.payment_hdr_id, l.invoice_amount, l.invoice_date,
+                                          l.due_date, l.is_open, l.payment_amount, l.effective_date) AS rn
+  FROM l JOIN ok ON ok.account_id = l.account_id AND ok.payment_hdr_id = l.payment_hdr_id
+  WHERE l.invoice_number IS NOT NULL
+)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+"""
+
+BUILD_HISTORY_SQL = "WITH m AS (" + MATCHING_ROWS_SQL + """),
+probes AS (
+  SELECT DISTINCT account_id, customer, payment_hdr_id AS payment_id, effective_date AS probe_date
+  FROM m WHERE effective_date IS NOT NULL
+)
+SELECT p.account_id, p.customer, p.payment_id, p.probe_date, m.invoice_id, m.invoice_number, m.invoice_amount,
+       m.invoice_date, m.due_date, m.is_open, m.payment_hdr_id, m.payment_amount, m.effective_date
+FROM probes p JOIN m ON m.account_id = p.account_id AND m.customer = p.customer
+WHERE m.invoice_date <= p.probe_date AND (m.is_open = 1 OR m.effective_date >= p.probe_date)
+"""
+
+CUSTOMER_PROFILES_SQL = "WITH m AS (" + MATCHING_ROWS_SQL + """),
+s AS (
+  SELECT account_id, customer, payment_hdr_id AS payment_id, effective_date AS probe_date, invoice_amount,
+         invoice_date, payment_amount
+  FROM m WHERE effective_date IS NOT NULL AND invoice_date <= effective_date
+),
+b AS (
+  SELECT account_id, customer,
+         COUNT(*)::DOUBLE / COUNT(DISTINCT payment_id) AS avg_of_invoices_closed,
+         AVG(date_diff('day', invoice_date, probe_date))::DOUBLE AS avg_of_all_delays,
+         COUNT(*) FILTER (WHERE invoice_amount > 0 AND invoice_amount <= 100) AS l1_count,
+         COUNT(*) FILTER (WHERE invoice_amount > 100 AND invoice_amount <= 500) AS l2_count,
+         COUNT(*) FILTER (WHERE invoice_amount > 500 AND invoice_amount <= 1000) AS l3_count,
+         COUNT(*) FILTER (WHERE invoice_amount > 1000 AND invoice_amount <= 5000) AS m_count,
+         COUNT(*) FILTER (WHERE invoice_amount > 5000 AND invoice_amount <= 1000000000) AS h_count,
+         100.0 * COUNT(*) FILTER (WHERE quarter(probe_date) = 1) / COUNT(*) AS invoice_count_quarter_q1,
+         100.0 * COUNT(*) FILTER (WHERE quarter(probe_date) = 2) / COUNT(*) AS invoice_count_quarter_q2,
+         100.0 * COUNT(*) FILTER (WHERE quarter(probe_date) = 3) / COUNT(*) AS invoice_count_quarter_q3,
+         100.0 * COUNT(*) FILTER (WHERE quarter(probe_date) = 4) / COUNT(*) AS invoice_count_quarter_q4
+  FROM s GROUP BY account_id, customer
+),
+mq AS (
+  SELECT account_id, customer, (month(probe_date) + 2) // 3 AS q, COUNT(DISTINCT payment_amount) AS n
+  FROM s GROUP BY account_id, customer, month(probe_date)
+),
+q AS (
+  SELECT account_id, customer,
+         SUM(n) FILTER (WHERE q = 1) AS q1, SUM(n) FILTER (WHERE q = 2) AS q2,
+         SUM(n) FILTER (WHERE q = 3) AS q3, SUM(n) FILTER (WHERE q = 4) AS q4, SUM(n) AS t
+  FROM mq GROUP BY account_id, customer
+),
+d AS (SELECT DISTINCT account_id, customer, probe_date FROM s),
+g AS (
+  SELECT account_id, customer,
+         COALESCE(MAX(date_diff('day', prev, probe_date)), 0)::INTEGER AS max_payment_window
+  FROM (SELECT *, LAG(probe_date) OVER (PARTITION BY account_id, customer ORDER BY probe_date) AS prev FROM d)
+  GROUP BY account_id, customer
+)
+SELECT b.account_id, b.customer, avg_of_invoices_closed, avg_of_all_delays,
+       l1_count, CASE WHEN l1_count + l2_count + l3_count + m_count + h_count > 0 THEN 100.0 * l1_count / (l1_count + l2_count + l3_count + m_count + h_count) ELSE 0 END AS l1_perc,
+       l2_count, CASE WHEN l1_count + l2_count + l3_count + m_count + h_count > 0 THEN 100.0 * l2_count / (l1_count + l2_count + l3_count + m_count + h_count) ELSE 0 END AS l2_perc,
+       l3_count, CASE WHEN l1_count + l2_count + l3_count + m_count + h_count > 0 THEN 100.0 * l3_count / (l1_count + l2_count + l3_count + m_count + h_count) ELSE 0 END AS l3_perc,
+       m_count, CASE WHEN l1_count + l2_count + l3_count + m_count + h_count > 0 THEN 100.0 * m_count / (l1_count + l2_count + l3_count + m_count + h_count) ELSE 0 END AS m_perc,
+       h_count, CASE WHEN l1_count + l2_count + l3_count + m_count + h_count > 0 THEN 100.0 * h_count / (l1_count + l2_count + l3_count + m_count + h_count) ELSE 0 END AS h_perc,
+       100.0 * COALESCE(q1, 0) / t AS payment_count_quarter_q1, 100.0 * COALESCE(q2, 0) / t AS payment_count_quarter_q2,
+       100.0 * COALESCE(q3, 0) / t AS payment_count_quarter_q3, 100.0 * COALESCE(q4, 0) / t AS payment_count_quarter_q4,
+       invoice_count_quarter_q1, invoice_count_quarter_q2, invoice_count_quarter_q3, invoice_count_quarter_q4,
+       max_payment_window
+FROM b JOIN q USING (account_id, customer) JOIN g USING (account_id, customer)
+"""

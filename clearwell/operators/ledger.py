@@ -319,3 +319,16 @@ SELECT account_id, payment_hdr_id, list_sort(LIST(DISTINCT customer)) AS custome
 FROM l GROUP BY account_id, payment_hdr_id
 HAVING COUNT(DISTINCT customer) > 1
 """
+
+EXTRACT_LEDGER_SQL = """
+WITH items AS (SELECT DISTINCT ON (item_id) * FROM remit_items)
+SELECT it.item_id, i.account_id, i.invoice_id, i.customer, i.invoice_number, i.invoice_amount, i.open_amount,
+       i.debit_credit, i.invoice_date, i.due_date, i.document_date, i.create_date, i.is_open, it.remittance_id,
+       it.item_amount, it.item_total, it.item_deleted, h.payment_hdr_id, h.payment_amount, h.header_deleted,
+       p.confirmed_amount, p.payment_method, p.effective_date, p.payment_create_date, p.payment_deleted
+FROM invoices i
+JOIN items it ON it.global_invoice_id = i.invoice_id AND it.local_invoice_id = i.invoice_id
+JOIN remit_headers h ON h.remittance_id = it.remittance_id
+JOIN payments p ON p.payment_hdr_id = h.payment_hdr_id
+WHERE i.created_at >= TIMESTAMP '2019-01-01' AND i.created_at < TIMESTAMP '2023-01-01'
+"""

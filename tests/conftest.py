@@ -41,14 +41,14 @@ def normalise(pdf, ndigits=6):
     import pandas as pd
 
     def cell(v):
-        if v is None or v is pd.NaT:
+        if v is None or v is pd.NaT or v is pd.NA:
             return None
+        if isinstance(v, (bool, np.bool_)):
+            return bool(v)
         if isinstance(v, float) and np.isnan(v):
             return None
-        if isinstance(v, (decimal.Decimal, float, np.floating)):
+        if isinstance(v, (decimal.Decimal, float, int, np.floating, np.integer)):
             return round(float(v), ndigits)
-        if isinstance(v, (np.integer,)):
-            return int(v)
         if isinstance(v, (list, tuple, np.ndarray)):
             return tuple(cell(x) for x in v)
         if isinstance(v, dt.datetime):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clearwell.operators import cheques, ledger, monitoring, sheet
+from clearwell.operators import cheques, history, ledger, monitoring, sheet
 from clearwell.plans import capture as cap_jobs
 from clearwell.plans import matching, monitoring as mon_jobs
 
@@ -22,6 +22,9 @@ CASES = [
     ("cheque_report", mon_jobs.cheque_report, cheques.CHEQUE_REPORT_SQL),
     ("partial_payments", matching.partial_payments, ledger.PARTIAL_PAYMENTS_SQL),
     ("multi_customer_payments", matching.multi_customer_payments, ledger.MULTI_CUSTOMER_PAYMENTS_SQL),
+    ("extract_ledger", matching.extract_ledger, ledger.EXTRACT_LEDGER_SQL),
+    ("build_history", matching.build_history, history.BUILD_HISTORY_SQL),
+    ("customer_profiles", matching.customer_profiles, history.CUSTOMER_PROFILES_SQL),
 ]
 
 
