@@ -349,3 +349,28 @@ SELECT b.account_id, b.customer, avg_of_invoices_closed, avg_of_all_delays,
        max_payment_window
 FROM b JOIN q USING (account_id, customer) JOIN g USING (account_id, customer)
 """
+
+BUILD_SCORING_HISTORY_SQL = "WITH m0 AS (" + MATCHING_ROWS_SQL + """),
+items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+linked AS (
+  SELECT DISTINCT i.invoice_id FROM invoices i
+  JOIN items it ON it.global_invoice_id = i.invoice_id AND it.local_invoice_id = i.invoice_id
+  JOIN remit_headers h ON h.remittance_id = it.remittance_id
+  JOIN payments p ON p.payment_hdr_id = h.payment_hdr_id
+),
+m AS (
+  SELECT * FROM m0
+  UNION ALL
+  SELECT account_id, trim(customer), invoice_id, invoice_number, invoice_amount, invoice_date, due_date, is_open,
+         NULL, NULL, NULL
+  FROM invoices WHERE is_open = 1 AND invoice_id NOT IN (SELECT invoice_id FROM linked)
+),
+probes AS (
+  SELECT DISTINCT account_id, customer, payment_hdr_id AS payment_id, effective_date AS probe_date
+  FROM m0 WHERE effective_date >= DATE '2021-11-01' AND effective_date < DATE '2022-01-01'
+)
+SELECT p.account_id, p.customer, p.payment_id, p.probe_date, m.invoice_id, m.invoice_number, m.invoice_amount,
+       m.invoice_date, m.due_date, m.is_open, m.payment_hdr_id, m.payment_amount, m.effective_date
+FROM probes p JOIN m ON m.account_id = p.account_id AND m.customer = p.customer
+WHERE m.invoice_date <= p.probe_date AND (m.is_open = 1 OR m.effective_date >= p.probe_date)
+"""
