@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.functions.common import cents
+from clearwell.session import cut_lineage
 
 PROBE = ["account_id", "customer", "payment_id"]
 
@@ -195,7 +196,7 @@ def generate_candidates(history: DataFrame, keep_unpaid: bool = False,
     ascending order of the set's bitmask (bit j = invoice j)."""
     el = eligible_rows(history, keep_unpaid)
     st = probe_stats(history, el)
-    b = baskets(el, st, max_open)
+    b = cut_lineage(baskets(el, st, max_open))
     kept, _ = search(b, max_subsets)
     return members(kept, b)
 
@@ -217,8 +218,8 @@ def members(kept: DataFrame, b: DataFrame) -> DataFrame:
 def rejected_payments(history: DataFrame, max_open: int = MAX_OPEN_INVOICES, max_subsets: int = MAX_SUBSETS) -> DataFrame:
     """Probes the search yields nothing for, with the reason and sizes."""
     el = eligible_rows(history)
-    st = probe_stats(history, el)
-    b = baskets(el, st, max_open)
+    st = cut_lineage(probe_stats(history, el))
+    b = cut_lineage(baskets(el, st, max_open))
     _, counts = search(b, max_subsets)
     r = st.join(counts, PROBE, "left")
     reason = (

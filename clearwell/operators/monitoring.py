@@ -80,15 +80,6 @@ def actual_settlements(pred, invoices, items, headers, start=PERIOD[0], end=PERI
     )
 
 
-def actual_sets(pays: DataFrame, invoices, items, headers, extra: list[str] = []) -> DataFrame:
-    """Per payment: the distinct invoice ids it settled, as a sorted array."""
-    keys = [*PAYMENT, *extra]
-    lk = payment_links(pays.select(*PAYMENT).distinct(), headers, items, invoices)
-    if extra:
-        lk = lk.join(pays.select(*keys), PAYMENT)
-    return lk.groupBy(*keys).agg(F.array_sort(F.collect_set("invoice_id")).alias("actual"))
-
-
 def error_payment_counts(outcomes: DataFrame, start=PERIOD[0], end=PERIOD[1], code: int = FAILED_MATCH_CODE) -> DataFrame:
     """Per account: distinct payments failed with ``code`` in ``(start, end]``."""
     return (
@@ -108,19 +99,43 @@ def result_code_counts(outcomes: DataFrame, start=PERIOD[0], end=PERIOD[1]) -> D
     )
 
 
-def hits(top: DataFrame, actuals: DataFrame, extra: list[str] = []) -> DataFrame:
+def actual_links(pays: DataFrame, invoices, items, headers, extra: list[str] = []) -> DataFrame:
+    """Per payment (and ``extra`` keys): its distinct settled invoice ids, one row each."""
+    keys = [*PAYMENT, *extra]
+    lk = payment_links(pays.select(*PAYMENT).distinct(), headers, items, invoices).select(*PAYMENT, "invoice_id")
+    if extra:
+        lk = lk.join(pays.select(*keys), PAYMENT)
+    return lk.distinct()
+
+
+def coverage(cands: DataFrame, actual: DataFrame, keys: list[str] = PAYMENT) -> DataFrame:
+    """Per candidate row (``subset_id``): how many of its payment's actual
+    invoices it holds (``matched``), the actual set's size (``n_actual``) and
+    its own distinct size (``n_ids``), for payments with an actual set.
+
+    Containment and equality are decided by counting matches in a join on
+    (payment, invoice), so no payment's invoice list is gathered into one
+    value, however many invoices it settles.
+    """
+    n_act = actual.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_actual"))
+    ids = cands.select(*keys, "subset_id", F.explode(F.array_distinct("invoice_ids")).alias("invoice_id"))
+    matched = ids.join(actual, [*keys, "invoice_id"]).groupBy(*keys, "subset_id").agg(F.count(F.lit(1)).alias("matched"))
+    return (
+        cands.join(n_act, keys)
+        .join(matched, [*keys, "subset_id"], "left")
+        .withColumns({"matched": F.coalesce("matched", F.lit(0)), "n_ids": F.size(F.array_distinct("invoice_ids"))})
+    )
+
+
+def hits(top: DataFrame, actual: DataFrame, extra: list[str] = []) -> DataFrame:
     """Per evaluated payment: actual set size, kept candidates and the first
     tier holding a candidate that contains every actual invoice."""
     keys = [*PAYMENT, *extra]
-    covered = F.size(F.array_except("actual", "invoice_ids")) == 0
-    return (
-        top.join(actuals, keys)
-        .groupBy(*keys)
-        .agg(
-            F.first(F.size("actual")).cast("int").alias("actual_invoices"),
-            F.count(F.lit(1)).cast("int").alias("candidates"),
-            F.min(F.when(covered, F.col("tier"))).cast("int").alias("first_hit"),
-        )
+    c = coverage(top, actual, keys)
+    return c.groupBy(*keys).agg(
+        F.first("n_actual").cast("int").alias("actual_invoices"),
+        F.count(F.lit(1)).cast("int").alias("candidates"),
+        F.min(F.when(F.col("matched") == F.col("n_actual"), F.col("tier"))).cast("int").alias("first_hit"),
     )
 
 
@@ -128,7 +143,7 @@ def hit_at_k(pred, invoices, items, headers, start=PERIOD[0], end=PERIOD[1], k:
     """Best tier (at most ``k``) at which a candidate held all settled invoices."""
     p = predictions_in(pred, start, end)
     top = top_tiers(p, k)
-    act = actual_sets(predicted_payments(p), invoices, items, headers)
+    act = actual_links(predicted_payments(p), invoices, items, headers)
     return hits(top, act)
 
 
@@ -164,7 +179,7 @@ def topk_report_by_month(pred, invoices, items, headers, outcomes) -> DataFrame:
     """The top-k report for every account and calendar month at once."""
     p = pred.withColumn("month", _month_of_period())
     top = top_tiers(p, 3, ["mapping_id", "month"])
-    act = actual_sets(p.select(*PAYMENT, "month").distinct(), invoices, items, headers, ["month"])
+    act = actual_links(p.select(*PAYMENT, "month").distinct(), invoices, items, headers, ["month"])
     h = hits(top, act, ["month"])
     c = topk_counts(h, ["account_id", "month"])
     errs = (
@@ -344,13 +359,15 @@ def labelled_predictions(pred, invoices, items, headers) -> DataFrame:
     """Every logged candidate of a payment with a known actual set, with
     ``label`` (the set equals the actual set), ``picked`` (tied at the
     payment's highest probability) and ``class`` (probability > 0.5)."""
-    act = actual_sets(predicted_payments(pred), invoices, items, headers)
+    act = actual_links(predicted_payments(pred), invoices, items, headers)
     top = F.max("probability").over(Window.partitionBy(*PAYMENT))
+    equal = (F.col("matched") == F.col("n_actual")) & (F.col("n_ids") == F.col("n_actual"))
     return (
-        pred.join(act, PAYMENT)
-        .withColumn("label", (F.array_sort(F.array_distinct("invoice_ids")) == F.col("actual")).cast("int"))
+        coverage(pred, act)
+        .withColumn("label", equal.cast("int"))
         .withColumn("picked", (F.col("probability") == top).cast("int"))
         .withColumn("class", (F.col("probability") > 0.5).cast("int"))
+        .drop("matched", "n_actual", "n_ids")
     )
 
 
