@@ -26,7 +26,11 @@ PAYMENT = ["account_id", "payment_hdr_id"]
 
 
 def unique_items(items: DataFrame) -> DataFrame:
-    """Remittance items, one row per item_id (delivered copies removed)."""
+    """Remittance items, one row per item_id (delivered copies removed).
+
+    Rows repeated under one item_id are identical copies, so filters on item
+    columns may run before this step and shrink its shuffle.
+    """
     return items.dropDuplicates(["item_id"])
 
 
@@ -47,8 +51,7 @@ def links(invoices: DataFrame, items: DataFrame, headers: DataFrame, payments: D
         "debit_credit", "invoice_date", "due_date", "document_date", "create_date", "is_open",
     )
     it = (
-        unique_items(items)
-        .filter(F.col("global_invoice_id") == F.col("local_invoice_id"))
+        unique_items(items.filter(F.col("global_invoice_id") == F.col("local_invoice_id")))
         .select(
             "item_id", F.col("global_invoice_id").alias("invoice_id"), "remittance_id",
             "item_amount", "item_total", "item_deleted",

@@ -57,7 +57,7 @@ def payment_links(payments: DataFrame, headers: DataFrame, items: DataFrame, inv
     hd = headers.select("remittance_id", "payment_hdr_id", "payment_amount").join(
         payments.select(*PAYMENT), ["payment_hdr_id"]
     )
-    it = unique_items(items).filter(F.col("global_invoice_id") == F.col("local_invoice_id")).select(
+    it = unique_items(items.filter(F.col("global_invoice_id") == F.col("local_invoice_id"))).select(
         "item_id", "remittance_id", F.col("global_invoice_id").alias("invoice_id"), "item_amount"
     )
     inv = invoices
