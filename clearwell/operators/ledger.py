@@ -335,3 +335,64 @@ JOIN remit_headers h ON h.remittance_id = it.remittance_id
 JOIN payments p ON p.payment_hdr_id = h.payment_hdr_id
 WHERE i.created_at >= TIMESTAMP '2019-01-01' AND i.created_at < TIMESTAMP '2023-01-01'
 """
+
+
+def _clean_ledger_sql() -> str:
+    """Reference SQL for :func:`clean_ledger`, one typed expression per export column."""
+    def cell(c):
+        return f"CASE WHEN trim({c}) IN ('\\N', '', 'NULL', 'null') THEN NULL ELSE trim({c}) END"
+
+    def typed(c):
+        x = cell(c)
+        if c in ID_COLUMNS or c in FLAG_COLUMNS:
+            kind = "BIGINT" if c in ID_COLUMNS else "INTEGER"
+            return (f"CASE WHEN regexp_full_match({x}, '[+-]?\\d+(\\.0)?') "
+                    f"THEN TRY_CAST(regexp_extract({x}, '^([+-]?\\d+)', 1) AS {kind}) END")
+        if c in AMOUNT_COLUMNS:
+            return f"CASE WHEN regexp_full_match({x}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)') THEN TRY_CAST({x} AS DECIMAL(18,2)) END"
+        if c in DATE_COLUMNS:
+            d = f"regexp_replace({x}, '\\s+00:00:00$', '')"
+            return (f"CASE WHEN regexp_full_match({d}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_STRPTIME({d}, '%Y-%m-%d')::DATE "
+                    f"WHEN regexp_full_match({d}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN TRY_STRPTIME({d}, '%m/%d/%Y')::DATE END")
+        if c == "customer":
+            return f"regexp_replace({x}, '\\.0$', '')"
+        return x
+
+    parsed = ",\n    ".join(f"{typed(c)} AS {c}" for c in RAW_COLUMNS)
+    required = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED)
+    return f"""
+WITH p AS (
+  SELECT CAST(account_id AS BIGINT) AS account_id,
+    {parsed}
+  FROM ledger_extract
+),
+dc AS (SELECT account_id, arg_min(debit_credit, (-n, debit_credit)) AS m FROM (
+  SELECT account_id, debit_credit, COUNT(*) AS n FROM p WHERE debit_credit IS NOT NULL GROUP BY ALL) GROUP BY account_id),
+pm AS (SELECT account_id, arg_min(payment_method, (-n, payment_method)) AS m FROM (
+  SELECT account_id, payment_method, COUNT(*) AS n FROM p WHERE payment_method IS NOT NULL GROUP BY ALL) GROUP BY account_id),
+nz AS (
+  SELECT account_id,
+    CASE WHEN COUNT(*) FILTER (WHERE invoice_date IS NULL) <= COUNT(*) FILTER (WHERE document_date IS NULL)
+          AND COUNT(*) FILTER (WHERE invoice_date IS NULL) <= COUNT(*) FILTER (WHERE create_date IS NULL) THEN 'invoice_date'
+         WHEN COUNT(*) FILTER (WHERE document_date IS NULL) <= COUNT(*) FILTER (WHERE create_date IS NULL) THEN 'document_date'
+         ELSE 'create_date' END AS anchor
+  FROM p GROUP BY account_id
+),
+f AS (
+  SELECT p.* REPLACE (
+      COALESCE(p.debit_credit, dc.m, 'C') AS debit_credit,
+      COALESCE(p.payment_method, pm.m, 'C') AS payment_method,
+      COALESCE(p.invoice_date, CASE anchor WHEN 'invoice_date' THEN p.invoice_date WHEN 'document_date' THEN p.document_date ELSE p.create_date END) AS invoice_date,
+      COALESCE(p.document_date, CASE anchor WHEN 'invoice_date' THEN p.invoice_date WHEN 'document_date' THEN p.document_date ELSE p.create_date END) AS document_date,
+      COALESCE(p.create_date, CASE anchor WHEN 'invoice_date' THEN p.invoice_date WHEN 'document_date' THEN p.document_date ELSE p.create_date END) AS create_date,
+      COALESCE(p.effective_date, p.payment_create_date) AS effective_date,
+      COALESCE(p.payment_create_date, p.effective_date) AS payment_create_date),
+    CASE anchor WHEN 'invoice_date' THEN p.invoice_date WHEN 'document_date' THEN p.document_date ELSE p.create_date END AS anchor_value
+  FROM p JOIN nz USING (account_id) LEFT JOIN dc USING (account_id) LEFT JOIN pm USING (account_id)
+)
+SELECT {", ".join(CLEAN_COLUMNS)}
+FROM f WHERE anchor_value IS NOT NULL AND {required}
+"""
+
+
+CLEAN_LEDGER_SQL = _clean_ledger_sql()

@@ -23,6 +23,7 @@ CASES = [
     ("partial_payments", matching.partial_payments, ledger.PARTIAL_PAYMENTS_SQL),
     ("multi_customer_payments", matching.multi_customer_payments, ledger.MULTI_CUSTOMER_PAYMENTS_SQL),
     ("extract_ledger", matching.extract_ledger, ledger.EXTRACT_LEDGER_SQL),
+    ("clean_ledger", matching.clean_ledger, ledger.CLEAN_LEDGER_SQL),
     ("build_history", matching.build_history, history.BUILD_HISTORY_SQL),
     ("build_scoring_history", matching.build_scoring_history, history.BUILD_SCORING_HISTORY_SQL),
     ("customer_profiles", matching.customer_profiles, history.CUSTOMER_PROFILES_SQL),
