@@ -90,21 +90,20 @@ def baskets(eligible: DataFrame, stats: DataFrame, max_open: int = MAX_OPEN_INVO
 
 
 def _half(b: DataFrame, low: bool) -> DataFrame:
-    """All subsets of one half of each basket with their sums (cents)."""
+    """All subsets of one half of each basket with their sums (cents).
+
+    The sums are built by doubling: starting from [0], each invoice appends
+    the current sums plus its amount. The position of a sum in the final
+    array is then exactly its bitmask (bit j = invoice j of the half), so a
+    ``posexplode`` yields (mask, sum) pairs in one pass.
+    """
     h = F.floor(F.col("n") / 2).cast("int")
-    if low:
-        amounts, size = F.slice(F.transform("inv", lambda x: x["c"]), F.lit(1), h), h
-    else:
-        amounts, size = F.slice(F.transform("inv", lambda x: x["c"]), h + 1, F.col("n") - h), F.col("n") - h
-    out = b.select(
-        *PROBE, "target", "positive", h.alias("h"), amounts.alias("_a"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.pow(F.lit(2), size).cast("bigint") - 1)).alias("mask"),
-    )
-    total = F.aggregate(
-        F.transform("_a", lambda x, j: F.when(F.bit_get(F.col("mask"), j) == 1, x).otherwise(F.lit(0).cast("bigint"))),
-        F.lit(0).cast("bigint"), lambda acc, x: acc + x,
-    )
-    return out.withColumn("s", total).drop("_a")
+    amounts = F.transform("inv", lambda x: x["c"])
+    half = F.slice(amounts, F.lit(1), h) if low else F.slice(amounts, h + 1, F.col("n") - h)
+    sums = F.aggregate(half, F.array(F.lit(0).cast("bigint")), lambda acc, x: F.concat(acc, F.transform(acc, lambda v: v + x)))
+    return b.select(*PROBE, "target", "positive", h.alias("h"), F.posexplode(sums).alias("mask", "s")).withColumn(
+        "mask", F.col("mask").cast("bigint")
+    )
 
 
 def _order_rule_ok(n, inv, mask, target):
