@@ -595,3 +595,122 @@ FROM t JOIN act a ON a.account_id = t.account_id AND a.payment_hdr_id = t.paymen
 WHERE t.tier <= 3
 GROUP BY t.account_id, t.payment_hdr_id
 """
+
+_PERIOD_PRED = "SELECT * FROM pred_subsets WHERE created_at > TIMESTAMP '2021-01-01' AND created_at <= TIMESTAMP '2021-07-01'"
+
+ACTUAL_SETTLEMENTS_SQL = f"""
+WITH pays AS (SELECT DISTINCT account_id, payment_hdr_id FROM ({_PERIOD_PRED})),
+items AS (SELECT DISTINCT ON (item_id) * FROM remit_items)
+SELECT y.account_id, y.payment_hdr_id, h.remittance_id, it.item_id, i.invoice_id, i.invoice_number, it.item_amount, h.payment_amount
+FROM pays y JOIN remit_headers h ON h.payment_hdr_id = y.payment_hdr_id
+JOIN items it ON it.remittance_id = h.remittance_id AND it.global_invoice_id = it.local_invoice_id
+JOIN invoices i ON i.invoice_id = it.global_invoice_id AND i.created_at > TIMESTAMP '2017-06-01'
+"""
+
+TOPK_REPORT_SQL = f"""
+WITH h AS ({HIT_AT_K_SQL}),
+c AS (
+  SELECT account_id, COUNT(*) AS payments, COUNT(*) FILTER (WHERE first_hit <= 1) AS top1,
+         COUNT(*) FILTER (WHERE first_hit <= 2) AS top2, COUNT(*) FILTER (WHERE first_hit <= 3) AS top3
+  FROM h GROUP BY account_id
+),
+e AS ({ERROR_PAYMENT_COUNTS_SQL})
+SELECT c.account_id, a.account_name, payments, top1, top2, top3, (100 * top1) // payments AS pct_top1,
+       (100 * top2) // payments AS pct_top2, (100 * top3) // payments AS pct_top3, e.prlf, 'NO' AS flag
+FROM c LEFT JOIN e USING (account_id) LEFT JOIN accounts a USING (account_id)
+"""
+
+ACCOUNTS_AT_RISK_SQL = f"""
+SELECT account_id, account_name, payments, pct_top3, CASE WHEN pct_top3 < 50 THEN 'RED' ELSE 'YELLOW' END AS status
+FROM ({TOPK_REPORT_SQL}) WHERE pct_top3 < 80
+"""
+
+DIAGNOSE_ACCOUNTS_SQL = f"""
+WITH act AS (SELECT DISTINCT account_id FROM ({ACTUAL_SETTLEMENTS_SQL})),
+pr AS (SELECT DISTINCT account_id FROM ({_PERIOD_PRED})),
+e AS ({ERROR_PAYMENT_COUNTS_SQL}),
+d AS (
+  SELECT a.account_id, act.account_id IS NOT NULL AS has_actuals, pr.account_id IS NOT NULL AS has_predictions, e.prlf
+  FROM accounts a LEFT JOIN act USING (account_id) LEFT JOIN pr USING (account_id) LEFT JOIN e USING (account_id)
+)
+SELECT *, CASE WHEN prlf IS NULL OR prlf = 0 THEN 'No PRLF'
+               WHEN NOT has_actuals AND NOT has_predictions THEN 'Predictions Not Present'
+               WHEN NOT has_actuals THEN 'Predictions Present but no data in q2' END AS diagnosis
+FROM d
+"""
+
+MISSED_PAYMENTS_SQL = f"""
+WITH m AS (SELECT account_id, payment_hdr_id FROM ({HIT_AT_K_SQL}) WHERE first_hit IS NULL),
+items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+s AS (
+  SELECT m.account_id, m.payment_hdr_id, SUM(it.item_amount) AS item_sum
+  FROM m JOIN remit_headers h ON h.payment_hdr_id = m.payment_hdr_id
+  JOIN items it ON it.remittance_id = h.remittance_id AND it.global_invoice_id = it.local_invoice_id
+  JOIN invoices i ON i.invoice_id = it.global_invoice_id
+  GROUP BY ALL
+),
+hd AS (SELECT account_id, payment_hdr_id, MAX(payment_amount) AS header_amount FROM remit_headers GROUP BY ALL)
+SELECT m.account_id, m.payment_hdr_id, s.item_sum, hd.header_amount, s.item_sum = hd.header_amount AS balanced
+FROM m LEFT JOIN s USING (account_id, payment_hdr_id) LEFT JOIN hd USING (account_id, payment_hdr_id)
+"""
+
+LABELLED_SQL = """
+WITH items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+pays AS (SELECT DISTINCT account_id, payment_hdr_id FROM pred_subsets),
+act AS (
+  SELECT y.account_id, y.payment_hdr_id, list_sort(LIST(DISTINCT i.invoice_id)) AS actual
+  FROM pays y JOIN remit_headers h ON h.payment_hdr_id = y.payment_hdr_id
+  JOIN items it ON it.remittance_id = h.remittance_id AND it.global_invoice_id = it.local_invoice_id
+  JOIN invoices i ON i.invoice_id = it.global_invoice_id
+  GROUP BY ALL
+)
+SELECT p.*, CASE WHEN list_sort(list_distinct(p.invoice_ids)) = a.actual THEN 1 ELSE 0 END AS label,
+       CASE WHEN p.probability = MAX(p.probability) OVER (PARTITION BY p.account_id, p.payment_hdr_id) THEN 1 ELSE 0 END AS picked,
+       CASE WHEN p.probability > 0.5 THEN 1 ELSE 0 END AS class
+FROM pred_subsets p JOIN act a ON a.account_id = p.account_id AND a.payment_hdr_id = p.payment_hdr_id
+"""
+
+PAYMENT_ACCURACY_SQL = f"""
+WITH l AS ({LABELLED_SQL}),
+pp AS (
+  SELECT account_id, payment_hdr_id, COUNT(*) FILTER (WHERE label = 1 AND picked = 1) AS c,
+         COUNT(*) FILTER (WHERE label = 1 AND picked = 0) AS i, MIN(label) = MAX(label) AS same,
+         COUNT(*) FILTER (WHERE picked = 1) AS np
+  FROM l GROUP BY ALL
+)
+SELECT account_id, COUNT(*) AS payments, SUM(c) AS correct, SUM(i) AS incorrect,
+       COUNT(*) FILTER (WHERE same) AS without_subset, 100.0 * SUM(c) / COUNT(*) AS percent,
+       COUNT(*) FILTER (WHERE np > 1) AS tied_payments
+FROM pp GROUP BY account_id
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH l AS ({LABELLED_SQL}),
+s AS (
+  SELECT account_id, 'class' AS stage, label, class AS predicted FROM l
+  UNION ALL SELECT account_id, 'picked', label, picked FROM l
+),
+c AS (SELECT account_id, stage, label, predicted, COUNT(*) AS rows FROM s GROUP BY ALL)
+SELECT *, SUM(CASE WHEN label = predicted THEN rows ELSE 0 END) OVER (PARTITION BY account_id, stage)
+          / SUM(rows) OVER (PARTITION BY account_id, stage) AS accuracy
+FROM c
+"""
+
+BINARY_METRICS_SQL = f"""
+WITH l AS ({LABELLED_SQL}),
+g AS (
+  SELECT account_id, COUNT(*) AS rows, COUNT(*) FILTER (WHERE label = picked) AS ok,
+         COUNT(*) FILTER (WHERE label = 1 AND picked = 1) AS tp, COUNT(*) FILTER (WHERE label = 0 AND picked = 0) AS tn,
+         COUNT(*) FILTER (WHERE picked = 1) AS pp, COUNT(*) FILTER (WHERE label = 1) AS s1,
+         COUNT(*) FILTER (WHERE label = 0) AS s0
+  FROM l GROUP BY account_id
+),
+r AS (
+  SELECT *, CASE WHEN pp > 0 THEN tp / pp ELSE 0 END AS prec, CASE WHEN s1 > 0 THEN tp / s1 ELSE 0 END AS rec1,
+         CASE WHEN s0 > 0 THEN tn / s0 ELSE 0 END AS rec0
+  FROM g
+)
+SELECT account_id, rows, ok / rows AS accuracy,
+       CASE WHEN prec + rec1 > 0 THEN 2 * prec * rec1 / (prec + rec1) ELSE 0 END AS f1, (rec0 + rec1) / 2 AS auc
+FROM r
+"""

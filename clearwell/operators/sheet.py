@@ -161,3 +161,30 @@ WITH l AS (SELECT account_id, MAX(month) AS last_month FROM account_months WHERE
 SELECT a.account_id, l.last_month, COALESCE(strftime(l.last_month, '%Y-%m'), 'Analysis Not Done') AS last_analysis
 FROM accounts a LEFT JOIN l ON l.account_id = a.account_id
 """
+
+HEALTH_BY_MONTH_SQL = f"""
+SELECT month, COUNT(*) FILTER (WHERE status = 'Green') AS green, COUNT(*) FILTER (WHERE status = 'Yellow') AS yellow,
+       COUNT(*) FILTER (WHERE status = 'Red') AS red, COUNT(*) FILTER (WHERE status = 'White') AS white
+FROM ({ACCOUNT_HEALTH_SQL}) GROUP BY month
+"""
+
+HEALTH_DISTRIBUTION_SQL = f"""
+SELECT status, COUNT(*) AS rows FROM ({ACCOUNT_HEALTH_SQL}) GROUP BY status
+"""
+
+MONTHS_IN_RANGE_SQL = """
+SELECT account_id, month, payments, pct_top3 FROM account_months
+WHERE month BETWEEN DATE '2021-02-01' AND DATE '2021-05-01'
+"""
+
+SELECT_ACCOUNTS_SQL = """
+SELECT * FROM accounts WHERE lower(trim(owner)) = 'amber'
+"""
+
+REVIEW_QUEUE_SQL = f"""
+WITH c AS ({CLEARANCE_STATUS_SQL}), l AS ({LAST_ANALYSIS_SQL})
+SELECT a.account_id, a.account_name, c.pct
+FROM accounts a JOIN c ON c.account_id = a.account_id AND c.month = DATE '2021-06-01' AND c.status = 'Red'
+JOIN l ON l.account_id = a.account_id AND l.last_analysis = 'Analysis Not Done'
+WHERE lower(trim(a.owner)) = 'amber'
+"""

@@ -24,6 +24,19 @@ CASES = [
     ("multi_customer_payments", matching.multi_customer_payments, ledger.MULTI_CUSTOMER_PAYMENTS_SQL),
     ("extract_ledger", matching.extract_ledger, ledger.EXTRACT_LEDGER_SQL),
     ("clean_ledger", matching.clean_ledger, ledger.CLEAN_LEDGER_SQL),
+    ("actual_settlements", mon_jobs.actual_settlements, monitoring.ACTUAL_SETTLEMENTS_SQL),
+    ("topk_report", mon_jobs.topk_report, monitoring.TOPK_REPORT_SQL),
+    ("accounts_at_risk", mon_jobs.accounts_at_risk, monitoring.ACCOUNTS_AT_RISK_SQL),
+    ("diagnose_accounts", mon_jobs.diagnose_accounts, monitoring.DIAGNOSE_ACCOUNTS_SQL),
+    ("missed_payments", mon_jobs.missed_payments, monitoring.MISSED_PAYMENTS_SQL),
+    ("payment_accuracy", mon_jobs.payment_accuracy, monitoring.PAYMENT_ACCURACY_SQL),
+    ("confusion_matrix", mon_jobs.confusion_matrix, monitoring.CONFUSION_MATRIX_SQL),
+    ("binary_metrics", mon_jobs.binary_metrics, monitoring.BINARY_METRICS_SQL),
+    ("health_by_month", mon_jobs.health_by_month, sheet.HEALTH_BY_MONTH_SQL),
+    ("health_distribution", mon_jobs.health_distribution, sheet.HEALTH_DISTRIBUTION_SQL),
+    ("months_in_range", mon_jobs.months_in_range, sheet.MONTHS_IN_RANGE_SQL),
+    ("select_accounts", mon_jobs.select_accounts, sheet.SELECT_ACCOUNTS_SQL),
+    ("review_queue", mon_jobs.review_queue, sheet.REVIEW_QUEUE_SQL),
     ("build_history", matching.build_history, history.BUILD_HISTORY_SQL),
     ("build_scoring_history", matching.build_scoring_history, history.BUILD_SCORING_HISTORY_SQL),
     ("customer_profiles", matching.customer_profiles, history.CUSTOMER_PROFILES_SQL),
