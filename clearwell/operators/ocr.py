@@ -441,3 +441,78 @@ def page_assets(manifest: DataFrame, present: DataFrame | None = None) -> DataFr
     if present is not None:
         out = out.join(present.select("local_name"), "local_name", "left_anti")
     return out.select("file_path", "kind", "path", "local_name")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_LINES_SQL = """
+SELECT file_path, account_id, ocr_header_id, trim(cheque.number) AS cheque_number, cheque.amount AS cheque_amount,
+       page.number AS page_number, page.type AS page_type, page.n_rows AS page_rows,
+       regexp_extract(file_path, '([^/]+)/ML/', 1) AS batch, UNNEST(rows) AS r
+FROM ocr_pages WHERE length(trim(cheque.number)) > 0
+"""
+
+FLATTEN_OCR_PAGES_SQL = f"""
+WITH l AS ({_LINES_SQL})
+SELECT file_path, account_id, r.row_number - 1 AS row_no,
+       cheque_number || '-' || page_number || '-' || (r.row_number - 1) || '-' || batch AS line_id,
+       cheque_number || '-' || page_number AS page_id, batch, cheque_number, cheque_amount, page_number, page_type,
+       page_rows, array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ') AS text,
+       array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' | ') AS text_pipe,
+       r.n_chars, len(r.words) AS n_words, r.distance_from_top, r.distance_from_left, r.line_class
+FROM l
+"""
+
+PAGE_WORDS_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+w AS (SELECT file_path, r.row_number - 1 AS row_no, cheque_number || '-' || page_number AS page_id,
+             UNNEST(r.words) AS w, generate_subscripts(r.words, 1) - 1 AS word_no FROM l)
+SELECT file_path, row_no, word_no, page_id, w.value AS value, w.resolved_value AS resolved_value, w.tag AS tag,
+       w.box.left AS "left", w.box.right AS "right", w.box.top AS top, w.box.bottom AS bottom
+FROM w
+"""
+
+TOTAL_FEATURES_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+t AS (SELECT file_path, r.row_number - 1 AS row_no, page_rows,
+             array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ') AS text FROM l)
+SELECT file_path, row_no, CASE WHEN contains(lower(text), 'total') THEN 1 ELSE 0 END AS contains_total,
+       CASE WHEN contains(lower(text), 'amount') THEN 1 ELSE 0 END AS contains_amount, page_rows - row_no AS rows_from_end
+FROM t
+"""
+
+MARK_BODY_SQL = f"""
+WITH l AS (SELECT file_path, r.row_number - 1 AS row_no, r.line_class FROM ({_LINES_SQL})),
+p AS (
+  SELECT file_path, MIN(row_no) FILTER (WHERE line_class = 'heading') AS fh,
+         MAX(row_no) FILTER (WHERE line_class = 'total') AS lt, MAX(row_no) AS last_row
+  FROM l GROUP BY file_path
+),
+b AS (
+  SELECT file_path, COALESCE(fh, CASE WHEN lt IS NOT NULL THEN 0 END) AS h,
+         COALESCE(lt, CASE WHEN fh IS NOT NULL THEN last_row END) AS t
+  FROM p
+)
+SELECT l.file_path, l.row_no, CASE WHEN l.row_no > b.h AND l.row_no <= b.t THEN 1 ELSE 0 END AS in_body
+FROM l JOIN b USING (file_path)
+"""
+
+PAGE_MANIFEST_SQL = """
+SELECT o.file_path, o.account_id, o.ocr_header_id, trim(o.cheque.number) AS cheque_number
+FROM ocr_pages o
+WHERE length(trim(o.cheque.number)) > 0
+  AND o.ocr_header_id IN (
+    SELECT c.ocr_header_id FROM cheque_scans c JOIN remit_headers h ON h.remittance_id = c.remittance_id
+    WHERE h.lookup_algorithm IS NOT NULL)
+  AND contains(o.file_path, '/' || o.account_id || '/') AND contains(o.file_path, '/2021/03/')
+"""
+
+PAGE_ASSETS_SQL = f"""
+WITH m AS ({PAGE_MANIFEST_SQL}),
+a AS (
+  SELECT file_path, 'json' AS kind, file_path AS path FROM m
+  UNION ALL
+  SELECT file_path, 'image', replace(replace(file_path, '/ML/', '/images/'), 'json', 'png') FROM m
+)
+SELECT file_path, kind, path, replace(path, '/', '_') AS local_name FROM a
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clearwell.operators import cheques, history, ledger, monitoring, sheet
+from clearwell.operators import cheques, history, ledger, monitoring, ocr, sheet
 from clearwell.plans import capture as cap_jobs
 from clearwell.plans import matching, monitoring as mon_jobs
 
@@ -37,6 +37,12 @@ CASES = [
     ("months_in_range", mon_jobs.months_in_range, sheet.MONTHS_IN_RANGE_SQL),
     ("select_accounts", mon_jobs.select_accounts, sheet.SELECT_ACCOUNTS_SQL),
     ("review_queue", mon_jobs.review_queue, sheet.REVIEW_QUEUE_SQL),
+    ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
+    ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
+    ("total_features", cap_jobs.total_features, ocr.TOTAL_FEATURES_SQL),
+    ("mark_body", cap_jobs.mark_body, ocr.MARK_BODY_SQL),
+    ("page_manifest", cap_jobs.page_manifest, ocr.PAGE_MANIFEST_SQL),
+    ("page_assets", cap_jobs.page_assets, ocr.PAGE_ASSETS_SQL),
     ("build_history", matching.build_history, history.BUILD_HISTORY_SQL),
     ("build_scoring_history", matching.build_scoring_history, history.BUILD_SCORING_HISTORY_SQL),
     ("customer_profiles", matching.customer_profiles, history.CUSTOMER_PROFILES_SQL),
