@@ -75,7 +75,7 @@ def cheque_report_by_month(scans, headers, items, edits) -> DataFrame:
     return cheque_counts(scans, headers, items, edits, monthly=True)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names), default period.
+# Equivalent SQL (DuckDB dialect, tables as views under their names), default period.
 
 CHEQUE_REPORT_SQL = """
 WITH period AS (SELECT TIMESTAMP '2021-01-01' AS s, TIMESTAMP '2021-04-01' AS e),

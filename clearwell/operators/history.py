@@ -260,7 +260,7 @@ def customer_feature_table(profiles: DataFrame) -> DataFrame:
     ).dropDuplicates(["account_id", "object_value"])
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names): the
+# Equivalent SQL (DuckDB dialect, tables as views under their names): the
 # history as a plain range join per customer.
 
 MATCHING_ROWS_SQL = """

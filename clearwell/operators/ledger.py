@@ -291,7 +291,7 @@ def drop_counts(raw: DataFrame) -> DataFrame:
     return clean_ledger(raw, with_reasons=True).filter(F.col("drop_reason").isNotNull()).groupBy("account_id", "drop_reason").count()
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Equivalent SQL (DuckDB dialect, tables as views under their names).
 
 PARTIAL_PAYMENTS_SQL = """
 WITH items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
@@ -338,7 +338,7 @@ WHERE i.created_at >= TIMESTAMP '2019-01-01' AND i.created_at < TIMESTAMP '2023-
 
 
 def _clean_ledger_sql() -> str:
-    """Reference SQL for :func:`clean_ledger`, one typed expression per export column."""
+    """Equivalent SQL for :func:`clean_ledger`, one typed expression per export column."""
     def cell(c):
         return f"CASE WHEN trim({c}) IN ('\\N', '', 'NULL', 'null') THEN NULL ELSE trim({c}) END"
 

@@ -519,7 +519,7 @@ def expected_responses(lab: DataFrame, pred: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables as views under their names), used to
+# Equivalent SQL (DuckDB dialect, tables as views under their names), used to
 # check the DataFrame jobs above on the default period.
 # ---------------------------------------------------------------------------
 

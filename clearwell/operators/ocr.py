@@ -443,7 +443,7 @@ def page_assets(manifest: DataFrame, present: DataFrame | None = None) -> DataFr
     return out.select("file_path", "kind", "path", "local_name")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Equivalent SQL (DuckDB dialect, tables as views under their names).
 
 _LINES_SQL = """
 SELECT file_path, account_id, ocr_header_id, trim(cheque.number) AS cheque_number, cheque.amount AS cheque_amount,

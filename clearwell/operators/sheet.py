@@ -116,7 +116,7 @@ def review_queue(accounts: DataFrame, months: DataFrame, owner: str = "Amber", m
     return mine.join(red, "account_id").join(never, "account_id", "left_semi").select("account_id", "account_name", "pct")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Equivalent SQL (DuckDB dialect, tables as views under their names).
 
 ACCOUNT_HEALTH_SQL = """
 WITH s AS (
