@@ -115,3 +115,39 @@ SELECT k.account_id, COALESCE(total, 0) AS total, COALESCE(failed, 0) AS failed,
        COALESCE(cleared, 0) - COALESCE(with_intervention, 0) AS complete
 FROM k LEFT JOIN c1 USING (account_id) LEFT JOIN c2 USING (account_id) LEFT JOIN c3 USING (account_id) LEFT JOIN c4 USING (account_id)
 """
+
+CHEQUE_REPORT_BY_MONTH_SQL = """
+WITH paper AS (
+  SELECT *, date_trunc('month', created_at)::DATE AS month FROM cheque_scans
+  WHERE cheque_amount <> 0 AND attachment_id IS NULL
+),
+c1 AS (
+  SELECT account_id, month, COUNT(*) AS total,
+         COUNT(*) FILTER (WHERE upload_status IS NOT NULL
+                          AND upload_status NOT IN ('Success', 'Customer Master not found', 'AR Check Failed')) AS failed
+  FROM paper GROUP BY ALL
+),
+c2 AS (
+  SELECT h.account_id, date_trunc('month', h.created_at)::DATE AS month, COUNT(*) AS processed
+  FROM remit_headers h JOIN cheque_scans c ON c.remittance_id = h.remittance_id
+  WHERE h.lookup_algorithm = 'LINE_MODEL' AND h.attachment_id IS NULL AND h.payment_amount <> 0
+  GROUP BY ALL
+),
+cleared_set AS (
+  SELECT DISTINCT remittance_id, date_trunc('month', created_at)::DATE AS month FROM remit_items WHERE algorithm = 'ML_LINE'
+),
+c3 AS (
+  SELECT h.account_id, s.month, COUNT(*) AS cleared FROM remit_headers h JOIN cleared_set s USING (remittance_id) GROUP BY ALL
+),
+c4 AS (
+  SELECT e.account_id, s.month, COUNT(DISTINCT e.remittance_id) AS with_intervention
+  FROM remit_edits e JOIN cleared_set s USING (remittance_id) WHERE e.old_value <> e.new_value GROUP BY ALL
+),
+k AS (SELECT account_id, month FROM c1 UNION SELECT account_id, month FROM c2 UNION SELECT account_id, month FROM c3
+      UNION SELECT account_id, month FROM c4)
+SELECT k.account_id, k.month, COALESCE(total, 0) AS total, COALESCE(failed, 0) AS failed,
+       COALESCE(processed, 0) AS processed, COALESCE(cleared, 0) AS cleared,
+       COALESCE(with_intervention, 0) AS with_intervention, COALESCE(cleared, 0) - COALESCE(with_intervention, 0) AS complete
+FROM k LEFT JOIN c1 USING (account_id, month) LEFT JOIN c2 USING (account_id, month)
+LEFT JOIN c3 USING (account_id, month) LEFT JOIN c4 USING (account_id, month)
+"""

@@ -714,3 +714,36 @@ SELECT account_id, rows, ok / rows AS accuracy,
        CASE WHEN prec + rec1 > 0 THEN 2 * prec * rec1 / (prec + rec1) ELSE 0 END AS f1, (rec0 + rec1) / 2 AS auc
 FROM r
 """
+
+TOPK_REPORT_BY_MONTH_SQL = """
+WITH p AS (
+  SELECT *, date_trunc('month', created_at - INTERVAL 1 MICROSECOND)::DATE AS month FROM pred_subsets
+), t AS (
+  SELECT *, DENSE_RANK() OVER (PARTITION BY mapping_id, month ORDER BY probability DESC) AS tier FROM p
+), pays AS (SELECT DISTINCT account_id, payment_hdr_id, month FROM p),
+items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+act AS (
+  SELECT y.account_id, y.payment_hdr_id, y.month, LIST(DISTINCT i.invoice_id) AS actual
+  FROM pays y
+  JOIN remit_headers h ON h.payment_hdr_id = y.payment_hdr_id
+  JOIN items it ON it.remittance_id = h.remittance_id AND it.global_invoice_id = it.local_invoice_id
+  JOIN invoices i ON i.invoice_id = it.global_invoice_id
+  GROUP BY ALL
+), hk AS (
+  SELECT t.account_id, t.payment_hdr_id, t.month,
+         MIN(CASE WHEN list_has_all(t.invoice_ids, a.actual) THEN t.tier END) AS first_hit
+  FROM t JOIN act a ON a.account_id = t.account_id AND a.payment_hdr_id = t.payment_hdr_id AND a.month = t.month
+  WHERE t.tier <= 3 GROUP BY ALL
+), c AS (
+  SELECT account_id, month, COUNT(*) AS payments, COUNT(*) FILTER (WHERE first_hit <= 1) AS top1,
+         COUNT(*) FILTER (WHERE first_hit <= 2) AS top2, COUNT(*) FILTER (WHERE first_hit <= 3) AS top3
+  FROM hk GROUP BY ALL
+), e AS (
+  SELECT account_id, date_trunc('month', created_at - INTERVAL 1 MICROSECOND)::DATE AS month,
+         COUNT(DISTINCT payment_hdr_id) AS prlf
+  FROM match_outcomes WHERE error_code = 54 GROUP BY ALL
+)
+SELECT c.account_id, c.month, payments, top1, top2, top3, (100 * top1) // payments AS pct_top1,
+       (100 * top2) // payments AS pct_top2, (100 * top3) // payments AS pct_top3, e.prlf
+FROM c LEFT JOIN e ON e.account_id = c.account_id AND e.month = c.month
+"""

@@ -20,6 +20,8 @@ CASES = [
     ("clearance_status", mon_jobs.clearance_status, sheet.CLEARANCE_STATUS_SQL),
     ("last_analysis", mon_jobs.last_analysis, sheet.LAST_ANALYSIS_SQL),
     ("cheque_report", mon_jobs.cheque_report, cheques.CHEQUE_REPORT_SQL),
+    ("cheque_report_by_month", mon_jobs.cheque_report_by_month, cheques.CHEQUE_REPORT_BY_MONTH_SQL),
+    ("topk_report_by_month", mon_jobs.topk_report_by_month, monitoring.TOPK_REPORT_BY_MONTH_SQL),
     ("partial_payments", matching.partial_payments, ledger.PARTIAL_PAYMENTS_SQL),
     ("multi_customer_payments", matching.multi_customer_payments, ledger.MULTI_CUSTOMER_PAYMENTS_SQL),
     ("extract_ledger", matching.extract_ledger, ledger.EXTRACT_LEDGER_SQL),
