@@ -374,3 +374,11 @@ SELECT p.account_id, p.customer, p.payment_id, p.probe_date, m.invoice_id, m.inv
 FROM probes p JOIN m ON m.account_id = p.account_id AND m.customer = p.customer
 WHERE m.invoice_date <= p.probe_date AND (m.is_open = 1 OR m.effective_date >= p.probe_date)
 """
+
+CUSTOMER_FEATURE_TABLE_SQL = f"""
+SELECT account_id, customer AS object_value, avg_of_invoices_closed, avg_of_all_delays, l1_perc AS l1, l2_perc AS l2,
+       l3_perc AS l3, m_perc AS m, h_perc AS h, payment_count_quarter_q1, payment_count_quarter_q2,
+       payment_count_quarter_q3, payment_count_quarter_q4, invoice_count_quarter_q1, invoice_count_quarter_q2,
+       invoice_count_quarter_q3, invoice_count_quarter_q4
+FROM ({CUSTOMER_PROFILES_SQL})
+"""

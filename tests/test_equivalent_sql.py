@@ -48,6 +48,7 @@ CASES = [
     ("build_history", matching.build_history, history.BUILD_HISTORY_SQL),
     ("build_scoring_history", matching.build_scoring_history, history.BUILD_SCORING_HISTORY_SQL),
     ("customer_profiles", matching.customer_profiles, history.CUSTOMER_PROFILES_SQL),
+    ("customer_feature_table", matching.customer_feature_table, history.CUSTOMER_FEATURE_TABLE_SQL),
 ]
 
 
