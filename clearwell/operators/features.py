@@ -107,22 +107,33 @@ def candidate_features(members: DataFrame, profiles: DataFrame, min_candidates:
     )
 
 
-def split_train_test(features: DataFrame, ratio: float = 0.7, seed: int = 42) -> DataFrame:
+def split_train_test(features: DataFrame, ratio: float = 0.7, seed: int = 42, bucket_bits: int = 10) -> DataFrame:
     """Train or test per payment, per customer, so a payment's candidates stay together.
 
     A customer's n payments are ordered by a seeded hash of the payment id;
-    the k-th goes to train when k = 1 or k / n <= ratio. The ordering is a
-    window over one row per distinct payment, not over feature rows.
+    the k-th goes to train when k = 1 or k / n <= ratio.
+
+    The rank k is computed without sorting a customer in one task: the top
+    ``bucket_bits`` bits of the hash cut the hash order into contiguous
+    ranges; payments are ranked within (customer, range), and each range's
+    offset is the count of the customer's payments in lower ranges, from a
+    small (customer, range) count table. A customer holding a large share of
+    all payments is therefore ranked across up to 2^bucket_bits tasks.
     """
-    pays = features.select(*PAY).distinct()
-    cust = Window.partitionBy("account_id", "customer")
-    order = cust.orderBy(F.xxhash64(F.lit(seed), "payment_id"), "payment_id")
-    pays = pays.select(
-        *PAY,
-        F.row_number().over(order).alias("_k"),
-        F.count(F.lit(1)).over(cust).alias("_n"),
-    ).select(*PAY, F.when((F.col("_k") == 1) | (F.col("_k") / F.col("_n") <= F.lit(ratio)), "train").otherwise("test").alias("split"))
-    return features.select(*CAND).join(pays, PAY).select(*CAND, "split")
+    h = F.xxhash64(F.lit(seed), "payment_id")
+    pays = features.select(*PAY).distinct().withColumns({"_h": h, "_b": F.shiftright(h, 64 - bucket_bits)})
+    cust = ["account_id", "customer"]
+    counts = pays.groupBy(*cust, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.select(
+        *cust, "_b",
+        (F.sum("_c").over(Window.partitionBy(*cust).orderBy("_b")) - F.col("_c")).alias("_offset"),
+        F.sum("_c").over(Window.partitionBy(*cust)).alias("_n"),
+    )
+    local = F.row_number().over(Window.partitionBy(*cust, "_b").orderBy("_h", "payment_id"))
+    ranked = pays.select(*PAY, *["_b", "_h"], local.alias("_local")).join(counts, [*cust, "_b"])
+    k = F.col("_offset") + F.col("_local")
+    split = ranked.select(*PAY, F.when((k == 1) | (k / F.col("_n") <= F.lit(ratio)), "train").otherwise("test").alias("split"))
+    return features.select(*CAND).join(split, PAY).select(*CAND, "split")
 
 
 def class_weights(train: DataFrame, spec="balanced") -> DataFrame:

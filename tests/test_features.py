@@ -35,3 +35,17 @@ def test_class_weights(spark):
     assert got == {0: 8 / 12, 1: 8 / 4}
     got = {r["output"]: r["weight"] for r in feat.class_weights(t, 3).collect()}
     assert got == {0: 1.0, 1: 3.0}
+
+
+def test_split_of_a_large_customer_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    rows = [(1, "big", p, 0) for p in range(5000)] + [(1, "small", 10_000 + p, 0) for p in range(3)]
+    f = spark.createDataFrame(rows, "account_id bigint, customer string, payment_id bigint, subset_number int")
+    got = feat.split_train_test(f, 0.7, 42)
+    cust = Window.partitionBy("account_id", "customer")
+    order = cust.orderBy(F.xxhash64(F.lit(42), "payment_id"), "payment_id")
+    k, n = F.row_number().over(order), F.count(F.lit(1)).over(cust)
+    want = f.select(*feat.CAND, F.when((k == 1) | (k / n <= 0.7), "train").otherwise("test").alias("split"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.filter("customer = 'big' AND split = 'train'").count() == 3500
