@@ -747,3 +747,31 @@ SELECT c.account_id, c.month, payments, top1, top2, top3, (100 * top1) // paymen
        (100 * top2) // payments AS pct_top2, (100 * top3) // payments AS pct_top3, e.prlf
 FROM c LEFT JOIN e ON e.account_id = c.account_id AND e.month = c.month
 """
+
+
+REQUEST_SCHEMA = (
+    "struct<account_id:bigint, payment_hdr_id:bigint, customer:string, job:date, "
+    "subsets:array<struct<subset_id:bigint, mapping_id:bigint, probability:double, invoice_ids:array<bigint>>>>"
+)
+
+
+def logged_requests(pred: DataFrame) -> DataFrame:
+    """The scoring request of each payment in its account's latest job, as
+    logged JSON and parsed back.
+
+    A job is one day of logged predictions; an account's latest job is its
+    last such day. A payment's request holds every candidate set logged for
+    it that day, in subset order, as one JSON document; ``request`` is that
+    document parsed with a declared schema, as a reader of the log would.
+    """
+    day = F.to_date("created_at")
+    latest = pred.groupBy("account_id").agg(F.max(day).alias("job"))
+    rows = pred.withColumn("job", day).join(latest, ["account_id", "job"])
+    docs = rows.groupBy("account_id", "payment_hdr_id", "job").agg(
+        F.first("customer").alias("customer"),
+        F.array_sort(F.collect_list(F.struct("subset_id", "mapping_id", "probability", "invoice_ids"))).alias("subsets"),
+    ).select(
+        "account_id", "payment_hdr_id", "job",
+        F.to_json(F.struct("account_id", "payment_hdr_id", "customer", "job", "subsets")).alias("request_json"),
+    )
+    return docs.withColumn("request", F.from_json("request_json", REQUEST_SCHEMA))

@@ -223,3 +223,8 @@ def account_scorecard(spark: SparkSession, base: str) -> DataFrame:
         "processed", "cleared", "complete", pct.alias("cheque_pct"),
         sheet.cheque_status(F.col("total"), pct).alias("cheque_status"),
     )
+
+
+def logged_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Scoring requests of each account's latest prediction job, as JSON and parsed."""
+    return mon.logged_requests(_t(spark, base).pred_subsets)
