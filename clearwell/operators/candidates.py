@@ -54,16 +54,21 @@ def eligible_rows(history: DataFrame, keep_unpaid: bool = False) -> DataFrame:
     return history.filter(ok)
 
 
-def probe_stats(history: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Per probe of the history: eligible rows, whether one is its own, and
-    the own row with the smallest index (its amount and date are the payment's)."""
+def probe_stats(eligible: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Per probe: eligible rows, whether one is its own, and the own row with
+    the smallest index (its amount and date are the payment's).
+
+    With ``history``, every probe of the history is listed, including those
+    left with no eligible row.
+    """
     own = F.col("payment_hdr_id") == F.col("payment_id")
     stats = eligible.groupBy(*PROBE).agg(
         F.count(F.lit(1)).cast("int").alias("open_invoices"),
         F.min(F.when(own, F.struct("invoice_id", "payment_hdr_id", "payment_amount", "effective_date"))).alias("_own"),
     )
-    probes = history.select(*PROBE).distinct()
-    return probes.join(stats, PROBE, "left").select(
+    if history is not None:
+        stats = history.select(*PROBE).distinct().join(stats, PROBE, "left")
+    return stats.select(
         *PROBE,
         F.coalesce("open_invoices", F.lit(0)).alias("open_invoices"),
         F.col("_own.payment_amount").alias("payment_amount"),
@@ -194,7 +199,7 @@ def generate_candidates(history: DataFrame, keep_unpaid: bool = False,
     1 to ``max_subsets`` candidates. ``subset_number`` counts from 0 in
     ascending order of the set's bitmask (bit j = invoice j)."""
     el = eligible_rows(history, keep_unpaid)
-    st = probe_stats(history, el)
+    st = probe_stats(el)
     b = cut_lineage(baskets(el, st, max_open))
     kept, _ = search(b, max_subsets)
     return members(kept, b)
@@ -217,7 +222,7 @@ def members(kept: DataFrame, b: DataFrame) -> DataFrame:
 def rejected_payments(history: DataFrame, max_open: int = MAX_OPEN_INVOICES, max_subsets: int = MAX_SUBSETS) -> DataFrame:
     """Probes the search yields nothing for, with the reason and sizes."""
     el = eligible_rows(history)
-    st = cut_lineage(probe_stats(history, el))
+    st = cut_lineage(probe_stats(el, history))
     b = cut_lineage(baskets(el, st, max_open))
     _, counts = search(b, max_subsets)
     r = st.join(counts, PROBE, "left")
