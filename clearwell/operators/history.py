@@ -232,7 +232,7 @@ def profiles_as_documents(profiles: DataFrame) -> DataFrame:
 
 def write_profiles(profiles: DataFrame, path: str) -> None:
     """One JSON line per customer, partitioned by account."""
-    profiles_as_documents(profiles).write.mode("overwrite").partitionBy("account_id").json(path)
+    profiles_as_documents(profiles).write.partitionBy("account_id").json(path)
 
 
 def read_profiles(spark, path: str) -> DataFrame:

@@ -120,7 +120,7 @@ def score_per_account(models: dict[int, PipelineModel], df: DataFrame, inputs: l
 
 def save_models(models: dict[int, PipelineModel], path: str) -> None:
     for a, m in models.items():
-        m.write().overwrite().save(os.path.join(path, f"account_id={a}"))
+        m.write().save(os.path.join(path, f"account_id={a}"))
 
 
 def load_models(path: str, accounts: list[int]) -> dict[int, PipelineModel]:

@@ -157,7 +157,7 @@ def classify_headings(spark: SparkSession, base: str, seed: int = 42, path: str
     """Heading-line classifier from ten text flags; test-page predictions."""
     t = _line_table(spark, base, seed)
     m = mdl.fit_line_model(t.filter("is_train"), ocr.HEADING_INPUTS, "is_heading", seed)
-    m.write().overwrite().save(path or work_dir(spark, "heading-model"))
+    m.write().save(path or work_dir(spark, "heading-model"))
     return _report(mdl.apply_line_model(m, t, ocr.HEADING_INPUTS, "heading"), "is_heading", "heading")
 
 
@@ -165,7 +165,7 @@ def classify_totals(spark: SparkSession, base: str, seed: int = 42, path: str |
     """Total-line classifier; test-page predictions with the cheque-amount override."""
     t = _line_table(spark, base, seed)
     m = mdl.fit_line_model(t.filter("is_train"), ocr.TOTAL_INPUTS, "is_total_label", seed)
-    m.write().overwrite().save(path or work_dir(spark, "total-model"))
+    m.write().save(path or work_dir(spark, "total-model"))
     s = mdl.apply_line_model(m, t, ocr.TOTAL_INPUTS, "total")
     s = s.withColumn("total_pred", ocr.override_total(F.col("total_pred"), F.col("text"), F.col("cheque_amount")))
     return _report(s, "is_total_label", "total")
@@ -187,7 +187,7 @@ def _item_stage(spark, base, seed):
 def classify_line_items(spark: SparkSession, base: str, seed: int = 42, path: str | None = None) -> DataFrame:
     """Line-item classifier, with the body marked from predicted headings and totals."""
     _, _, im, s = _item_stage(spark, base, seed)
-    im.write().overwrite().save(path or work_dir(spark, "item-model"))
+    im.write().save(path or work_dir(spark, "item-model"))
     return _report(s, "is_item_label", "item")
 
 
@@ -197,7 +197,7 @@ def remittance_capture_flow(spark: SparkSession, base: str, seed: int = 42) -> D
     hm, tm, im, s = _item_stage(spark, base, seed)
     folder = work_dir(spark, "line-models")
     for name, m in (("heading", hm), ("total", tm), ("item", im)):
-        m.write().overwrite().save(f"{folder}/{name}")
+        m.write().save(f"{folder}/{name}")
     rem = s.filter(F.col("page_type") == ocr.REMITTANCE_PAGE)
     cap = ocr.capture(rem, F.col("heading_pred") == 1, F.col("item_pred") == 1)
     return ocr.page_capture_summary(cap)

@@ -39,4 +39,4 @@ def read_page_documents(spark: SparkSession, root: str, pattern: str = "*.json")
 
 def write_page_documents(pages: DataFrame, root: str) -> None:
     """Writes pages as JSON lines partitioned by account (for exchange and tests)."""
-    pages.write.mode("overwrite").partitionBy("account_id").json(root)
+    pages.write.partitionBy("account_id").json(root)

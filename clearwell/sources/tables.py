@@ -59,7 +59,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
 
     ``mode='overwrite'`` replaces only the partitions present in ``df``
     (dynamic partition overwrite), so rerunning an account or a period
-    replaces that slice and leaves the rest; ``mode='append'`` adds rows.
+    replaces that slice and leaves every other partition as it was;
+    ``mode='append'`` adds rows.
     """
     (
         df.write.mode(mode)
@@ -70,10 +71,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
 
 
 def write_report(df: DataFrame, folder: str, name: str, run_date: _dt.date | None = None, headers: dict[str, str] | None = None) -> str:
-    """Write a dated CSV report, optionally renaming columns to display headers."""
+    """Write a dated CSV report, optionally renaming columns to display headers.
+
+    An existing report of the same name and date is an error, never replaced.
+    """
     run_date = run_date or _dt.date.today()
     if headers:
         df = df.select([F.col(c).alias(headers.get(c, c)) for c in df.columns])
     path = f"{folder.rstrip('/')}/{name}_{run_date.isoformat()}"
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.option("header", True).csv(path)
     return path
