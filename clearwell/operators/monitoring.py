@@ -775,3 +775,58 @@ def logged_requests(pred: DataFrame) -> DataFrame:
         F.to_json(F.struct("account_id", "payment_hdr_id", "customer", "job", "subsets")).alias("request_json"),
     )
     return docs.withColumn("request", F.from_json("request_json", REQUEST_SCHEMA))
+
+EXPECTED_RESPONSES_SQL = f"""
+WITH l AS ({LABELLED_SQL}),
+single AS (SELECT account_id, payment_hdr_id FROM pred_subsets GROUP BY ALL HAVING COUNT(DISTINCT customer) = 1)
+SELECT l.payment_hdr_id AS primary_key, l.subset_id, l.label AS actual, l.class AS output,
+       1.0 - l.probability AS probability_0, l.probability AS probability_1
+FROM l JOIN single s ON s.account_id = l.account_id AND s.payment_hdr_id = l.payment_hdr_id
+"""
+
+FIND_TRUE_CANDIDATE_SQL = f"""
+WITH miss AS (SELECT account_id, payment_hdr_id FROM ({MISSED_PAYMENTS_SQL}) WHERE balanced),
+items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+act AS (
+  SELECT m.account_id, m.payment_hdr_id, list_sort(LIST(i.invoice_number) FILTER (WHERE i.invoice_number IS NOT NULL)) AS actual_numbers
+  FROM miss m JOIN remit_headers h ON h.payment_hdr_id = m.payment_hdr_id
+  JOIN items it ON it.remittance_id = h.remittance_id AND it.global_invoice_id = it.local_invoice_id
+  JOIN invoices i ON i.invoice_id = it.global_invoice_id
+  GROUP BY ALL
+),
+p AS (
+  SELECT q.*, DENSE_RANK() OVER (PARTITION BY q.account_id, q.payment_hdr_id ORDER BY q.probability DESC) AS pay_tier
+  FROM ({_PERIOD_PRED}) q JOIN miss USING (account_id, payment_hdr_id)
+),
+nums AS (
+  SELECT p.account_id, p.payment_hdr_id, p.subset_id, p.pay_tier,
+         list_sort(LIST(i.invoice_number) FILTER (WHERE i.invoice_number IS NOT NULL)) AS numbers
+  FROM (SELECT account_id, payment_hdr_id, subset_id, pay_tier, UNNEST(invoice_ids) AS invoice_id FROM p) p
+  JOIN invoices i ON i.invoice_id = p.invoice_id
+  GROUP BY ALL
+),
+m AS (
+  SELECT n.account_id, n.payment_hdr_id, MIN(n.subset_id) AS true_subset_id, arg_min(n.pay_tier, n.subset_id) AS true_tier
+  FROM nums n JOIN act a ON a.account_id = n.account_id AND a.payment_hdr_id = n.payment_hdr_id AND n.numbers = a.actual_numbers
+  GROUP BY ALL
+)
+SELECT miss.account_id, miss.payment_hdr_id, COALESCE(a.actual_numbers, []) AS actual_numbers, m.true_subset_id,
+       m.true_subset_id IS NOT NULL AS generated, m.true_tier
+FROM miss LEFT JOIN act a USING (account_id, payment_hdr_id) LEFT JOIN m USING (account_id, payment_hdr_id)
+"""
+
+MISS_ANALYSIS_SQL = f"""
+WITH mp AS ({MISSED_PAYMENTS_SQL}), t AS ({FIND_TRUE_CANDIDATE_SQL}),
+r AS (SELECT account_id, payment_hdr_id, subset_id AS predicted_subset_id FROM ({TIER_REPRESENTATIVES_SQL}) WHERE tier = 1),
+x AS (
+  SELECT mp.account_id, mp.payment_hdr_id,
+         CASE WHEN mp.balanced IS NOT TRUE THEN 'amounts_differ' WHEN t.true_subset_id IS NULL THEN 'not_generated'
+              ELSE 'ranked_low' END AS reason,
+         r.predicted_subset_id, t.true_subset_id, t.true_tier
+  FROM mp LEFT JOIN t USING (account_id, payment_hdr_id) LEFT JOIN r USING (account_id, payment_hdr_id)
+)
+SELECT account_id, payment_hdr_id, reason, predicted_subset_id,
+       CASE WHEN reason = 'ranked_low' THEN true_subset_id END AS true_subset_id,
+       CASE WHEN reason = 'ranked_low' THEN true_tier END AS true_tier
+FROM x
+"""

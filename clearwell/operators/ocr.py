@@ -516,3 +516,18 @@ a AS (
 )
 SELECT file_path, kind, path, replace(path, '/', '_') AS local_name FROM a
 """
+
+CREDIT_LINES_SQL = """
+WITH l AS (
+  SELECT file_path, r.row_number - 1 AS row_no,
+         lower(array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ')) AS t
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+)
+SELECT file_path, row_no,
+       CASE WHEN starts_with(t, 'cred') OR starts_with(t, 'short')
+                 OR ends_with(t, 'cred') OR ends_with(t, 'credit') OR ends_with(t, 'short') OR ends_with(t, 'shortage')
+                 OR contains(t, ' cred ') OR contains(t, ' credit ') OR contains(t, ' short ') OR contains(t, ' shortage ')
+            THEN 1 ELSE 0 END AS credit
+FROM l
+"""

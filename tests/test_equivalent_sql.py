@@ -39,6 +39,10 @@ CASES = [
     ("months_in_range", mon_jobs.months_in_range, sheet.MONTHS_IN_RANGE_SQL),
     ("select_accounts", mon_jobs.select_accounts, sheet.SELECT_ACCOUNTS_SQL),
     ("review_queue", mon_jobs.review_queue, sheet.REVIEW_QUEUE_SQL),
+    ("expected_responses", mon_jobs.expected_responses, monitoring.EXPECTED_RESPONSES_SQL),
+    ("find_true_candidate", mon_jobs.find_true_candidate, monitoring.FIND_TRUE_CANDIDATE_SQL),
+    ("miss_analysis", mon_jobs.miss_analysis, monitoring.MISS_ANALYSIS_SQL),
+    ("credit_lines", cap_jobs.credit_lines, ocr.CREDIT_LINES_SQL),
     ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
     ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
     ("total_features", cap_jobs.total_features, ocr.TOTAL_FEATURES_SQL),
