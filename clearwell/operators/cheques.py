@@ -77,8 +77,10 @@ def cheque_report_by_month(scans, headers, items, edits) -> DataFrame:
 
 # Equivalent SQL (DuckDB dialect, tables as views under their names), default period.
 
-CHEQUE_REPORT_SQL = """
-WITH period AS (SELECT TIMESTAMP '2021-01-01' AS s, TIMESTAMP '2021-04-01' AS e),
+def cheque_report_sql(start: str = "2021-01-01", end: str = "2021-04-01") -> str:
+    """Equivalent SQL of :func:`cheque_report` for ``[start, end)``."""
+    return """
+WITH period AS (SELECT TIMESTAMP '{start}' AS s, TIMESTAMP '{end}' AS e),
 paper AS (
   SELECT c.* FROM cheque_scans c, period
   WHERE c.cheque_amount <> 0 AND c.attachment_id IS NULL AND c.created_at >= s AND c.created_at < e
@@ -114,7 +116,10 @@ SELECT k.account_id, COALESCE(total, 0) AS total, COALESCE(failed, 0) AS failed,
        COALESCE(cleared, 0) AS cleared, COALESCE(with_intervention, 0) AS with_intervention,
        COALESCE(cleared, 0) - COALESCE(with_intervention, 0) AS complete
 FROM k LEFT JOIN c1 USING (account_id) LEFT JOIN c2 USING (account_id) LEFT JOIN c3 USING (account_id) LEFT JOIN c4 USING (account_id)
-"""
+""".format(start=start, end=end)
+
+
+CHEQUE_REPORT_SQL = cheque_report_sql()
 
 CHEQUE_REPORT_BY_MONTH_SQL = """
 WITH paper AS (

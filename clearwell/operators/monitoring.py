@@ -830,3 +830,28 @@ SELECT account_id, payment_hdr_id, reason, predicted_subset_id,
        CASE WHEN reason = 'ranked_low' THEN true_tier END AS true_tier
 FROM x
 """
+
+
+def _account_scorecard_sql() -> str:
+    from clearwell.operators.cheques import cheque_report_sql
+
+    return f"""
+WITH t AS ({TOPK_REPORT_SQL}), d AS ({DIAGNOSE_ACCOUNTS_SQL}), c AS ({cheque_report_sql("2021-01-01", "2021-07-01")}),
+x AS (
+  SELECT a.account_id, a.account_name, t.payments, t.pct_top3, t.prlf,
+         CASE WHEN t.pct_top3 >= 80 THEN 'Green' WHEN t.pct_top3 >= 50 THEN 'Yellow' WHEN t.pct_top3 > 0 THEN 'Red'
+              WHEN t.pct_top3 = 0 THEN 'White' END AS match_status,
+         d.diagnosis, COALESCE(c.total, 0) AS total, COALESCE(c.processed, 0) AS processed,
+         COALESCE(c.cleared, 0) AS cleared, COALESCE(c.complete, 0) AS complete
+  FROM accounts a LEFT JOIN t USING (account_id) LEFT JOIN d USING (account_id) LEFT JOIN c USING (account_id)
+)
+SELECT account_id, account_name, payments, pct_top3, prlf, match_status, diagnosis, processed, cleared, complete,
+       CASE WHEN processed <> 0 THEN 100.0 * cleared / processed END AS cheque_pct,
+       CASE WHEN total = 0 THEN 'White' WHEN processed = 0 THEN 'Grey'
+            WHEN 100.0 * cleared / processed > 2 THEN 'Green' WHEN 100.0 * cleared / processed >= 1 THEN 'Yellow'
+            ELSE 'Red' END AS cheque_status
+FROM x
+"""
+
+
+ACCOUNT_SCORECARD_SQL = _account_scorecard_sql()

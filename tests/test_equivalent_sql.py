@@ -42,6 +42,7 @@ CASES = [
     ("expected_responses", mon_jobs.expected_responses, monitoring.EXPECTED_RESPONSES_SQL),
     ("find_true_candidate", mon_jobs.find_true_candidate, monitoring.FIND_TRUE_CANDIDATE_SQL),
     ("miss_analysis", mon_jobs.miss_analysis, monitoring.MISS_ANALYSIS_SQL),
+    ("account_scorecard", mon_jobs.account_scorecard, monitoring.ACCOUNT_SCORECARD_SQL),
     ("credit_lines", cap_jobs.credit_lines, ocr.CREDIT_LINES_SQL),
     ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
     ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
