@@ -66,14 +66,21 @@ def pipeline(spec: ModelSpec, inputs: list[str] = FEATURES, label_col: str = "ou
 
 
 def prepare(df: DataFrame, inputs: list[str] = FEATURES, label_col: str = "output") -> DataFrame:
-    return df.select("*", *[]).withColumns({c: F.col(c).cast("double") for c in inputs}).withColumn(label_col, F.col(label_col).cast("double"))
+    """Model inputs and label as doubles."""
+    return df.withColumns({c: F.col(c).cast("double") for c in inputs}).withColumn(label_col, F.col(label_col).cast("double"))
 
 
 def with_weights(train: DataFrame, label_col: str = "output") -> DataFrame:
-    """Adds balanced per-class weights, n / (2 x class rows), per account."""
-    w = Window.partitionBy("account_id")
-    wc = Window.partitionBy("account_id", label_col)
-    return train.withColumn("weight", (F.count(F.lit(1)).over(w) / (F.lit(2.0) * F.count(F.lit(1)).over(wc))).cast("double"))
+    """Adds balanced per-class weights, n / (2 x class rows), per account.
+
+    The weights come from a grouped count (one row per account and class)
+    joined back, so no account is gathered into one task.
+    """
+    counts = train.groupBy("account_id", label_col).agg(F.count(F.lit(1)).alias("_rows"))
+    totals = counts.groupBy("account_id").agg(F.sum("_rows").alias("_n"))
+    weights = counts.join(totals, "account_id").select(
+        "account_id", label_col, (F.col("_n") / (F.lit(2.0) * F.col("_rows"))).cast("double").alias("weight"))
+    return train.join(weights, ["account_id", label_col])
 
 
 def accounts_of(df: DataFrame) -> list[int]:
@@ -270,7 +277,8 @@ def fit_line_model(train: DataFrame, inputs: list[str], label: str, seed: int =
     """A random forest over line features, with balanced class weights so
     that rare classes (headings, totals) are learned."""
     data = _line_inputs(train, inputs).withColumn("_label", F.col(label).cast("double"))
-    pos = F.avg(F.col("_label")).over(Window.partitionBy(F.lit(1)))
+    share = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
+    pos = F.lit(min(max(share, 1e-9), 1 - 1e-9))
     data = data.withColumn("weight", F.when(F.col("_label") == 1, F.lit(0.5) / pos).otherwise(F.lit(0.5) / (F.lit(1.0) - pos)))
     spec = ModelSpec("forest", {"trees": 30, "depth": 6}, weighted=True)
     return pipeline(spec, [f"_in_{c}" for c in inputs], label_col="_label", seed=seed).fit(data)
