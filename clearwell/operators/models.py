@@ -170,7 +170,10 @@ def cross_validate(train: DataFrame, spec: ModelSpec, k: int = 5, seed: int = 42
     The result is materialised in the shared checkpoint folder, so the
     cached training rows can be released before returning.
     """
-    data = prepare(train).withColumn("fold", fold_of(seed, k)).persist()
+    data = prepare(train).withColumn("fold", fold_of(seed, k))
+    if spec.weighted:
+        data = with_weights(data)
+    data = data.persist()
     try:
         jobs = [(a, f) for a in accounts_of(data) for f in range(1, k + 1)]
 

@@ -21,7 +21,7 @@ from clearwell.plans.matching import _features, _sources
 from clearwell.session import cut_lineage, work_dir
 from clearwell.sources.tables import Tables
 
-DEFAULT_FOREST = mdl.ModelSpec("forest", {"trees": 50, "depth": 5})
+DEFAULT_FOREST = mdl.ModelSpec("forest", {"trees": 50, "depth": 5}, weighted=True)
 DEFAULT_BOOSTED = mdl.ModelSpec("boosted", {"rounds": 20, "step": 0.1, "depth": 3})
 
 
