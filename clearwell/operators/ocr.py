@@ -531,3 +531,39 @@ SELECT file_path, row_no,
             THEN 1 ELSE 0 END AS credit
 FROM l
 """
+
+OVERRIDE_TOTALS_SQL = f"""
+WITH l AS (
+  SELECT file_path, r.row_number - 1 AS row_no, r.line_class, cheque_amount,
+         array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ') AS text
+  FROM ({_LINES_SQL})
+),
+v AS (
+  SELECT *, CASE WHEN line_class = 'total' THEN 1 ELSE 0 END AS predicted,
+         list_transform(regexp_extract_all(replace(text, '$', ' '), '\\s+\\d+\\.\\d+$|\\s+\\d+\\.\\d+\\s+|\\d{{1,2}},\\d{{1,3}}\\.\\d{{1,2}}'),
+                        lambda x: TRY_CAST(regexp_replace(x, '[,\\s]', '', 'g') AS DECIMAL(38,6))) AS vals
+  FROM l
+)
+SELECT file_path, row_no, predicted,
+       CASE WHEN predicted = 0 AND NOT contains(lower(text), 'total')
+                 AND len(list_filter(vals, lambda x: x = cheque_amount)) > 0 THEN 1 ELSE predicted END AS is_total
+FROM v
+"""
+
+INVOICE_COLUMNS_SQL = """
+WITH l AS (
+  SELECT file_path, r.row_number - 1 AS row_no, r.line_class,
+         array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' | ') AS text_pipe
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+),
+h AS (
+  SELECT file_path, MIN(row_no) AS heading_row_no, arg_min(text_pipe, row_no) AS text_pipe
+  FROM l WHERE line_class = 'heading' GROUP BY file_path
+)
+SELECT file_path, heading_row_no,
+       list_filter(list_transform(string_split(text_pipe, '|'),
+                                  lambda c, i: CASE WHEN contains(lower(trim(c)), 'inv') OR contains(lower(trim(c)), 'ref') THEN i - 1 END),
+                   lambda x: x IS NOT NULL) AS columns
+FROM h
+"""

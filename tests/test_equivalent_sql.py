@@ -44,6 +44,8 @@ CASES = [
     ("miss_analysis", mon_jobs.miss_analysis, monitoring.MISS_ANALYSIS_SQL),
     ("account_scorecard", mon_jobs.account_scorecard, monitoring.ACCOUNT_SCORECARD_SQL),
     ("credit_lines", cap_jobs.credit_lines, ocr.CREDIT_LINES_SQL),
+    ("override_totals", cap_jobs.override_totals, ocr.OVERRIDE_TOTALS_SQL),
+    ("invoice_columns", cap_jobs.invoice_columns, ocr.INVOICE_COLUMNS_SQL),
     ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
     ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
     ("total_features", cap_jobs.total_features, ocr.TOTAL_FEATURES_SQL),
