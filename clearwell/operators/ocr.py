@@ -567,3 +567,30 @@ SELECT file_path, heading_row_no,
                    lambda x: x IS NOT NULL) AS columns
 FROM h
 """
+
+
+def _heading_features_sql() -> str:
+    flags = ",\n       ".join(
+        "CASE WHEN " + " OR ".join(f"contains(clean, '{w}')" for w in words) + f" THEN 1 ELSE 0 END AS {name}"
+        for name, words in tx.HEADING_KEYWORDS.items()
+    )
+    return f"""
+WITH l AS (
+  SELECT file_path, r.row_number - 1 AS row_no, r.distance_from_top,
+         array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ') AS text
+  FROM ({_LINES_SQL})
+),
+c AS (
+  SELECT *, trim(regexp_replace(lower(regexp_replace(text, '[!"#$%&''()*+,\\-./:;<=>?@\\[\\\\\\]^_`{{|}}~]', '', 'g')), '\\s+', ' ', 'g')) AS clean,
+         len(regexp_extract_all(text, '\\p{{L}}')) AS letters, len(regexp_extract_all(text, '\\p{{Nd}}')) AS digits
+  FROM l
+)
+SELECT file_path, row_no, clean,
+       CASE WHEN letters > 0 AND digits / letters < 0.05 THEN 0 ELSE 1 END AS number_alpha_ratio,
+       CASE WHEN distance_from_top <= 30 THEN 0 ELSE 1 END AS binned_distance_top,
+       {flags}
+FROM c
+"""
+
+
+HEADING_FEATURES_SQL = _heading_features_sql()

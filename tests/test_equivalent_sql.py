@@ -46,6 +46,7 @@ CASES = [
     ("credit_lines", cap_jobs.credit_lines, ocr.CREDIT_LINES_SQL),
     ("override_totals", cap_jobs.override_totals, ocr.OVERRIDE_TOTALS_SQL),
     ("invoice_columns", cap_jobs.invoice_columns, ocr.INVOICE_COLUMNS_SQL),
+    ("heading_features", cap_jobs.heading_features, ocr.HEADING_FEATURES_SQL),
     ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
     ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
     ("total_features", cap_jobs.total_features, ocr.TOTAL_FEATURES_SQL),
