@@ -594,3 +594,20 @@ FROM c
 
 
 HEADING_FEATURES_SQL = _heading_features_sql()
+
+
+AMOUNT_TOKENS_SQL = """
+WITH l AS (
+  SELECT file_path, r.row_number - 1 AS row_no,
+         replace(replace(array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' '), '$', ' '), ', ', ',') AS t
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+)
+SELECT file_path, row_no,
+       list_transform(
+         list_transform(regexp_extract_all(t, '-?\\d+\\.\\s*\\d+-?|-?\\d{1,2},\\s*\\d{1,3}\\.\\s*\\d{1,2}-?'),
+                        lambda x: regexp_replace(x, '[,\\s]', '', 'g')),
+         lambda y: CAST(CASE WHEN starts_with(y, '-') OR ends_with(y, '-') THEN -1 ELSE 1 END
+                        * ROUND(TRY_CAST(replace(y, '-', '') AS DECIMAL(38,6)), 2) AS DECIMAL(18,2))) AS tokens
+FROM l
+"""

@@ -47,6 +47,7 @@ CASES = [
     ("override_totals", cap_jobs.override_totals, ocr.OVERRIDE_TOTALS_SQL),
     ("invoice_columns", cap_jobs.invoice_columns, ocr.INVOICE_COLUMNS_SQL),
     ("heading_features", cap_jobs.heading_features, ocr.HEADING_FEATURES_SQL),
+    ("amount_tokens", cap_jobs.amount_tokens, ocr.AMOUNT_TOKENS_SQL),
     ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
     ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
     ("total_features", cap_jobs.total_features, ocr.TOTAL_FEATURES_SQL),
