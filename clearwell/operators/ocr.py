@@ -611,3 +611,37 @@ SELECT file_path, row_no,
                         * ROUND(TRY_CAST(replace(y, '-', '') AS DECIMAL(38,6)), 2) AS DECIMAL(18,2))) AS tokens
 FROM l
 """
+
+
+def _cell_kinds_sql(as_of_year: int = 2021) -> str:
+    date = tx.DATE_PATTERN.replace("'", "''")
+    loose = tx.LOOSE_AMOUNT.replace("'", "''")
+    yy = as_of_year % 100
+    compact = (
+        "((len(x) = 6 AND {md} AND TRY_CAST(x[5:6] AS INTEGER) BETWEEN 16 AND %d) OR "
+        "(len(x) = 8 AND {md} AND TRY_CAST(x[5:8] AS INTEGER) BETWEEN 2016 AND %d))" % (yy, as_of_year)
+    ).format(md="((TRY_CAST(x[1:2] AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(x[3:4] AS INTEGER) BETWEEN 1 AND 31) OR "
+                "(TRY_CAST(x[3:4] AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(x[1:2] AS INTEGER) BETWEEN 1 AND 31))")
+    return f"""
+WITH l AS (
+  SELECT file_path, r.row_number - 1 AS row_no,
+         list_transform(string_split(array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' | '), '|'),
+                        lambda c: trim(c)) AS cells
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+),
+c AS (SELECT file_path, row_no, UNNEST(cells) AS cell, generate_subscripts(cells, 1) - 1 AS cell_no FROM l),
+k AS (
+  SELECT *, regexp_extract_all(cell, '[0-9]+') AS runs, regexp_matches(cell, '{date}') AS date_match FROM c
+)
+SELECT file_path, row_no, cell_no, cell,
+       CASE WHEN date_match OR len(list_filter(runs, lambda x: {compact})) > 0 THEN 1 ELSE 0 END AS is_date,
+       CASE WHEN contains(cell, '$') OR len(regexp_extract_all(replace(cell, ', ', ','), '{loose}')) > 0 THEN 1 ELSE 0 END AS is_amount,
+       CASE WHEN regexp_matches(cell, '\\d') THEN 0 ELSE 1 END AS no_digit,
+       COALESCE(list_filter(list_transform(runs, lambda x: CASE WHEN {compact} THEN 1 WHEN len(x) >= 5 THEN 2 ELSE 0 END),
+                            lambda y: y > 0)[-1], CASE WHEN date_match THEN 1 ELSE 0 END) AS kind
+FROM k
+"""
+
+
+CELL_KINDS_SQL = _cell_kinds_sql()
