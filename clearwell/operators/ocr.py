@@ -645,3 +645,50 @@ FROM k
 
 
 CELL_KINDS_SQL = _cell_kinds_sql()
+
+
+def _line_item_features_sql(as_of_year: int = 2021) -> str:
+    date = tx.DATE_PATTERN.replace("'", "''")
+    strict = tx.STRICT_AMOUNT.replace("'", "''")
+    yy = as_of_year % 100
+    md = ("((TRY_CAST(x[1:2] AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(x[3:4] AS INTEGER) BETWEEN 1 AND 31) OR "
+          "(TRY_CAST(x[3:4] AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(x[1:2] AS INTEGER) BETWEEN 1 AND 31))")
+    compact = (f"((len(x) = 6 AND {md} AND TRY_CAST(x[5:6] AS INTEGER) BETWEEN 16 AND {yy}) OR "
+               f"(len(x) = 8 AND {md} AND TRY_CAST(x[5:8] AS INTEGER) BETWEEN 2016 AND {as_of_year}))")
+    return f"""
+WITH l AS (
+  SELECT file_path, r.row_number AS rn, r.row_number - 1 AS row_no, r.line_class, r.n_chars, cheque_amount, sections,
+         array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ') AS text
+  FROM (SELECT file_path, cheque.amount AS cheque_amount, sections, UNNEST(rows) AS r FROM ocr_pages
+        WHERE length(trim(cheque.number)) > 0)
+),
+b AS (
+  SELECT file_path, MIN(row_no) FILTER (WHERE line_class = 'heading') AS fh,
+         MAX(row_no) FILTER (WHERE line_class = 'total') AS lt, MAX(row_no) AS last_row
+  FROM l GROUP BY file_path
+),
+f AS (
+  SELECT l.*, COALESCE(fh, CASE WHEN lt IS NOT NULL THEN 0 END) AS h, COALESCE(lt, CASE WHEN fh IS NOT NULL THEN last_row END) AS t,
+         list_min(list_filter(list_transform(sections, lambda x, i: CASE WHEN list_sum(list_transform(sections[1:i], lambda y: y.n_rows)) >= rn THEN i - 1 END),
+                              lambda z: z IS NOT NULL)) AS sec,
+         regexp_extract_all(text, '[0-9]+') AS runs,
+         list_transform(regexp_extract_all(replace(text, ', ', ','), '{strict}'),
+                        lambda x: TRY_CAST(regexp_replace(x, '[,\\s]', '', 'g') AS DECIMAL(38,6))) AS vals
+  FROM l JOIN b USING (file_path)
+),
+g AS (
+  SELECT file_path, row_no,
+         CASE WHEN row_no > h AND row_no <= t THEN 1 ELSE 0 END AS in_body,
+         CASE WHEN sections[sec + 1].n_chars > 0 THEN n_chars / sections[sec + 1].n_chars ELSE 0.0 END AS char_ratio,
+         CASE WHEN len(regexp_extract_all(text, '\\S')) > 0
+              THEN 100.0 * len(regexp_extract_all(text, '\\p{{Nd}}')) / len(regexp_extract_all(text, '\\S')) ELSE 0.0 END AS digit_pct,
+         CASE WHEN contains(text, '$') OR len(list_filter(vals, lambda v: v > 0 AND v <= cheque_amount)) > 0 THEN 1 ELSE 0 END AS amount_flag,
+         CASE WHEN regexp_matches(text, '{date}') OR len(list_filter(runs, lambda x: {compact})) > 0 THEN 1 ELSE 0 END AS date_flag,
+         CASE WHEN len(list_filter(runs, lambda x: len(x) >= 5 AND NOT {compact})) > 0 THEN 1 ELSE 0 END AS reference_flag
+  FROM f
+)
+SELECT *, date_flag + amount_flag + in_body + reference_flag AS count_of_features FROM g
+"""
+
+
+LINE_ITEM_FEATURES_SQL = _line_item_features_sql()
