@@ -692,3 +692,33 @@ SELECT *, date_flag + amount_flag + in_body + reference_flag AS count_of_feature
 
 
 LINE_ITEM_FEATURES_SQL = _line_item_features_sql()
+
+
+CAPTURE_AMOUNTS_SQL = """
+WITH t AS (""" + AMOUNT_TOKENS_SQL + """),
+l AS (
+  SELECT file_path, r.row_number - 1 AS row_no, r.line_class,
+         array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ') AS text
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+),
+x AS (
+  SELECT l.file_path, l.row_no, l.text, t.tokens, lower(l.text) AS lt,
+         list_filter(t.tokens, lambda v: v < 0) AS neg, list_filter(t.tokens, lambda v: v > 0) AS pos
+  FROM l JOIN t USING (file_path, row_no) WHERE l.line_class = 'item'
+),
+y AS (
+  SELECT *, (starts_with(lt, 'cred') OR starts_with(lt, 'short') OR ends_with(lt, 'cred') OR ends_with(lt, 'credit')
+             OR ends_with(lt, 'short') OR ends_with(lt, 'shortage') OR contains(lt, ' cred ') OR contains(lt, ' credit ')
+             OR contains(lt, ' short ') OR contains(lt, ' shortage ')) AS credit
+  FROM x
+)
+SELECT file_path, row_no,
+       CAST(CASE WHEN contains(text, 'total') THEN 0
+                 WHEN credit THEN CASE WHEN len(tokens) = 0 THEN 0 WHEN len(neg) > 0 THEN neg[1] ELSE -list_max(tokens) END
+                 WHEN len(tokens) = 0 THEN 0
+                 WHEN len(neg) > 0 THEN COALESCE(list_max(pos), 0) + neg[-1]
+                 WHEN list_max(tokens) <> list_min(tokens) THEN list_max(tokens) - list_min(tokens)
+                 ELSE list_max(tokens) END AS DECIMAL(18,2)) AS amount
+FROM y
+"""
