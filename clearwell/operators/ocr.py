@@ -722,3 +722,43 @@ SELECT file_path, row_no,
                  ELSE list_max(tokens) END AS DECIMAL(18,2)) AS amount
 FROM y
 """
+
+
+def _capture_invoice_numbers_sql(as_of_year: int = 2021) -> str:
+    date = tx.DATE_PATTERN.replace("'", "''")
+    loose = tx.LOOSE_AMOUNT.replace("'", "''")
+    yy = as_of_year % 100
+    md = ("((TRY_CAST(x[1:2] AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(x[3:4] AS INTEGER) BETWEEN 1 AND 31) OR "
+          "(TRY_CAST(x[3:4] AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(x[1:2] AS INTEGER) BETWEEN 1 AND 31))")
+    compact = (f"((len(x) = 6 AND {md} AND TRY_CAST(x[5:6] AS INTEGER) BETWEEN 16 AND {yy}) OR "
+               f"(len(x) = 8 AND {md} AND TRY_CAST(x[5:8] AS INTEGER) BETWEEN 2016 AND {as_of_year}))")
+    return f"""
+WITH h AS ({INVOICE_COLUMNS_SQL}),
+l AS (
+  SELECT file_path, r.row_number - 1 AS row_no, r.line_class,
+         list_transform(string_split(array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' | '), '|'),
+                        lambda c: trim(c)) AS cells
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+),
+f AS (
+  SELECT l.file_path, l.row_no, COALESCE(h.columns, []) AS columns,
+         list_transform(l.cells, lambda cell: {{
+           'cell': cell,
+           'ok': NOT (regexp_matches(cell, '{date}') OR len(list_filter(regexp_extract_all(cell, '[0-9]+'), lambda x: {compact})) > 0)
+                 AND NOT (contains(cell, '$') OR len(regexp_extract_all(replace(cell, ', ', ','), '{loose}')) > 0)
+                 AND regexp_matches(cell, '\\d'),
+           'kind': COALESCE(list_filter(list_transform(regexp_extract_all(cell, '[0-9]+'),
+                                                       lambda x: CASE WHEN {compact} THEN 1 WHEN len(x) >= 5 THEN 2 ELSE 0 END),
+                                        lambda y: y > 0)[-1], CASE WHEN regexp_matches(cell, '{date}') THEN 1 ELSE 0 END)
+         }}) AS fl
+  FROM l LEFT JOIN h USING (file_path) WHERE l.line_class = 'item'
+)
+SELECT file_path, row_no,
+       COALESCE(list_filter(list_transform(columns, lambda i: fl[i + 1]), lambda c: c IS NOT NULL AND c.ok)[1].cell,
+                list_filter(fl, lambda c: c.kind = 2)[1].cell) AS invoice_number
+FROM f
+"""
+
+
+CAPTURE_INVOICE_NUMBERS_SQL = _capture_invoice_numbers_sql()
