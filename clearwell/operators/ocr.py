@@ -324,7 +324,9 @@ def capture(lines: DataFrame, is_heading: Column, is_item: Column, as_of_year: i
 def labelled_capture(pages: DataFrame, carry: bool = False) -> DataFrame:
     """Capture on remittance pages with labelled headings and items standing in for classifiers."""
     lines = page_lines(pages, remittance_only=True)
-    return capture(lines, F.col("line_class") == "heading", F.col("line_class") == "item", carry=carry)
+    heading = F.coalesce(F.col("line_class") == "heading", F.lit(False))
+    item = F.coalesce(F.col("line_class") == "item", F.lit(False))
+    return capture(lines, heading, item, carry=carry)
 
 
 def capture_invoice_numbers(cap: DataFrame) -> DataFrame:
@@ -762,3 +764,32 @@ FROM f
 
 
 CAPTURE_INVOICE_NUMBERS_SQL = _capture_invoice_numbers_sql()
+
+
+WRAPPED_AMOUNTS_SQL = """
+WITH t AS (""" + AMOUNT_TOKENS_SQL + """),
+l AS (
+  SELECT file_path, r.row_number - 1 AS row_no, r.line_class,
+         lower(array_to_string(list_transform(r.words, lambda w: replace(w.value, chr(13), '')), ' ')) AS lt
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+),
+x AS (
+  SELECT l.file_path, l.row_no, l.line_class, t.tokens,
+         (starts_with(lt, 'cred') OR starts_with(lt, 'short') OR ends_with(lt, 'cred') OR ends_with(lt, 'credit')
+          OR ends_with(lt, 'short') OR ends_with(lt, 'shortage') OR contains(lt, ' cred ') OR contains(lt, ' credit ')
+          OR contains(lt, ' short ') OR contains(lt, ' shortage ')) AS credit
+  FROM l JOIN t USING (file_path, row_no)
+),
+n AS (
+  SELECT a.file_path, a.row_no AS item_row_no, b.row_no AS next_row, b.tokens,
+         list_filter(b.tokens, lambda v: v < 0) AS neg, list_filter(b.tokens, lambda v: v > 0) AS pos
+  FROM x a JOIN x b ON b.file_path = a.file_path AND b.row_no = a.row_no + 1
+  WHERE a.line_class = 'item' AND NOT a.credit AND len(a.tokens) = 0 AND b.line_class IS DISTINCT FROM 'item' AND len(b.tokens) > 0
+)
+SELECT file_path, item_row_no, next_row AS stored_on_row,
+       CAST(CASE WHEN len(neg) > 0 THEN COALESCE(list_max(pos), 0) + neg[-1]
+                 WHEN list_max(tokens) <> list_min(tokens) THEN list_max(tokens) - list_min(tokens)
+                 ELSE list_max(tokens) END AS DECIMAL(18,2)) AS amount
+FROM n
+"""
