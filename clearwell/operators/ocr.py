@@ -793,3 +793,39 @@ SELECT file_path, item_row_no, next_row AS stored_on_row,
                  ELSE list_max(tokens) END AS DECIMAL(18,2)) AS amount
 FROM n
 """
+
+
+CAPTURED_LINES_SQL = f"""
+WITH l AS (
+  SELECT file_path, r.row_number - 1 AS row_no, r.line_class
+  FROM (SELECT file_path, UNNEST(rows) AS r FROM ocr_pages
+        WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0)
+),
+num AS ({CAPTURE_INVOICE_NUMBERS_SQL}), amt AS ({CAPTURE_AMOUNTS_SQL}), wr AS ({WRAPPED_AMOUNTS_SQL})
+SELECT l.file_path, l.row_no, l.line_class, num.invoice_number,
+       CAST(CASE WHEN num.invoice_number IS NULL THEN 0 ELSE COALESCE(amt.amount, 0) + COALESCE(wr.amount, 0) END AS DECIMAL(18,2)) AS amount
+FROM l LEFT JOIN num USING (file_path, row_no) LEFT JOIN amt USING (file_path, row_no)
+LEFT JOIN wr ON wr.file_path = l.file_path AND wr.stored_on_row = l.row_no
+"""
+
+CAPTURE_REMITTANCE_LINES_SQL = f"""
+WITH c AS ({CAPTURED_LINES_SQL}),
+p AS (
+  SELECT c.file_path, COUNT(*) FILTER (WHERE c.line_class = 'item') AS item_lines,
+         COUNT(*) FILTER (WHERE c.line_class = 'item' AND c.invoice_number IS NOT NULL) AS numbered_lines,
+         SUM(c.amount) AS captured_sum
+  FROM c GROUP BY c.file_path
+)
+SELECT o.file_path, o.ocr_header_id, trim(o.cheque.number) AS cheque_number, o.cheque.amount AS cheque_amount,
+       CAST(p.item_lines AS INTEGER) AS item_lines, CAST(p.numbered_lines AS INTEGER) AS numbered_lines,
+       CAST(p.captured_sum AS DECIMAL(18,2)) AS captured_sum, p.captured_sum = o.cheque.amount AS closed
+FROM ocr_pages o JOIN p USING (file_path)
+"""
+
+RECONCILE_CHEQUES_SQL = f"""
+WITH c AS ({CAPTURED_LINES_SQL}),
+s AS (SELECT file_path, SUM(amount) AS total FROM c GROUP BY file_path)
+SELECT c.file_path, c.row_no, o.ocr_header_id, c.invoice_number, c.amount, o.cheque.amount AS cheque_amount
+FROM c JOIN s USING (file_path) JOIN ocr_pages o USING (file_path)
+WHERE s.total = o.cheque.amount
+"""

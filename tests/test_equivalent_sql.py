@@ -53,6 +53,9 @@ CASES = [
     ("capture_amounts", cap_jobs.capture_amounts, ocr.CAPTURE_AMOUNTS_SQL),
     ("capture_invoice_numbers", cap_jobs.capture_invoice_numbers, ocr.CAPTURE_INVOICE_NUMBERS_SQL),
     ("wrapped_amounts", cap_jobs.wrapped_amounts, ocr.WRAPPED_AMOUNTS_SQL),
+    ("captured_lines", cap_jobs.captured_lines, ocr.CAPTURED_LINES_SQL),
+    ("capture_remittance_lines", cap_jobs.capture_remittance_lines, ocr.CAPTURE_REMITTANCE_LINES_SQL),
+    ("reconcile_cheques", cap_jobs.reconcile_cheques, ocr.RECONCILE_CHEQUES_SQL),
     ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
     ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
     ("total_features", cap_jobs.total_features, ocr.TOTAL_FEATURES_SQL),
