@@ -829,3 +829,42 @@ SELECT c.file_path, c.row_no, o.ocr_header_id, c.invoice_number, c.amount, o.che
 FROM c JOIN s USING (file_path) JOIN ocr_pages o USING (file_path)
 WHERE s.total = o.cheque.amount
 """
+
+
+REPLAY_AGREEMENT_SQL = f"""
+WITH man AS ({PAGE_MANIFEST_SQL}), cap AS ({CAPTURE_REMITTANCE_LINES_SQL}),
+closed AS (
+  SELECT m.account_id, COUNT(DISTINCT c.cheque_number) AS closed
+  FROM cap c JOIN man m USING (file_path) WHERE c.closed GROUP BY m.account_id
+)
+SELECT a.account_id, COALESCE(closed.closed, 0) AS closed, a.cheques_cleared AS cleared,
+       CASE WHEN COALESCE(closed.closed, 0) = a.cheques_cleared THEN 'Yes' ELSE 'No' END AS matched
+FROM account_months a LEFT JOIN closed USING (account_id)
+WHERE a.month = DATE '2021-03-01'
+"""
+
+CAPTURE_ACCURACY_SQL = f"""
+WITH c AS ({CAPTURED_LINES_SQL}),
+items AS (SELECT DISTINCT ON (item_id) * FROM remit_items),
+its AS (
+  SELECT it.remittance_id, trim(i.invoice_number) AS num, it.item_amount
+  FROM items it JOIN invoices i ON i.invoice_id = it.global_invoice_id
+),
+l AS (
+  SELECT o.account_id, c.file_path, c.row_no, s.remittance_id, trim(c.invoice_number) AS num, c.amount
+  FROM c JOIN ocr_pages o USING (file_path) JOIN cheque_scans s ON s.ocr_header_id = o.ocr_header_id
+  WHERE c.line_class = 'item' AND s.remittance_id IS NOT NULL
+),
+m AS (
+  SELECT l.file_path, l.row_no, MAX(CASE WHEN l.amount = its.item_amount THEN 1 ELSE 0 END) AS amt
+  FROM l JOIN its ON its.remittance_id = l.remittance_id AND its.num = l.num GROUP BY ALL
+),
+k AS (
+  SELECT l.account_id, COUNT(*) AS item_lines, COUNT(*) FILTER (WHERE l.num IS NOT NULL) AS numbered,
+         COUNT(m.amt) AS number_found, COUNT(*) FILTER (WHERE m.amt = 1) AS amount_matched
+  FROM l LEFT JOIN m USING (file_path, row_no) GROUP BY l.account_id
+)
+SELECT a.account_id, COALESCE(item_lines, 0) AS item_lines, COALESCE(numbered, 0) AS numbered,
+       COALESCE(number_found, 0) AS number_found, COALESCE(amount_matched, 0) AS amount_matched
+FROM (SELECT DISTINCT account_id FROM ocr_pages) a LEFT JOIN k USING (account_id)
+"""

@@ -56,6 +56,8 @@ CASES = [
     ("captured_lines", cap_jobs.captured_lines, ocr.CAPTURED_LINES_SQL),
     ("capture_remittance_lines", cap_jobs.capture_remittance_lines, ocr.CAPTURE_REMITTANCE_LINES_SQL),
     ("reconcile_cheques", cap_jobs.reconcile_cheques, ocr.RECONCILE_CHEQUES_SQL),
+    ("replay_agreement", cap_jobs.replay_agreement, ocr.REPLAY_AGREEMENT_SQL),
+    ("capture_accuracy", cap_jobs.capture_accuracy, ocr.CAPTURE_ACCURACY_SQL),
     ("flatten_ocr_pages", cap_jobs.flatten_ocr_pages, ocr.FLATTEN_OCR_PAGES_SQL),
     ("page_words", cap_jobs.page_words, ocr.PAGE_WORDS_SQL),
     ("total_features", cap_jobs.total_features, ocr.TOTAL_FEATURES_SQL),
