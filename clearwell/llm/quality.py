@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.llm.text import batches_of, rows_of
@@ -16,18 +16,26 @@ _UPPER = bytes(range(65, 91))
 _DIGITS = bytes(range(48, 58))
 _STOPS = b".,;:?'\"()-"
 _SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c not in _STOPS)
-_HELD_OUT = 2
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its quality score, learned from the labelled ones that are not held out."""
     docs, labels = table(spark, base, "documents"), table(spark, base, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == _HELD_OUT
-    model = fit_quality(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", "text").withColumn("held_out", held_out)
+    model = fit_quality(docs, training_labels(labels))
+    scored = docs.select("doc_id", "text").withColumn("held_out", held_out("doc_id"))
     return with_quality(scored, model).drop("text").withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def held_out(id_col: str) -> Column:
+    """Whether a document belongs to the quarter that is kept for testing."""
+    return F.crc32(F.col(id_col).cast("string")) % 4 == 2
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels of documents that are not held out."""
+    return labels.where(~held_out("doc_id"))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000) -> LineField:
     """A field trained on at most ``max_docs`` labelled documents, chosen by a hash of their id.
 
