@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,8 @@ from clearwell.llm.text import WordHashes, batches_of, gram_hashes, rows_of, spa
 from clearwell.session import cut_lineage, work_dir
 from clearwell.sources.tables import table
 
-#: Counters of the corpus-wide n-gram frequencies: a fixed size, whatever the corpus.
-SLOTS = 1 << 18
-_PARTS = 32
+#: The n-grams that stand for a set when candidates are searched.
+SKETCH = 64
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -44,39 +44,67 @@ def near_texts(
     ``100 * intersection >= percent * union``. ``component_id`` is the smallest
     id reachable by links. Rows without an id stay alone. Other columns are ignored.
 
-    Equal sets become one class first, so copies cost one row. Each class
-    offers its rarest n-grams, just enough that linked sets must share one.
-    Classes that share such an n-gram, directly or through others, form a
-    block, and only blocks see whole texts again. Within a block the n-grams
-    are ordered by their exact counts there and pairs pass length, positional
-    and suffix filters before each is verified once; pairs that are already
-    connected are not. Blocks over ``task_grams`` n-grams are split into parts
+    Equal sets become one class first, so copies cost one row. Each class is
+    then represented by its ``SKETCH`` smallest n-gram hashes, ordered by how many classes
+    have them, rarest first. Linked sets must share one of the first few (see ``prefix_length``).
+    Classes that do, directly or through others, form a block, and only blocks see whole
+    texts again. Within a block, the n-grams are ordered by their counts there
+    and pairs pass length, positional and suffix filters before each is verified once;
+    pairs that are already connected are not. Blocks over ``task_grams`` n-grams are split into parts
     that meet pair by pair. Results are spanning forests, so their size follows
     the number of documents and not that of links.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = _signatures(texts.where("id is not null"), words, percent)
-    classes = sets.where("n > 0").groupBy("s1", "s2", "n").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
-    classes = cut_lineage(classes)
-    rare = (
-        sets.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
-        .select("id", F.explode("rare").alias("gram"))
+    sets = _signatures(texts, words, percent)
+    classes = cut_lineage(
+        sets.where("n > 0 and id is not null").groupBy("s1", "s2", "n").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     )
-    hubs = rare.groupBy("gram").agg(F.min("id").alias("hub"), F.count("*").alias("found")).where("found > 1")
-    shared = rare.join(hubs, "gram").where("id != hub").select("id", "hub")
-    blocks = connected_components(shared, "id", "hub").withColumnRenamed("component", "block")
-    forest = _verify(texts, blocks.join(classes.select(F.col("rep").alias("id"), "n"), "id"), words, percent, task_grams)
+    blocks = _blocks(sets.join(classes.select(F.col("rep").alias("id")), "id", "left_semi"))
+    forest = _verify(texts, blocks, words, percent, task_grams)
     groups = connected_components(forest, "id", "root").withColumnRenamed("id", "rep")
     copies = classes.where("copies > 1").select("s1", "s2", "n", "rep")
-    out = (
+    return (
         sets.select("id", "n", "s1", "s2")
         .join(copies, ["s1", "s2", "n"], "left")
-        .withColumn("rep", F.coalesce("rep", "id"))
+        .withColumn("rep", F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")))
         .join(groups, "rep", "left")
-        .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))
+        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))
     )
-    unnamed = _sizes(texts.where("id is null"), words)
-    return out.union(unnamed).withColumnRenamed("id", id_col)
+
+
+def prefix_length(size: int, percent: int) -> int:
+    """How many of the rarest n-grams in a set's sketch hold one that every linked set has in its own.
+
+    A set whose partners all fit into a sketch shares ``percent`` % of its n-grams with
+    each. In larger ones, each hash of a sketch is common to both with a chance of at least
+    ``percent`` %; the number of common ones is taken at odds of one in 10^12.
+    """
+    kept = min(size, SKETCH)
+    least = -(-percent * size // 100)
+    if 100 * size > percent * SKETCH:
+        share, least, odds = percent / 100, 0, 0.0
+        while (odds := odds + comb(kept, least) * share**least * (1 - share) ** (kept - least)) < 1e-12:
+            least += 1
+    return kept - max(least, 1) + 1
+
+
+def _blocks(sets: DataFrame) -> DataFrame:
+    """Rows ``(id, n, block)`` of the sets that may be linked with another one."""
+    grams = sets.select("id", F.explode("sketch").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1")
+    alone = F.size("sketch") - F.size("grams")
+    rare = cut_lineage(
+        grams.join(shared, "gram")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("found", "gram"))).alias("grams"))
+        .join(sets.select("id", "n", "prefix", "sketch"), "id")
+        .where(F.col("prefix") > alone)
+        .select("id", "n", F.explode(F.slice("grams", F.lit(1), F.col("prefix") - alone)).alias("g"))
+        .select("id", "n", "g.gram")
+    )
+    hubs = rare.groupBy("gram").agg(F.min("id").alias("hub"))
+    blocks = connected_components(rare.join(hubs, "gram"), "id", "hub").withColumnRenamed("component", "block")
+    return blocks.join(rare.select("id", "n").distinct(), "id")
 
 
 def _grams(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
@@ -88,65 +116,27 @@ def _lower(text: str) -> str:
     return text.lower() if text.isascii() else text.encode().translate(_LOWER).decode()
 
 
-def _sizes(texts: DataFrame, words: int) -> DataFrame:
-    schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("component_id", pa.int64())])
-
-    def count(batches: Iterator[pa.RecordBatch]):
-        hashes = WordHashes()
-        yield from batches_of(((None, len(_grams(t, words, hashes)), None) for _, t in rows_of(batches)), schema)
-
-    return texts.mapInArrow(count, "id long, n_shingles long, component_id long")
-
-
-def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """How many n-grams of the whole corpus fall on each of ``SLOTS`` counters."""
-
-    def count(batches: Iterator[pa.RecordBatch]):
-        hashes, found = WordHashes(), np.zeros(SLOTS, np.int64)
-        for (text,) in rows_of(batches):
-            found += np.bincount((_grams(text, words, hashes) >> np.uint64(46)).astype(np.int64), minlength=SLOTS)
-        parts = [zlib.compress(x.astype(np.uint32).tobytes(), 1) for x in np.split(found, _PARTS)]
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(_PARTS), pa.int32()), "counts": parts})
-
-    def total(part: pd.DataFrame) -> pd.DataFrame:
-        counts = sum(np.frombuffer(zlib.decompress(x), np.uint32).astype(np.int64) for x in part["counts"])
-        return pd.DataFrame({"part": part["part"][:1], "counts": [np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes()]})
-
-    counted = texts.select("text").mapInArrow(count, "part int, counts binary")
-    rows = counted.groupBy("part").applyInPandas(total, "part int, counts binary").collect()
-    out = np.zeros(SLOTS, np.uint64)
-    for row in rows:
-        out.reshape(_PARTS, -1)[row["part"]] = np.frombuffer(row["counts"], np.uint32)
-    return out
-
-
 def _signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: set size, a 128-bit signature of the set, and its rarest n-grams."""
-    spark = texts.sparkSession
-    frequency = spark.sparkContext.broadcast(_frequencies(texts, words))
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("rare", pa.list_(pa.int64()))])
+    """Per text: set size, a 128-bit signature of the set, its smallest hashes and their prefix length."""
+    schema = pa.schema(
+        [("id", pa.int64()), ("n", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("prefix", pa.int32()), ("sketch", pa.list_(pa.int64()))]
+    )
 
     def sign(batches: Iterator[pa.RecordBatch]):
-        hashes, often = WordHashes(), frequency.value
+        hashes, prefix = WordHashes(), lru_cache(None)(prefix_length)
 
         def rows():
             for key, text in rows_of(batches):
                 grams = _grams(text, words, hashes)
-                n = len(grams)
-                if not n:
-                    yield key, 0, 0, 0, []
-                    continue
-                keep = n + (-percent * n) // 100 + 1
-                order = (often[grams >> np.uint64(46)] << np.uint64(32)) | (grams & np.uint64(0xFFFFFFFF))
-                rare = grams[np.argpartition(order, keep - 1)[:keep]]
                 mixed = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-                yield key, n, int(grams.sum().view(np.int64)), int((mixed ^ (mixed >> np.uint64(27))).sum().view(np.int64)), rare.view(np.int64)
+                sums = [int(x.sum().astype(np.uint64).view(np.int64)) for x in (grams, mixed ^ (mixed >> np.uint64(27)))]
+                yield key, len(grams), *sums, prefix(min(len(grams), 2 * SKETCH), percent), grams[:SKETCH].view(np.int64)
 
         yield from batches_of(rows(), schema)
 
-    path = work_dir(spark, "text-sets")
-    texts.mapInArrow(sign, "id long, n long, s1 long, s2 long, rare array<long>").write.parquet(path)
-    return spark.read.parquet(path)
+    path = work_dir(texts.sparkSession, "text-sets")
+    texts.mapInArrow(sign, "id long, n long, s1 long, s2 long, prefix int, sketch array<long>").write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
 
 
 def _verify(texts: DataFrame, members: DataFrame, words: int, percent: int, task_grams: int) -> DataFrame:
