@@ -42,8 +42,9 @@ def without_repeats(
     stretches merge before they are sent, which keeps common passages small. Where an
     anchor has over ``crowd`` places, every run of words has a block of its own instead.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    named = texts.where("id is not null").repartition("id")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+    # One shuffle of the texts serves both joins below.
+    named = texts.where("id is not null")
     marks = _anchors(texts.where("id is not null"), window)
     first = marks.where(F.col("n_words") >= window).groupBy("s1", "s2", "n_words").agg(F.min("id").alias("id"))
     first = first.select("id", F.lit(True).alias("first"))
@@ -63,8 +64,8 @@ def without_repeats(
     fresh = _factor(named.join(state.where("runs is not null").select("id", "runs"), "id"), window)
     fresh = fresh.groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("fresh"))
     kept = named.join(state.drop("n_words"), "id").join(fresh, "id", "left")
-    unnamed = texts.where("id is null").selectExpr("id", "text", "true as first", "null as runs", "null as fresh")
-    return _kept(kept.select("id", "text", "first", "runs", "fresh").union(unnamed), window).withColumnRenamed("id", id_col)
+    unnamed = texts.where("id is null").selectExpr("id", "body", "true as first", "null as runs", "null as fresh")
+    return _kept(kept.select("id", "body", "first", "runs", "fresh").union(unnamed), window).withColumnRenamed("id", id_col)
 
 
 def anchor_runs(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +142,7 @@ def _factor(texts: DataFrame, window: int) -> DataFrame:
 
         yield from batches_of(rows(), back, 20_000)
 
-    stretches = texts.select("id", "text", "runs").mapInArrow(send, "block long, words string, id long, start int")
+    stretches = texts.select("id", "body", "runs").mapInArrow(send, "block long, words string, id long, start int")
     distinct = stretches.groupBy("block", "words").agg(F.min(F.struct("id", "start")).alias("at"))
     return (
         distinct.select("block", "words", "at.id", "at.start")
