@@ -10,15 +10,15 @@ the cluster.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwell.operators.features import FEATURES
@@ -40,10 +40,14 @@ class ModelSpec:
     params: dict = field(default_factory=dict)
     weighted: bool = False
 
+    def __post_init__(self):
+        if int(self.params.get("depth", 5)) > MAX_DEPTH:
+            raise ValueError(f"trees can be at most {MAX_DEPTH} levels deep")
+
     def estimator(self, features_col: str = "features", label_col: str = "output", seed: int = 42):
         p = self.params
         common = dict(featuresCol=features_col, labelCol=label_col, seed=seed,
-                      maxDepth=min(int(p.get("depth", 5)), MAX_DEPTH),
+                      maxDepth=int(p.get("depth", 5)),
                       featureSubsetStrategy=str(p.get("features", "auto")),
                       subsamplingRate=float(p.get("subsample", 1.0)),
                       minInstancesPerNode=int(p.get("min_leaf", 1)))
@@ -88,6 +92,12 @@ def accounts_of(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("account_id").distinct().collect())
 
 
+def account_rows(data: DataFrame) -> dict[int, DataFrame]:
+    """The rows of each account, in as many partitions as their number needs: a small account's fit then runs few tasks."""
+    counts = data.groupBy("account_id").count().collect()
+    return {a: data.filter(F.col("account_id") == a).coalesce(1 + n // 100_000) for a, n in sorted(map(tuple, counts))}
+
+
 def fit_per_account(train: DataFrame, spec: ModelSpec, inputs: list[str] = FEATURES, select: bool = False,
                     seed: int = 42, threads: int = 8) -> dict[int, PipelineModel]:
     """One fitted pipeline per account, fitted concurrently."""
@@ -95,57 +105,70 @@ def fit_per_account(train: DataFrame, spec: ModelSpec, inputs: list[str] = FEATU
     if spec.weighted:
         data = with_weights(data)
     data = data.persist()
-    accounts = accounts_of(data)
 
-    def fit(a):
-        return a, pipeline(spec, inputs, select=select, seed=seed).fit(data.filter(F.col("account_id") == a))
+    def fit(account):
+        return account[0], pipeline(spec, inputs, select=select, seed=seed).fit(account[1])
 
     try:
-        with ThreadPoolExecutor(max(1, min(threads, len(accounts)))) as pool:
-            return dict(pool.map(fit, accounts))
+        with ThreadPoolExecutor(max(1, threads)) as pool:
+            return dict(pool.map(fit, account_rows(data).items()))
     finally:
         data.unpersist()
 
 
-def score_per_account(models: dict[int, PipelineModel], df: DataFrame, inputs: list[str] = FEATURES) -> DataFrame:
+def fit_pooled(train: DataFrame, spec: ModelSpec, inputs: list[str] = FEATURES, seed: int = 42) -> PipelineModel | None:
+    """One pipeline over the rows of all accounts, for those without a model of their own; None without rows."""
+    data = prepare(train, inputs)
+    if spec.weighted:
+        data = with_weights(data)
+    return None if data.isEmpty() else pipeline(spec, inputs, seed=seed).fit(data)
+
+
+def score_per_account(models: dict[int, PipelineModel], df: DataFrame, inputs: list[str] = FEATURES,
+                      pooled: PipelineModel | None = None) -> DataFrame:
     """Rows of accounts with a model, with ``pred_proba_0``, ``pred_proba_1``
-    and ``predictions`` (the more probable class)."""
+    and ``predictions`` (the more probable class).
+
+    With ``pooled``, it scores the rows of all other accounts. A model that was
+    trained on one class gives it a probability of 1.
+    """
     data = prepare(df, inputs) if "output" in df.columns else df.withColumns({c: F.col(c).cast("double") for c in inputs})
-    parts = []
-    for a, m in sorted(models.items()):
-        parts.append(m.transform(data.filter(F.col("account_id") == a)).select(*df.columns, vector_to_array("probability").alias("_p")))
+    parts = [(m, data.filter(F.col("account_id") == a)) for a, m in sorted(models.items())]
+    if pooled:
+        parts.append((pooled, data.filter(~F.col("account_id").isin(list(models)))))
     if not parts:
         return df.select(*df.columns).limit(0).withColumns({
             "pred_proba_0": F.lit(None).cast("double"), "pred_proba_1": F.lit(None).cast("double"), "predictions": F.lit(None).cast("int")})
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    p1 = F.get(F.col("_p"), 1)
-    return out.select(*df.columns, (F.lit(1.0) - p1).alias("pred_proba_0"), p1.alias("pred_proba_1"),
-                      (p1 > 0.5).cast("int").alias("predictions"))
+    scored = [m.transform(rows).select(*df.columns, vector_to_array("probability").alias("_p")) for m, rows in parts]
+    p1 = F.coalesce(F.get(F.col("_p"), 1), F.lit(0.0))
+    return reduce(DataFrame.unionByName, scored).select(
+        *df.columns, (F.lit(1.0) - p1).alias("pred_proba_0"), p1.alias("pred_proba_1"), (p1 > 0.5).cast("int").alias("predictions"))
 
 
 def save_models(models: dict[int, PipelineModel], path: str) -> None:
     for a, m in models.items():
-        m.write().save(os.path.join(path, f"account_id={a}"))
+        m.write().save(f"{path}/account_id={a}")
 
 
 def load_models(path: str, accounts: list[int]) -> dict[int, PipelineModel]:
-    out = {}
-    for a in accounts:
-        p = os.path.join(path, f"account_id={a}")
-        if os.path.exists(p) or "://" in path:
-            out[a] = PipelineModel.load(p)
-    return out
+    """The saved models of ``accounts``, on any file system; accounts without one are left out."""
+    jvm = SparkSession.active()._jvm
+    conf = SparkSession.active()._jsparkSession.sessionState().newHadoopConf()
+    paths = {a: f"{path}/account_id={a}" for a in accounts}
+    hadoop = {a: jvm.org.apache.hadoop.fs.Path(p) for a, p in paths.items()}
+    return {a: PipelineModel.load(paths[a]) for a, p in hadoop.items() if p.getFileSystem(conf).exists(p)}
 
 
 def account_metrics(scored: DataFrame, train: DataFrame) -> DataFrame:
-    """Per account: training rows and test accuracy and recalls, the class being the more probable one."""
+    """Per account: training rows and test accuracy and recalls, the class being the more probable one.
+
+    The recall of a class without test rows is null, as are all three without any test rows.
+    """
     y, p = F.col("output"), F.col("predictions")
     m = scored.groupBy("account_id").agg(
         F.avg((y == p).cast("double")).alias("accuracy"),
-        (F.count_if((y == 0) & (p == 0)) / F.count_if(y == 0)).alias("recall_0"),
-        (F.count_if((y == 1) & (p == 1)) / F.count_if(y == 1)).alias("recall_1"),
+        F.try_divide(F.count_if((y == 0) & (p == 0)), F.count_if(y == 0)).alias("recall_0"),
+        F.try_divide(F.count_if((y == 1) & (p == 1)), F.count_if(y == 1)).alias("recall_1"),
     )
     n = train.groupBy("account_id").agg(F.count(F.lit(1)).alias("train_rows"))
     return n.join(m, "account_id", "left").select(
@@ -167,38 +190,32 @@ def fold_of(seed: int, k: int = 5):
 def cross_validate(train: DataFrame, spec: ModelSpec, k: int = 5, seed: int = 42, threads: int = 8) -> DataFrame:
     """Accuracy per account and fold of models fitted on the other folds.
 
-    The result is materialised in the shared checkpoint folder, so the
-    cached training rows can be released before returning.
+    Every account has a row for each fold; one without rows of its own, or
+    without any in the other folds, has no accuracy. The result is materialised
+    in the shared checkpoint folder, so the cached training rows can be
+    released before returning.
     """
     data = prepare(train).withColumn("fold", fold_of(seed, k))
     if spec.weighted:
         data = with_weights(data)
     data = data.persist()
     try:
-        jobs = [(a, f) for a in accounts_of(data) for f in range(1, k + 1)]
+        sizes = {(r["account_id"], r["fold"]): r["count"] for r in data.groupBy("account_id", "fold").count().collect()}
+        rows = account_rows(data)
+        usable = [(a, f) for a, f in sizes if any(b == a and g != f for b, g in sizes)]
 
         def run(job):
             a, f = job
-            rows = data.filter(F.col("account_id") == a)
-            tr, te = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
-            if tr.limit(1).count() == 0:
-                return None
-            return pipeline(spec, seed=seed).fit(tr).transform(te).select("account_id", "fold", "output", "prediction")
+            model = pipeline(spec, seed=seed).fit(rows[a].filter(F.col("fold") != f))
+            hit = model.transform(rows[a].filter(F.col("fold") == f)).agg(F.avg((F.col("output") == F.col("prediction")).cast("double")))
+            return hit.first()[0]
 
         with ThreadPoolExecutor(max(1, threads)) as pool:
-            parts = [p for p in pool.map(run, jobs) if p is not None]
-        rows = data.groupBy("account_id", "fold").agg(F.count(F.lit(1)).alias("fold_rows"))
-        if parts:
-            scored = parts[0]
-            for p in parts[1:]:
-                scored = scored.unionByName(p)
-            acc = scored.groupBy("account_id", "fold").agg(
-                F.avg((F.col("output") == F.col("prediction")).cast("double")).alias("accuracy"))
-            out = rows.join(acc, ["account_id", "fold"], "left")
-        else:
-            out = rows.withColumn("accuracy", F.lit(None).cast("double"))
+            accuracy = dict(zip(usable, pool.map(run, usable)))
+        folds = [(a, f, sizes.get((a, f), 0), accuracy.get((a, f))) for a in rows for f in range(1, k + 1)]
+        out = data.sparkSession.createDataFrame(folds, "account_id bigint, fold int, fold_rows bigint, accuracy double")
         mean = F.lit(100.0) * F.avg("accuracy").over(Window.partitionBy("account_id"))
-        return cut_lineage(out.select("account_id", "fold", "fold_rows", "accuracy", mean.alias("mean_pct")))
+        return cut_lineage(out.withColumn("mean_pct", mean))
     finally:
         data.unpersist()
 
@@ -229,8 +246,8 @@ def sweep_metrics(scored: DataFrame) -> DataFrame:
         F.sum("c").alias("correct"), F.count(F.lit(1)).alias("payments"), F.count_if("same").alias("without"))
     rows = picked.groupBy("account_id", "model_id", "family").agg(
         F.avg((y == t).cast("double")).alias("accuracy"),
-        (F.count_if((y == 0) & (p == 0)) / F.count_if(y == 0)).cast("double").alias("recall_0"),
-        (F.count_if((y == 1) & (p == 1)) / F.count_if(y == 1)).cast("double").alias("recall_1"),
+        F.try_divide(F.count_if((y == 0) & (p == 0)), F.count_if(y == 0)).cast("double").alias("recall_0"),
+        F.try_divide(F.count_if((y == 1) & (p == 1)), F.count_if(y == 1)).cast("double").alias("recall_1"),
     )
     out = rows.join(pay, ["account_id", "model_id"]).select(
         "account_id", "model_id", "family", "accuracy",

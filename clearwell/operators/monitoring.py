@@ -326,7 +326,7 @@ def compare_features(analysis: DataFrame, pred, invoices, start=PERIOD[0], end=P
     )
 
 
-def approx_distinct_payments(pred: DataFrame, outcomes: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_payments(pred: DataFrame, outcomes: DataFrame, lg_k: int = 15) -> DataFrame:
     """Approximate distinct predicted and failed payments per account and month.
 
     Mergeable HyperLogLog sketches (exact in their list mode for small

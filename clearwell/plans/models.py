@@ -60,7 +60,7 @@ def cross_validate(spark: SparkSession, base: str, spec: mdl.ModelSpec = DEFAULT
 SEARCH_SPACE = {"trees": [20, 50, 100], "depth": [3, 5, 8, 12], "min_leaf": [1, 2, 5], "features": ["auto", "sqrt", "all"]}
 
 
-def random_search(spark: SparkSession, base: str, n_iter: int = 4, k: int = 3, seed: int = 42) -> DataFrame:
+def random_search(spark: SparkSession, base: str, n_iter: int = 7, k: int = 5, seed: int = 42) -> DataFrame:
     """Randomised search over forest settings, scored by k-fold accuracy per
     account; one row per account with the best draw and its mean accuracy."""
     train, _ = train_test(spark, base)
@@ -114,7 +114,11 @@ def refit_selected_model(spark: SparkSession, base: str, index: int = 1, catalog
 
 def score_candidates(spark: SparkSession, base: str, spec: mdl.ModelSpec = DEFAULT_FOREST, path: str | None = None) -> DataFrame:
     """Scores the candidates of recent payments with each account's saved
-    model and picks the likely invoice set per payment."""
+    model and picks the likely invoice set per payment.
+
+    Accounts without settled payments to learn from have no model of their
+    own; a model of all accounts' payments scores their candidates.
+    """
     train, _ = train_test(spark, base)
     path = path or work_dir(spark, "scoring-models")
     mdl.save_models(mdl.fit_per_account(train, spec), path)
@@ -124,8 +128,9 @@ def score_candidates(spark: SparkSession, base: str, spec: mdl.ModelSpec = DEFAU
     rows = hist.matching_rows(led.links(*src))
     profiles = hist.customer_profiles_from_settled(hist.settled_rows(rows))
     f = feat.candidate_features(members, profiles, min_candidates=1, labelled=False)
+    f = cut_lineage(f)
     models = mdl.load_models(path, mdl.accounts_of(f))
-    scored = mdl.score_per_account(models, f)
+    scored = mdl.score_per_account(models, f, pooled=mdl.fit_pooled(train, spec))
     return mdl.pick_top(scored).select(
         "account_id", "customer", "payment_id", "subset_number", "predictions", "pred_proba_0", "pred_proba_1", "transformed_output"
     )

@@ -46,3 +46,36 @@ def test_unknown_account_ids_fail(spark):
     with pytest.raises(ValueError, match="7, 9"):
         select_accounts(acc, ids=[1, 9, 7])
     assert select_accounts(acc, owner="  amber ").count() == 1
+
+
+def test_accounts_without_a_usable_model_are_scored(spark):
+    rows = feature_rows(spark, accounts=3)
+    spec = mdl.ModelSpec("forest", {"trees": 5, "depth": 3})
+    train = rows.filter("account_id = 1 or account_id = 2 and output = 0")
+    models = mdl.fit_per_account(train, spec)
+    scored = mdl.score_per_account(models, rows, pooled=mdl.fit_pooled(train, spec)).collect()
+    assert len(scored) == rows.count()
+    assert all(r["pred_proba_0"] + r["pred_proba_1"] == pytest.approx(1.0) for r in scored)
+    assert {r["pred_proba_1"] for r in scored if r["account_id"] == 2} == {0.0}
+    one_class = mdl.account_metrics(mdl.score_per_account(models, train), train).filter("account_id = 2").first()
+    assert (one_class["accuracy"], one_class["recall_0"], one_class["recall_1"]) == (1.0, 1.0, None)
+
+
+def test_every_account_has_a_row_for_each_fold(spark):
+    rows = feature_rows(spark, accounts=2, payments=3)
+    folds = mdl.cross_validate(rows, mdl.ModelSpec("forest", {"trees": 3, "depth": 2})).collect()
+    assert sorted((r["account_id"], r["fold"]) for r in folds) == [(a, f) for a in (1, 2) for f in range(1, 6)]
+    assert sum(r["fold_rows"] for r in folds) == rows.count()
+    assert all((r["accuracy"] is None) == (r["fold_rows"] == 0) for r in folds)
+
+
+def test_too_deep_trees_are_an_error():
+    with pytest.raises(ValueError, match="30 levels"):
+        mdl.ModelSpec("forest", {"depth": 31})
+
+
+def test_models_load_from_uris_and_skip_missing_accounts(spark):
+    path = "file:" + tempfile.mkdtemp(prefix="models-")
+    mdl.save_models(mdl.fit_per_account(feature_rows(spark, accounts=1), mdl.ModelSpec("forest", {"trees": 2})), path)
+    assert list(mdl.load_models(path, [1, 2])) == [1]
+    assert list(mdl.load_models(path.replace("file:", "file://"), [1, 2])) == [1]

@@ -76,3 +76,18 @@ def test_match_monitoring_matches_batch(spark, data_dir):
     got = match_monitoring.stream_match_monitoring(spark, src, root)
     want = mon_jobs.hit_at_k(spark, data_dir, "1900-01-01", "2100-01-01")
     assert normalise(got.toPandas()) == normalise(want.toPandas())
+
+
+def test_stream_reads_files_and_folders_of_part_files_alike(spark, tmp_path):
+    from clearwell.streaming.common import stream_table
+
+    spark.range(20).repartition(1).write.parquet(str(tmp_path / "made"))
+    part = next((tmp_path / "made").glob("part-*"))
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one" / "ids.parquet").write_bytes(part.read_bytes())
+    spark.range(20).repartition(3).write.parquet(str(tmp_path / "many" / "ids.parquet"))
+    for layout in ("one", "many"):
+        out = str(tmp_path / f"{layout}-out")
+        query = stream_table(spark, str(tmp_path / layout), "ids").writeStream.trigger(availableNow=True)
+        query.option("checkpointLocation", str(tmp_path / f"{layout}-state")).format("parquet").start(out).awaitTermination()
+        assert sorted(r[0] for r in spark.read.parquet(out).collect()) == list(range(20))
