@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.functions.common import in_period
+from clearwell.operators.features import FEATURES
 from clearwell.operators.ledger import unique_items
 
 PAYMENT = ["account_id", "payment_hdr_id"]
@@ -294,35 +295,27 @@ def miss_analysis(missed: DataFrame, truth: DataFrame, reps: DataFrame) -> DataF
     )
 
 
-def compare_features(analysis: DataFrame, pred, invoices, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
-    """Values of the predicted and the true candidate of each missed payment, side by side.
+def compare_features(analysis: DataFrame, log: DataFrame) -> DataFrame:
+    """Model inputs of the predicted and the true candidate of each missed payment, side by side.
 
-    For misses whose true set was generated but ranked low: probability,
-    tier, member count, amount, invoice-date span and mean days from
-    invoice date to the prediction, as (feature, predicted, true) rows.
+    For misses whose true set was generated but ranked low: one row for each
+    input, with the values last sent to the scoring service. A candidate that
+    was never logged has null values.
     """
-    low = analysis.filter(F.col("reason") == "ranked_low")
-    p = predictions_in(pred, start, end).join(low.select(*PAYMENT), PAYMENT, "left_semi")
-    p = p.withColumn("tier", F.dense_rank().over(Window.partitionBy(*PAYMENT).orderBy(F.desc("probability"))))
-    vals = (
-        p.select("subset_id", "probability", "tier", "created_at", F.explode(F.array_distinct("invoice_ids")).alias("invoice_id"))
-        .join(invoices.select("invoice_id", "invoice_amount", "invoice_date"), "invoice_id", "left")
-        .groupBy("subset_id").agg(
-            F.first("probability").alias("probability"), F.first("tier").cast("double").alias("tier"),
-            F.count(F.lit(1)).cast("double").alias("invoices"),
-            F.sum("invoice_amount").cast("double").alias("amount"),
-            F.datediff(F.max("invoice_date"), F.min("invoice_date")).cast("double").alias("date_span_days"),
-            F.avg(F.datediff(F.col("created_at").cast("date"), F.col("invoice_date"))).alias("mean_age_days"),
-        )
-    )
-    names = ["probability", "tier", "invoices", "amount", "date_span_days", "mean_age_days"]
-    longv = vals.select("subset_id", F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])).alias("f")).select("subset_id", "f.*")
-    pv = longv.withColumnRenamed("subset_id", "predicted_subset_id").withColumnRenamed("value", "predicted_value")
-    tv = longv.withColumnRenamed("subset_id", "true_subset_id").withColumnRenamed("value", "true_value")
+    low = analysis.filter(F.col("reason") == "ranked_low").select(*PAYMENT, "predicted_subset_id", "true_subset_id")
+    sent = (
+        log.join(low.select(*PAYMENT), PAYMENT, "left_semi")
+        .select("created_at", "request_id", F.explode(F.from_json("request_json", REQUEST_SCHEMA)["items"]).alias("i"))
+        .groupBy("i.subset_id").agg(F.max_by("i", F.struct("created_at", "request_id")).alias("i"))
+    )
+    values = sent.select(F.col("i.subset_id").alias("subset_id"), F.array(*(F.col(f"i.{c}") for c in FEATURES)).alias("v"))
+    names = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.lit(c).alias("feature")) for k, c in enumerate(FEATURES))))
     return (
-        low.select(*PAYMENT, "predicted_subset_id", "true_subset_id")
-        .join(pv, "predicted_subset_id").join(tv, ["true_subset_id", "feature"])
-        .select(*PAYMENT, "predicted_subset_id", "true_subset_id", "feature", "predicted_value", "true_value")
+        low.join(values.select(F.col("subset_id").alias("predicted_subset_id"), F.col("v").alias("p")), "predicted_subset_id", "left")
+        .join(values.select(F.col("subset_id").alias("true_subset_id"), F.col("v").alias("t")), "true_subset_id", "left")
+        .withColumn("f", names)
+        .select(*PAYMENT, "predicted_subset_id", "true_subset_id", "f.feature",
+                F.get("p", F.col("f.k")).alias("predicted_value"), F.get("t", F.col("f.k")).alias("true_value"))
     )
 
 
@@ -750,31 +743,28 @@ FROM c LEFT JOIN e ON e.account_id = c.account_id AND e.month = c.month
 
 
 REQUEST_SCHEMA = (
-    "struct<account_id:bigint, payment_hdr_id:bigint, customer:string, job:date, "
-    "subsets:array<struct<subset_id:bigint, mapping_id:bigint, probability:double, invoice_ids:array<bigint>>>>"
+    "struct<primary_key:bigint, customer_number:string, payment_amount:decimal(18,2), items:array<struct<"
+    f"subset_id:bigint, customer_number:string, {', '.join(f'{c}:double' for c in FEATURES)}, "
+    "unique_invoice_count:int, subset_invoice_count:int, "
+    "subset:array<struct<invoice_number:string, invoice_amount:decimal(18,2), invoice_date:date>>>>>"
 )
 
 
-def logged_requests(pred: DataFrame) -> DataFrame:
-    """The scoring request of each payment in its account's latest job, as
-    logged JSON and parsed back.
+def logged_requests(log: DataFrame) -> DataFrame:
+    """The request logged for each payment under its account's latest model version and job, parsed from JSON.
 
-    A job is one day of logged predictions; an account's latest job is its
-    last such day. A payment's request holds every candidate set logged for
-    it that day, in subset order, as one JSON document; ``request`` is that
-    document parsed with a declared schema, as a reader of the log would.
+    The latest job is that of the highest version with the highest id. Of
+    several sendings of a payment in it, the last counts. ``request`` is null
+    where the logged text is missing, and holds what can be read of one that was cut off.
     """
-    day = F.to_date("created_at")
-    latest = pred.groupBy("account_id").agg(F.max(day).alias("job"))
-    rows = pred.withColumn("job", day).join(latest, ["account_id", "job"])
-    docs = rows.groupBy("account_id", "payment_hdr_id", "job").agg(
-        F.first("customer").alias("customer"),
-        F.array_sort(F.collect_list(F.struct("subset_id", "mapping_id", "probability", "invoice_ids"))).alias("subsets"),
-    ).select(
-        "account_id", "payment_hdr_id", "job",
-        F.to_json(F.struct("account_id", "payment_hdr_id", "customer", "job", "subsets")).alias("request_json"),
+    latest = log.groupBy("account_id").agg(F.max(F.struct("model_version", "job_id")).alias("j"))
+    return (
+        log.join(latest.select("account_id", "j.*"), ["account_id", "model_version", "job_id"])
+        .groupBy("account_id", "payment_hdr_id", "model_version", "job_id")
+        .agg(F.max_by("request_json", F.struct("created_at", "request_id")).alias("request_json"))
+        .withColumn("request", F.from_json("request_json", REQUEST_SCHEMA))
     )
-    return docs.withColumn("request", F.from_json("request_json", REQUEST_SCHEMA))
+
 
 EXPECTED_RESPONSES_SQL = f"""
 WITH l AS ({LABELLED_SQL}),

@@ -94,9 +94,8 @@ def miss_analysis(spark: SparkSession, base: str, start=P[0], end=P[1]) -> DataF
 
 
 def compare_features(spark: SparkSession, base: str, start=P[0], end=P[1]) -> DataFrame:
-    """Predicted and true candidate of each low-ranked miss, value by value."""
-    t = _t(spark, base)
-    return mon.compare_features(miss_analysis(spark, base, start, end), t.pred_subsets, t.invoices, start, end)
+    """Model inputs of the predicted and the true candidate of each low-ranked miss."""
+    return mon.compare_features(miss_analysis(spark, base, start, end), _t(spark, base).request_log)
 
 
 def approx_distinct_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -226,5 +225,5 @@ def account_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def logged_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Scoring requests of each account's latest prediction job, as JSON and parsed."""
-    return mon.logged_requests(_t(spark, base).pred_subsets)
+    """The logged scoring request of each payment in its account's latest job, as JSON and parsed."""
+    return mon.logged_requests(_t(spark, base).request_log)

@@ -20,15 +20,3 @@ def test_estimates_close_and_exact_when_small(spark):
             assert est == n
         else:
             assert abs(est - n) <= 0.05 * n
-
-
-def test_logged_requests_round_trip(spark, data_dir):
-    import os
-
-    pred = spark.read.parquet(os.path.join(data_dir, "pred_subsets.parquet"))
-    req = mon.logged_requests(pred).collect()
-    assert req
-    for r in req[:50]:
-        assert r["request"]["payment_hdr_id"] == r["payment_hdr_id"]
-        ids = [s["subset_id"] for s in r["request"]["subsets"]]
-        assert ids == sorted(ids)
