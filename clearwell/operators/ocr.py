@@ -358,14 +358,16 @@ def captured_lines(cap: DataFrame) -> DataFrame:
     return cap.select(*LINE, "line_class", "invoice_number", "amount")
 
 
+def closed_lines(cap: DataFrame, grain: str = "page") -> DataFrame:
+    """All columns of the lines of pages (or whole cheques) whose captured amounts add up to the cheque amount."""
+    w = Window.partitionBy("file_path" if grain == "page" else "ocr_header_id")
+    closed = F.sum("amount").over(w) == F.max("cheque_amount").over(w)
+    return cap.withColumn("_closed", closed).filter("_closed").drop("_closed")
+
+
 def reconcile_cheques(cap: DataFrame, grain: str = "page") -> DataFrame:
     """Lines of pages (or whole cheques) whose captured amounts add up to the cheque amount."""
-    group = ["file_path"] if grain == "page" else ["ocr_header_id"]
-    w = Window.partitionBy(*group)
-    closed = F.sum("amount").over(w) == F.max("cheque_amount").over(w)
-    return cap.withColumn("_closed", closed).filter("_closed").select(
-        *LINE, "ocr_header_id", "invoice_number", "amount", "cheque_amount"
-    )
+    return closed_lines(cap, grain).select(*LINE, "ocr_header_id", "invoice_number", "amount", "cheque_amount")
 
 
 def page_capture_summary(cap: DataFrame) -> DataFrame:

@@ -167,17 +167,15 @@ def classify_headings(spark: SparkSession, base: str, seed: int = 42, path: str
 
 
 def classify_totals(spark: SparkSession, base: str, seed: int = 42, path: str | None = None) -> DataFrame:
-    """Total-line classifier; test-page predictions with the cheque-amount override."""
+    """Total-line classifier; test-page predictions with the cheque-amount override.
+
+    ``p`` is the model's probability, also on lines that the override promotes.
+    """
     t = _line_table(spark, base, seed)
     m = mdl.fit_line_model(t.filter("is_train"), ocr.TOTAL_INPUTS, "is_total_label", seed)
     m.write().save(path or work_dir(spark, "total-model"))
     s = mdl.apply_line_model(m, t, ocr.TOTAL_INPUTS, "total")
-    s = s.withColumn("_promoted", ocr.override_total(F.col("total_pred"), F.col("text"), F.col("cheque_amount")) != F.col("total_pred"))
-    # A line promoted because it carries the cheque amount is a total for certain.
-    s = s.withColumns({
-        "total_pred": F.when(F.col("_promoted"), 1).otherwise(F.col("total_pred")),
-        "total_p": F.when(F.col("_promoted"), F.lit(1.0)).otherwise(F.col("total_p")),
-    })
+    s = s.withColumn("total_pred", ocr.override_total(F.col("total_pred"), F.col("text"), F.col("cheque_amount")))
     return _report(s, "is_total_label", "total")
 
 

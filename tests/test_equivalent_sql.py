@@ -2,9 +2,9 @@
 
 import pytest
 
-from clearwell.operators import cheques, history, ledger, monitoring, ocr, sheet
+from clearwell.operators import cheques, history, ledger, monitoring, ocr, posting, sheet
 from clearwell.plans import capture as cap_jobs
-from clearwell.plans import matching, monitoring as mon_jobs
+from clearwell.plans import matching, monitoring as mon_jobs, posting as post_jobs
 
 from conftest import normalise
 
@@ -64,6 +64,8 @@ CASES = [
     ("mark_body", cap_jobs.mark_body, ocr.MARK_BODY_SQL),
     ("page_manifest", cap_jobs.page_manifest, ocr.PAGE_MANIFEST_SQL),
     ("page_assets", cap_jobs.page_assets, ocr.PAGE_ASSETS_SQL),
+    ("posting_proposals", post_jobs.posting_proposals, posting.POSTING_PROPOSALS_SQL),
+    ("posting_thresholds", post_jobs.posting_thresholds, posting.POSTING_THRESHOLDS_SQL),
     ("build_history", matching.build_history, history.BUILD_HISTORY_SQL),
     ("build_scoring_history", matching.build_scoring_history, history.BUILD_SCORING_HISTORY_SQL),
     ("customer_profiles", matching.customer_profiles, history.CUSTOMER_PROFILES_SQL),
