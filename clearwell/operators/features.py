@@ -136,6 +136,17 @@ def split_train_test(features: DataFrame, ratio: float = 0.7, seed: int = 42, bu
     return features.select(*CAND).join(split, PAY).select(*CAND, "split")
 
 
+def nested_requests(rows: DataFrame) -> DataFrame:
+    """One nested scoring request per payment from its candidates' invoice rows."""
+    invoice = F.struct("invoice_id", "invoice_number", "invoice_amount", "invoice_date")
+    subsets = rows.groupBy(*CAND).agg(
+        F.array_sort(F.collect_list(invoice)).alias("subset"),
+        *(F.first(c).alias(c) for c in ("payment_amount", "payment_date", "unique_invoice_count")))
+    return subsets.groupBy(*PAY, "payment_amount", "payment_date", "unique_invoice_count").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("subset_number").alias("subset_id"), "subset"))).alias("items")
+    ).withColumnsRenamed({"customer": "customer_number", "payment_id": "primary_key"})
+
+
 def class_weights(train: DataFrame, spec="balanced") -> DataFrame:
     """Per account and class of ``output``: training rows and weight.
 

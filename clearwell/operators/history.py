@@ -217,6 +217,11 @@ def customer_profiles(invoices, items, headers, payments) -> DataFrame:
     return customer_profiles_from_settled(settled_rows(rows))
 
 
+def profiles_from_history(history: DataFrame) -> DataFrame:
+    """Profiles over stored history, such as history appended in increments; repeated rows count each time."""
+    return customer_profiles_from_settled(history.filter(F.col("payment_id") == F.col("payment_hdr_id")))
+
+
 def profiles_as_documents(profiles: DataFrame) -> DataFrame:
     """One nested record per customer: buckets and quarters as maps."""
     buckets = F.create_map(*[x for n, _, _ in PROFILE_BUCKETS for x in (

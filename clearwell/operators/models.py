@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clearwell.operators.features import FEATURES
+from clearwell.operators.features import CAND, FEATURES
 from clearwell.session import cut_lineage
 
 MAX_DEPTH = 30  # the deepest tree MLlib accepts
@@ -74,6 +74,12 @@ def prepare(df: DataFrame, inputs: list[str] = FEATURES, label_col: str = "outpu
     return df.withColumns({c: F.col(c).cast("double") for c in inputs}).withColumn(label_col, F.col(label_col).cast("double"))
 
 
+def in_stable_order(df: DataFrame, keys: list[str] = CAND, partitions: int | None = None) -> DataFrame:
+    """The same rows in the same partitions and order on every run, so that seeded sampling in a fit repeats."""
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
 def with_weights(train: DataFrame, label_col: str = "output") -> DataFrame:
     """Adds balanced per-class weights, n / (2 x class rows), per account.
 

@@ -6,14 +6,18 @@ returns the job's DataFrame, lazily; nothing is collected.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clearwell.functions.common import ts
 from clearwell.operators import candidates as cand
 from clearwell.operators import features as feat
 from clearwell.operators import history as hist
 from clearwell.operators import ledger as led
-from clearwell.session import cut_lineage
-from clearwell.sources.tables import Tables
+from clearwell.session import cut_lineage, work_dir
+from clearwell.sources.tables import Tables, write_partitioned
 
 
 def _sources(spark: SparkSession, base: str):
@@ -56,6 +60,26 @@ def customer_profiles(spark: SparkSession, base: str) -> DataFrame:
     return hist.customer_profiles(*_sources(spark, base))
 
 
+def profiles_from_increments(spark: SparkSession, base: str, bounds=("2020-01-01", "2021-01-01"), path: str | None = None) -> DataFrame:
+    """Customer profiles over history that was appended increment by increment.
+
+    ``bounds`` cut the invoices by creation time. Each increment's history is
+    built from its own invoices alone and appended under ``path``; the profiles
+    of all stored history are written beside it as JSON.
+    """
+    path = path or work_dir(spark, "increments")
+    invoices, *rest = _sources(spark, base)
+    stored = os.path.join(path, "history")
+    for start, end in zip((None, *bounds), (*bounds, None)):
+        part = invoices.filter(F.col("created_at") >= ts(start)) if start else invoices
+        part = part.filter(F.col("created_at") < ts(end)) if end else part
+        history = hist.build_history(part, *rest)
+        write_partitioned(history, stored, ["account_id"], "append")
+    profiles = cut_lineage(hist.profiles_from_history(spark.read.schema(history.schema).parquet(stored)))
+    hist.write_profiles(profiles, os.path.join(path, "profiles"))
+    return profiles.select(*hist.PROFILE_COLUMNS)
+
+
 def customer_feature_table(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer profile values for a scoring service."""
     return hist.customer_feature_table(hist.customer_profiles(*_sources(spark, base)))
@@ -71,34 +95,38 @@ def rejected_payments(spark: SparkSession, base: str) -> DataFrame:
     return cand.rejected_payments(hist.build_history(*_sources(spark, base)))
 
 
-def _features(spark: SparkSession, base: str):
-    """Candidate members and feature rows, each materialised once.
+def ledger_and_members(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger rows that matching uses and the candidate members, each materialised once.
 
-    The history and the candidate members are checkpointed in the shared
-    checkpoint folder: later stages read them instead of re-running the
-    interval join and the search, and the plans stay small.
+    They are checkpointed in the shared checkpoint folder: later stages read
+    them instead of re-running the interval join and the search, and the plans stay small.
     """
     src = _sources(spark, base)
     rows = cut_lineage(hist.matching_rows(led.links(*src)))
     history = cut_lineage(hist.open_invoice_history(rows, hist.payment_probes(rows), hist.last_payment_date(src[3])))
-    members = cut_lineage(cand.generate_candidates(history))
+    return rows, cut_lineage(cand.generate_candidates(history))
+
+
+def members_and_features(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Candidate members and feature rows, each materialised once."""
+    rows, members = ledger_and_members(spark, base)
     profiles = hist.customer_profiles_from_settled(hist.settled_rows(rows))
     return members, cut_lineage(feat.candidate_features(members, profiles))
 
 
 def candidate_features(spark: SparkSession, base: str) -> DataFrame:
     """One labelled feature row per candidate of each ambiguous payment."""
-    return _features(spark, base)[1]
+    return members_and_features(spark, base)[1]
 
 
 def split_train_test(spark: SparkSession, base: str, ratio: float = 0.7, seed: int = 42) -> DataFrame:
     """Train/test assignment of feature rows by payment, per customer."""
-    return feat.split_train_test(_features(spark, base)[1], ratio, seed)
+    return feat.split_train_test(members_and_features(spark, base)[1], ratio, seed)
 
 
 def labelled_split(spark: SparkSession, base: str, ratio: float = 0.7, seed: int = 42) -> DataFrame:
     """Feature rows with their split column."""
-    f = _features(spark, base)[1]
+    f = members_and_features(spark, base)[1]
     return f.join(feat.split_train_test(f, ratio, seed), feat.CAND)
 
 
@@ -113,5 +141,5 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     src = _sources(spark, base)
     ledger = led.extract_ledger(*src)
     all_links = led.links(*src)
-    members, features = _features(spark, base)
+    members, features = members_and_features(spark, base)
     return feat.run_summary(ledger, led.balanced_links(all_links), members, feat.split_train_test(features))

@@ -17,9 +17,9 @@ from clearwell.operators import history as hist
 from clearwell.operators import ledger as led
 from clearwell.operators import models as mdl
 from clearwell.operators import ocr
-from clearwell.plans.matching import _features, _sources
+from clearwell.plans.matching import _sources, ledger_and_members, members_and_features
 from clearwell.session import cut_lineage, work_dir
-from clearwell.sources.tables import Tables
+from clearwell.sources.tables import Tables, write_partitioned
 
 DEFAULT_FOREST = mdl.ModelSpec("forest", {"trees": 50, "depth": 5}, weighted=True)
 DEFAULT_BOOSTED = mdl.ModelSpec("boosted", {"rounds": 20, "step": 0.1, "depth": 3})
@@ -27,9 +27,8 @@ DEFAULT_BOOSTED = mdl.ModelSpec("boosted", {"rounds": 20, "step": 0.1, "depth":
 
 def train_test(spark: SparkSession, base: str, ratio: float = 0.7, seed: int = 42):
     """Feature rows of the train and of the test split."""
-    f = _features(spark, base)[1]
-    s = feat.split_train_test(f, ratio, seed)
-    rows = cut_lineage(f.join(s, feat.CAND))
+    f = members_and_features(spark, base)[1]
+    rows = cut_lineage(mdl.in_stable_order(f.join(feat.split_train_test(f, ratio, seed), feat.CAND)))
     return rows.filter("split = 'train'"), rows.filter("split = 'test'")
 
 
@@ -136,6 +135,63 @@ def score_candidates(spark: SparkSession, base: str, spec: mdl.ModelSpec = DEFAU
     )
 
 
+def backtest_matching(spark: SparkSession, base: str, cutoff="2021-07-01", spec: mdl.ModelSpec = DEFAULT_FOREST) -> DataFrame:
+    """How many payments from ``cutoff`` on a matcher would have got right that had only seen those before it.
+
+    One model learns from the earlier payments of all accounts, so an account
+    without any is matched too. Customer profiles also stop at the cut-off; a
+    customer without earlier payments has zeros. ``by_chance`` is what picking
+    a candidate at random would get right.
+    """
+    rows, members = ledger_and_members(spark, base)
+    known = hist.settled_rows(rows).filter(F.col("probe_date") < F.lit(cutoff).cast("date"))
+    features = feat.candidate_features(members, hist.customer_profiles_from_settled(known)).fillna(0, mdl.FEATURES)
+    features = cut_lineage(mdl.in_stable_order(features.withColumn("is_train", F.col("payment_date") < F.lit(cutoff).cast("date"))))
+    train, test = features.filter("is_train"), features.filter("not is_train")
+    model = mdl.fit_pooled(train, spec)
+    scored = mdl.score_per_account({}, test, pooled=model) if model else test.withColumn("pred_proba_1", F.lit(0.0))
+    picks = scored.groupBy(*feat.PAY).agg(
+        F.max("output").alias("reachable"), F.avg("output").alias("chance"),
+        F.max_by("output", F.struct("pred_proba_1", -F.col("subset_number"))).alias("correct"))
+    trained = train.select(*feat.PAY).distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias("train_payments"))
+    return picks.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("test_payments"), F.sum("reachable").alias("reachable"),
+        F.sum("correct").alias("correct"), F.sum("chance").alias("by_chance"),
+    ).join(trained, "account_id", "left").select(
+        "account_id", F.coalesce("train_payments", F.lit(0)).alias("train_payments"), "test_payments",
+        F.col("reachable").cast("long").alias("reachable"), F.col("correct").cast("long").alias("correct"), "by_chance")
+
+
+def release_test_files(spark: SparkSession, base: str, path: str | None = None, spec: mdl.ModelSpec = DEFAULT_FOREST) -> DataFrame:
+    """Everything a scoring service is tested with before a release, written under ``path``.
+
+    ``payments`` holds the returned rows: each held-out payment's candidates
+    with their invoices. ``requests`` has one nested request a payment,
+    ``answers`` the model's answer for each candidate, and ``customers`` the profile
+    values to look up. A payment of several customers is in ``payments`` only.
+    """
+    path = path or work_dir(spark, "release")
+    src = _sources(spark, base)
+    members, features = members_and_features(spark, base)
+    split = cut_lineage(mdl.in_stable_order(features.join(feat.split_train_test(features), feat.CAND)))
+    test = split.filter("split = 'test'")
+    rows = cut_lineage(members.join(test.select(*feat.CAND, "unique_invoice_count", "output"), feat.CAND).select(
+        *feat.CAND, "invoice_id", "payment_amount", "payment_date", "invoice_number", "invoice_amount", "invoice_date",
+        "unique_invoice_count", "output"))
+    write_partitioned(rows, f"{path}/payments", ["account_id"])
+
+    shared = led.multi_customer_payments(led.links(*src)).select("account_id", F.col("payment_hdr_id").alias("payment_id"))
+    single = rows.join(shared, ["account_id", "payment_id"], "left_anti")
+    feat.nested_requests(single).write.json(f"{path}/requests")
+    answers = mdl.score_per_account(mdl.fit_per_account(split.filter("split = 'train'"), spec), test)
+    answers.join(shared, ["account_id", "payment_id"], "left_anti").select(
+        *feat.CAND, F.col("output").cast("int").alias("actual"), F.col("predictions").alias("output"),
+        F.col("pred_proba_0").alias("probability_0"), F.col("pred_proba_1").alias("probability_1"),
+    ).write.json(f"{path}/answers")
+    hist.customer_feature_table(hist.customer_profiles(*src)).write.json(f"{path}/customers")
+    return rows
+
+
 # ---------------------------------------------------------------------------
 # OCR line classifiers
 # ---------------------------------------------------------------------------
