@@ -5,7 +5,8 @@ The search runs as DataFrame operations over all probes at once:
 
 1. **Baskets.** A probe keeps the history rows whose own payment amount
    covers the invoice amount. Probes with more than ``max_open`` such rows,
-   or with none settled by the probe itself, are skipped. Up to
+   or with none settled by the probe itself, are skipped; the jobs count the
+   rows beforehand, so a skipped probe is never joined with its invoices. Up to
    ``max_open`` invoices are gathered per probe, indexed by
    (invoice_id, payment_hdr_id).
 2. **Meet in the middle.** The basket is split into a low and a high half
@@ -25,10 +26,11 @@ Everything is in cents (bigint), so sums compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.functions.common import cents
+from clearwell.operators.history import open_invoice_history, with_open_counts
 from clearwell.session import cut_lineage
 
 PROBE = ["account_id", "customer", "payment_id"]
@@ -42,35 +44,32 @@ CANDIDATE_COLUMNS = [
 ]
 
 
-def eligible_rows(history: DataFrame, keep_unpaid: bool = False) -> DataFrame:
-    """History rows whose own payment amount is at least the invoice amount.
+def is_eligible(keep_unpaid: bool = False) -> Column:
+    """Whether a row's own payment amount is at least the invoice amount.
 
     With ``keep_unpaid`` (prediction mode) invoices nobody has paid yet --
     no payment amount of their own -- are kept as well.
     """
     ok = F.col("payment_amount") >= F.col("invoice_amount")
-    if keep_unpaid:
-        ok = ok | F.col("payment_amount").isNull()
-    return history.filter(ok)
+    return ok | F.col("payment_amount").isNull() if keep_unpaid else ok
 
 
-def probe_stats(eligible: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Per probe: eligible rows, whether one is its own, and the own row with
-    the smallest index (its amount and date are the payment's).
+def searchable_history(rows: DataFrame, probes: DataFrame, keep_unpaid: bool = False, max_open: int = MAX_OPEN_INVOICES) -> DataFrame:
+    """The eligible open-invoice history of just those probes that have at most ``max_open`` such invoices."""
+    counted = with_open_counts(probes, rows, is_eligible(keep_unpaid))
+    return open_invoice_history(rows.filter(is_eligible(keep_unpaid)), counted.filter(F.col("open_invoices").between(1, max_open)))
 
-    With ``history``, every probe of the history is listed, including those
-    left with no eligible row.
-    """
+
+def probe_stats(eligible: DataFrame) -> DataFrame:
+    """Per probe: eligible rows, whether one is its own, and the own row with
+    the smallest index (its amount and date are the payment's)."""
     own = F.col("payment_hdr_id") == F.col("payment_id")
     stats = eligible.groupBy(*PROBE).agg(
         F.count(F.lit(1)).cast("int").alias("open_invoices"),
         F.min(F.when(own, F.struct("invoice_id", "payment_hdr_id", "payment_amount", "effective_date"))).alias("_own"),
     )
-    if history is not None:
-        stats = history.select(*PROBE).distinct().join(stats, PROBE, "left")
     return stats.select(
-        *PROBE,
-        F.coalesce("open_invoices", F.lit(0)).alias("open_invoices"),
+        *PROBE, "open_invoices",
         F.col("_own.payment_amount").alias("payment_amount"),
         F.col("_own.effective_date").alias("payment_date"),
         F.col("_own").isNotNull().alias("has_own"),
@@ -198,7 +197,7 @@ def generate_candidates(history: DataFrame, keep_unpaid: bool = False,
     """One row per (probe, candidate set, member invoice), for probes with
     1 to ``max_subsets`` candidates. ``subset_number`` counts from 0 in
     ascending order of the set's bitmask (bit j = invoice j)."""
-    el = eligible_rows(history, keep_unpaid)
+    el = history.filter(is_eligible(keep_unpaid))
     st = probe_stats(el)
     b = cut_lineage(baskets(el, st, max_open))
     kept, _ = search(b, max_subsets)
@@ -219,21 +218,21 @@ def members(kept: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def rejected_payments(history: DataFrame, max_open: int = MAX_OPEN_INVOICES, max_subsets: int = MAX_SUBSETS) -> DataFrame:
-    """Probes the search yields nothing for, with the reason and sizes."""
-    el = eligible_rows(history)
-    st = cut_lineage(probe_stats(el, history))
-    b = cut_lineage(baskets(el, st, max_open))
-    _, counts = search(b, max_subsets)
-    r = st.join(counts, PROBE, "left")
+def rejected_payments(rows: DataFrame, probes: DataFrame, max_open: int = MAX_OPEN_INVOICES, max_subsets: int = MAX_SUBSETS) -> DataFrame:
+    """Probes with open invoices that the search yields nothing for, with the reason and sizes."""
+    listed = cut_lineage(with_open_counts(probes, rows, is_eligible()).filter("open_rows > 0"))
+    few = listed.filter(F.col("open_invoices") <= max_open)
+    el = cut_lineage(open_invoice_history(rows.filter(is_eligible()), few))
+    st = probe_stats(el)
+    _, counts = search(cut_lineage(baskets(el, st, max_open)), max_subsets)
+    r = listed.join(st.select(*PROBE, "has_own"), PROBE, "left").join(counts, PROBE, "left")
+    searched = (F.col("open_invoices") <= max_open) & F.coalesce("has_own", F.lit(False))
+    found = F.coalesce("candidates", F.lit(0))
     reason = (
         F.when(F.col("open_invoices") > max_open, F.lit("too_many_invoices"))
-        .when(~F.col("has_own"), F.lit("no_own_invoice"))
-        .when(F.coalesce("candidates", F.lit(0)) == 0, F.lit("no_candidate"))
-        .when(F.col("candidates") > max_subsets, F.lit("too_many_candidates"))
-    )
-    searched = (F.col("open_invoices") <= max_open) & F.col("has_own")
-    return r.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        *PROBE, "reason", "open_invoices",
-        F.when(searched, F.coalesce("candidates", F.lit(0))).cast("bigint").alias("candidates"),
+        .when(~searched, F.lit("no_own_invoice"))
+        .when(found == 0, F.lit("no_candidate"))
+        .when(found > max_subsets, F.lit("too_many_candidates"))
     )
+    return r.select(*PROBE, reason.alias("reason"), "open_invoices", F.when(searched, found).cast("bigint").alias("candidates")).filter(
+        F.col("reason").isNotNull())

@@ -8,7 +8,7 @@ interval join: invoice ``i`` is open for probe ``p`` when
 
 Joining on (account, customer) alone would be quadratic per customer and
 would send a large customer to one task. Instead every invoice is spread
-over the calendar months of its open interval, and the join key is
+over those months of its open interval that have probes, and the join key is
 (account, customer, month): each pair meets in exactly one month, the
 join output is the same, a large customer is split over its months, and
 adaptive execution can split any month that is still skewed.
@@ -16,9 +16,7 @@ adaptive execution can split any month that is still skewed.
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.operators.ledger import balanced_links, links
@@ -86,53 +84,59 @@ def payment_probes(rows: DataFrame, start=None, end=None) -> DataFrame:
     ).distinct()
 
 
-def open_invoice_history(rows: DataFrame, probes: DataFrame, horizon) -> DataFrame:
+def open_invoice_history(rows: DataFrame, probes: DataFrame) -> DataFrame:
     """Every (probe, invoice row) of one customer where the invoice was open
     on the probe date; both bounds inclusive, a null fails the test.
 
-    ``horizon`` is a date no probe lies after; it bounds the month spread of
-    invoices that never closed.
+    An invoice is spread only over months in which its customer has a probe, so
+    neither invoices that never closed nor mistyped dates add copies.
     """
-    last = horizon if horizon is not None else _dt.date(1970, 1, 1)
-    last_month = F.trunc(F.lit(last), "month")
-    open_until = F.when(F.col("is_open") == 1, F.lit(last)).otherwise(F.least(F.col("effective_date"), F.lit(last)))
-    spread = (
-        rows.filter(F.col("invoice_date").isNotNull())
-        .withColumn("_until", open_until)
-        .filter(F.col("_until").isNotNull() & (F.col("_until") >= F.col("invoice_date")))
-        .withColumn(
-            "_month",
-            F.explode(F.sequence(F.trunc("invoice_date", "month"), F.least(F.trunc("_until", "month"), last_month), F.expr("interval 1 month"))),
-        )
-        .drop("_until")
-    )
-    pr = probes.withColumn("_month", F.trunc("probe_date", "month"))
-    cond = (F.col("invoice_date") <= F.col("probe_date")) & (
-        (F.col("is_open") == 1) | (F.col("effective_date") >= F.col("probe_date"))
-    )
+    months = probes.groupBy("account_id", "customer").agg(F.collect_set(F.trunc("probe_date", "month")).alias("_months"))
+    still_open = F.col("is_open") == 1
+    spread = rows.join(months, ["account_id", "customer"]).withColumn("_month", F.explode(F.filter("_months", lambda m: (
+        (m >= F.trunc("invoice_date", "month")) & (still_open | (m <= F.col("effective_date"))))))).drop("_months")
+    pr = probes.select(*PROBE, "probe_date", F.trunc("probe_date", "month").alias("_month"))
+    cond = (F.col("invoice_date") <= F.col("probe_date")) & (still_open | (F.col("effective_date") >= F.col("probe_date")))
     return pr.join(spread, ["account_id", "customer", "_month"]).filter(cond).select(*HISTORY_COLUMNS)
 
 
-def last_payment_date(payments: DataFrame):
-    """The latest payment date: one scalar from a one-column aggregate."""
-    return payments.agg(F.max("effective_date")).first()[0]
+def with_open_counts(probes: DataFrame, rows: DataFrame, eligible: Column) -> DataFrame:
+    """Probes with the number of invoice rows open on their date, ``open_rows``, and of the ``eligible`` among them.
+
+    No pair is built: invoices opened less invoices closed are summed up along
+    each customer's days, of which there are few however many invoices it has.
+    """
+    customer = ["account_id", "customer"]
+    still_open = F.coalesce(F.col("is_open") == 1, F.lit(False))
+    e = F.coalesce(eligible, F.lit(False)).cast("int").alias("e")
+    ever = rows.filter(still_open | (F.col("effective_date") >= F.col("invoice_date"))).filter(F.col("invoice_date").isNotNull())
+    opened = ever.select(*customer, F.col("invoice_date").alias("day"), F.lit(1).alias("n"), e)
+    closed = ever.filter(~still_open).select(*customer, F.date_add("effective_date", 1).alias("day"), F.lit(-1).alias("n"), (-e).alias("e"))
+    asked = probes.select(*customer, F.col("probe_date").alias("day"), F.lit(0).alias("n"), F.lit(0).alias("e"))
+    days = opened.unionByName(closed).unionByName(asked).groupBy(*customer, "day").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
+    so_far = Window.partitionBy(*customer).orderBy("day")
+    counts = days.select(*customer, F.col("day").alias("probe_date"), F.sum("n").over(so_far).alias("open_rows"),
+                         F.sum("e").over(so_far).cast("int").alias("open_invoices"))
+    return probes.join(counts, [*customer, "probe_date"])
 
 
 def build_history(invoices, items, headers, payments) -> DataFrame:
     """Training history: for every settled payment, the customer's invoices
     open on the payment date."""
     rows = matching_rows(links(invoices, items, headers, payments))
-    return open_invoice_history(rows, payment_probes(rows), last_payment_date(payments))
+    return open_invoice_history(rows, payment_probes(rows))
+
+
+def scoring_rows(invoices, items, headers, payments, start="2021-11-01", end="2022-01-01") -> tuple[DataFrame, DataFrame]:
+    """Prediction mode: the matching rows with the open invoices nobody has paid yet, and the payments dated in ``[start, end)``."""
+    rows = matching_rows(links(invoices, items, headers, payments))
+    return rows.unionByName(unpaid_open_invoices(invoices, items, headers, payments)), payment_probes(rows, start, end)
 
 
 def build_scoring_history(invoices, items, headers, payments, start="2021-11-01", end="2022-01-01") -> DataFrame:
     """Prediction-mode history: probes are the payments dated in ``[start, end)``,
     and open invoices nobody has paid yet are candidates too."""
-    rows = matching_rows(links(invoices, items, headers, payments))
-    probes = payment_probes(rows, start, end)
-    allrows = rows.unionByName(unpaid_open_invoices(invoices, items, headers, payments))
-    horizon = _dt.date.fromisoformat(end) - _dt.timedelta(days=1) if end else last_payment_date(payments)
-    return open_invoice_history(allrows, probes, horizon)
+    return open_invoice_history(*scoring_rows(invoices, items, headers, payments, start, end))
 
 
 # ---------------------------------------------------------------------------

@@ -87,24 +87,25 @@ def customer_feature_table(spark: SparkSession, base: str) -> DataFrame:
 
 def generate_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Every set of a payment's open invoices summing exactly to it."""
-    return cand.generate_candidates(hist.build_history(*_sources(spark, base)))
+    rows = _ledger_rows(spark, base)
+    return cand.generate_candidates(cand.searchable_history(rows, hist.payment_probes(rows)))
 
 
 def rejected_payments(spark: SparkSession, base: str) -> DataFrame:
     """Payments the candidate search skips, and why."""
-    return cand.rejected_payments(hist.build_history(*_sources(spark, base)))
+    rows = _ledger_rows(spark, base)
+    return cand.rejected_payments(rows, hist.payment_probes(rows))
 
 
-def ledger_and_members(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """The ledger rows that matching uses and the candidate members, each materialised once.
+def _ledger_rows(spark: SparkSession, base: str) -> DataFrame:
+    return cut_lineage(hist.matching_rows(led.links(*_sources(spark, base))))
 
-    They are checkpointed in the shared checkpoint folder: later stages read
-    them instead of re-running the interval join and the search, and the plans stay small.
-    """
-    src = _sources(spark, base)
-    rows = cut_lineage(hist.matching_rows(led.links(*src)))
-    history = cut_lineage(hist.open_invoice_history(rows, hist.payment_probes(rows), hist.last_payment_date(src[3])))
-    return rows, cut_lineage(cand.generate_candidates(history))
+
+def ledger_and_members(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger rows that matching uses and the candidate members, each
+    materialised once in the shared checkpoint folder."""
+    rows = _ledger_rows(spark, base)
+    return rows, cut_lineage(cand.generate_candidates(cand.searchable_history(rows, hist.payment_probes(rows))))
 
 
 def members_and_features(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

@@ -122,7 +122,7 @@ def score_candidates(spark: SparkSession, base: str, spec: mdl.ModelSpec = DEFAU
     path = path or work_dir(spark, "scoring-models")
     mdl.save_models(mdl.fit_per_account(train, spec), path)
     src = _sources(spark, base)
-    scoring = hist.build_scoring_history(*src)
+    scoring = cand.searchable_history(*hist.scoring_rows(*src), keep_unpaid=True)
     members = cut_lineage(cand.generate_candidates(scoring, keep_unpaid=True))
     rows = hist.matching_rows(led.links(*src))
     profiles = hist.customer_profiles_from_settled(hist.settled_rows(rows))

@@ -18,7 +18,7 @@ def test_features_match_direct_computation(spark, data_dir):
     t = Tables(spark, data_dir)
     src = (t.invoices, t.remit_items, t.remit_headers, t.payments)
     rows = hist.matching_rows(led.links(*src)).cache()
-    history = hist.open_invoice_history(rows, hist.payment_probes(rows), hist.last_payment_date(t.payments))
+    history = hist.open_invoice_history(rows, hist.payment_probes(rows))
     members = cand.generate_candidates(history).cache()
     profiles = hist.customer_profiles_from_settled(hist.settled_rows(rows)).cache()
     got = feat.candidate_features(members, profiles).toPandas()

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clearwell.operators import candidates as cand
+from clearwell.operators import history as hist
 
 HISTORY_SCHEMA = (
     "account_id bigint, customer string, payment_id bigint, probe_date date, invoice_id bigint, "
@@ -103,3 +104,23 @@ def test_wide_basket(spark):
                 min_size=1, max_size=6))
 def test_matches_direct_search(spark, baskets):
     assert run(spark, baskets) == expected(baskets)
+
+
+def test_payments_over_the_limit_are_counted_but_not_joined(spark):
+    day = dt.date(2021, 3, 1)
+
+    def row(customer, i, header, opened, paid, is_open=0):
+        return (1, customer, i, header, f"N{i}", Decimal(1), opened, day, is_open, Decimal(5), paid)
+
+    rows = spark.createDataFrame(
+        [row("wide", i, 7, day, day) for i in range(4)]
+        + [row("small", 10, 8, day, day), row("small", 11, 9, day, dt.date(9999, 1, 1)), row("small", 12, None, day, None, 1),
+           row("small", 13, 6, day, day - dt.timedelta(days=1))],
+        "account_id long, customer string, invoice_id long, payment_hdr_id long, invoice_number string, invoice_amount decimal(18,2), "
+        "invoice_date date, due_date date, is_open int, payment_amount decimal(18,2), effective_date date")
+    probes = hist.payment_probes(rows)
+    found = cand.searchable_history(rows, probes, max_open=3).select("payment_id", "invoice_id").collect()
+    # The mistyped payment date of invoice 11 is a probe like any other.
+    assert sorted(map(tuple, found)) == [(8, 10), (8, 11), (8, 12), (9, 11), (9, 12)]
+    rejected = {r["payment_id"]: tuple(r)[3:] for r in cand.rejected_payments(rows, probes, max_open=3).collect()}
+    assert rejected[7] == ("too_many_invoices", 4, None) and rejected[8] == ("no_candidate", 3, 0)
