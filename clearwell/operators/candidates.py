@@ -10,23 +10,22 @@ The search runs as DataFrame operations over all probes at once:
    ``max_open`` invoices are gathered per probe, indexed by
    (invoice_id, payment_hdr_id).
 2. **Meet in the middle.** The basket is split into a low and a high half
-   (at most 2^12 and 2^13 subsets for 25 invoices). Each half's subset
-   sums are enumerated as rows, and a subset of the whole basket that hits
-   the payment is a pair of half subsets whose sums add up to it -- an
-   equi-join on (probe, sum). Pairs are first *counted* per probe from the
-   per-sum counts, so a probe over ``max_subsets`` is never expanded.
+   (at most 2^12 and 2^13 subsets for 25 invoices). A set that hits the
+   payment is a pair of half sets: the low one adds up to what the high one
+   leaves. Both lists are arrays inside the probe's row, so nothing is
+   shuffled, and pairs are *counted* first, so a probe over ``max_subsets``
+   is never expanded.
 3. **Order rule.** Taking members from the highest index down, each amount
    must fit in what is left of the payment, and the remainder must not
-   reach zero before the last member. For positive amounts every
-   exact-sum set passes; baskets with zero or negative amounts are checked
-   set by set with a fold over the members.
+   reach zero before the last member. The high half starts from the payment
+   and the low half from its own sum, so each half is checked by itself.
 
 Everything is in cents (bigint), so sums compare exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.common import cents
@@ -38,6 +37,9 @@ PROBE = ["account_id", "customer", "payment_id"]
 MAX_OPEN_INVOICES = 25
 MAX_SUBSETS = 5000
 
+# Stand for half sets that break the order rule. They differ from each other and lie below all sums.
+_NO_LOW_SET, _NO_HIGH_SET = -(2**62) - 1, -(2**62)
+
 CANDIDATE_COLUMNS = [
     "account_id", "customer", "payment_id", "payment_amount", "payment_date", "subset_number",
     "invoice_id", "invoice_number", "invoice_amount", "invoice_date", "due_date", "payment_hdr_id",
@@ -60,160 +62,91 @@ def searchable_history(rows: DataFrame, probes: DataFrame, keep_unpaid: bool = F
     return open_invoice_history(rows.filter(is_eligible(keep_unpaid)), counted.filter(F.col("open_invoices").between(1, max_open)))
 
 
-def probe_stats(eligible: DataFrame) -> DataFrame:
-    """Per probe: eligible rows, whether one is its own, and the own row with
-    the smallest index (its amount and date are the payment's)."""
-    own = F.col("payment_hdr_id") == F.col("payment_id")
-    stats = eligible.groupBy(*PROBE).agg(
-        F.count(F.lit(1)).cast("int").alias("open_invoices"),
-        F.min(F.when(own, F.struct("invoice_id", "payment_hdr_id", "payment_amount", "effective_date"))).alias("_own"),
-    )
-    return stats.select(
-        *PROBE, "open_invoices",
-        F.col("_own.payment_amount").alias("payment_amount"),
-        F.col("_own.effective_date").alias("payment_date"),
-        F.col("_own").isNotNull().alias("has_own"),
+def baskets(eligible: DataFrame, max_open: int = MAX_OPEN_INVOICES) -> DataFrame:
+    """One row per searchable probe: its payment, and its open invoices in the order of (invoice_id, payment_hdr_id).
+
+    Amount and date of the payment come from the first invoice that it settles itself.
+    """
+    invoices = F.sort_array(F.collect_list(F.struct(
+        "invoice_id", "payment_hdr_id", cents("invoice_amount").alias("c"), "invoice_number", "invoice_amount",
+        "invoice_date", "due_date", "payment_amount", "effective_date",
+    )))
+    return (
+        eligible.groupBy(*PROBE).agg(invoices.alias("inv"))
+        .withColumn("_own", F.get(F.filter("inv", lambda x: x["payment_hdr_id"] == F.col("payment_id")), F.lit(0)))
+        .filter((F.size("inv") <= max_open) & F.col("_own").isNotNull())
+        .select(*PROBE, F.col("_own.payment_amount").alias("payment_amount"), F.col("_own.effective_date").alias("payment_date"), "inv")
     )
 
 
-def baskets(eligible: DataFrame, stats: DataFrame, max_open: int = MAX_OPEN_INVOICES) -> DataFrame:
-    """One row per searchable probe: the payment in cents and the ordered invoices."""
-    ok = stats.filter(F.col("has_own") & (F.col("open_invoices") <= max_open))
-    rows = eligible.join(ok.select(*PROBE), PROBE, "left_semi")
-    inv = rows.groupBy(*PROBE).agg(
-        F.sort_array(F.collect_list(F.struct(
-            "invoice_id", "payment_hdr_id", cents("invoice_amount").alias("c"), "invoice_number",
-            "invoice_amount", "invoice_date", "due_date",
-        ))).alias("inv")
-    )
-    return inv.join(ok, PROBE).select(
-        *PROBE, "payment_amount", "payment_date", cents("payment_amount").alias("target"), "inv",
-        F.size("inv").alias("n"),
-        F.forall("inv", lambda x: x["c"] > 0).alias("positive"),
-    )
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _half(b: DataFrame, low: bool) -> DataFrame:
-    """All subsets of one half of each basket with their sums (cents).
+def _low_sums(amounts: Column) -> Column:
+    """The sum of every set of ``amounts``, at the set's bitmask. Sets that break the order rule hold a mark."""
+    return F.aggregate(amounts, F.array(F.lit(0).cast("bigint")), lambda sums, c: F.concat(
+        sums, F.transform(sums, lambda s: F.when((s >= 0) & (s + c != 0), s + c).otherwise(F.lit(_NO_LOW_SET)))))
 
-    The sums are built by doubling: starting from [0], each invoice appends
-    the current sums plus its amount. The position of a sum in the final
-    array is then exactly its bitmask (bit j = invoice j of the half), so a
-    ``posexplode`` yields (mask, sum) pairs in one pass.
-    """
-    h = F.floor(F.col("n") / 2).cast("int")
-    amounts = F.transform("inv", lambda x: x["c"])
-    half = F.slice(amounts, F.lit(1), h) if low else F.slice(amounts, h + 1, F.col("n") - h)
-    sums = F.aggregate(half, F.array(F.lit(0).cast("bigint")), lambda acc, x: F.concat(acc, F.transform(acc, lambda v: v + x)))
-    return b.select(*PROBE, "target", "positive", h.alias("h"), F.posexplode(sums).alias("mask", "s")).withColumn(
-        "mask", F.col("mask").cast("bigint")
-    )
 
+def _high_rests(amounts: Column, target: Column) -> Column:
+    """What every set of ``amounts`` leaves of ``target``, at the set's bitmask. Sets that break the order rule hold a mark."""
+    return F.aggregate(F.reverse(amounts), F.array(target), lambda rests, c: F.flatten(
+        F.transform(rests, lambda r: F.array(r, F.when((r != 0) & (c <= r), r - c).otherwise(F.lit(_NO_HIGH_SET))))))
 
-def _order_rule_ok(n, inv, mask, target):
-    """The order rule for one set: from the highest index down, each member
-    fits in the remainder, and the remainder reaches zero only at the end."""
-    state = F.aggregate(
-        F.reverse(F.sequence(F.lit(0), n - 1)),
-        F.struct(target.alias("rem"), F.lit(True).alias("ok")),
-        lambda st, j: F.when(
-            F.bit_get(mask, j) == 1,
-            F.struct(
-                (st["rem"] - F.element_at(inv, j + 1)["c"]).alias("rem"),
-                (st["ok"] & (st["rem"] != 0) & (F.element_at(inv, j + 1)["c"] <= st["rem"])).alias("ok"),
-            ),
-        ).otherwise(st),
-    )
-    return state["ok"] & (state["rem"] == 0)
 
+def exact_sets(amounts: Column, target: Column, max_subsets: int = MAX_SUBSETS) -> Column:
+    """The sets of ``amounts`` (cents) that add up to ``target`` under the order rule: a struct of
+    their number, ``candidates``, and their ascending bitmasks, ``masks``, null for none or over ``max_subsets``."""
+    half = F.floor(F.size(amounts) / 2).cast("int")
+    low = _low_sums(F.slice(amounts, F.lit(1), half))
+    high = _high_rests(F.slice(amounts, half + 1, F.size(amounts) - half), target)
 
-def search(b: DataFrame, max_subsets: int = MAX_SUBSETS) -> tuple[DataFrame, DataFrame]:
-    """Run the candidate search over baskets.
+    def places(sums: Column, value: Column) -> Column:
+        return F.size(sums) - F.size(F.array_remove(sums, value))
 
-    Returns ``(masks, counts)``: the accepted sets of probes with 1 to
-    ``max_subsets`` candidates as (probe, mask, subset_number), and the exact
-    candidate count of every searched probe.
+    def met(sums: Column, shared: Column) -> Column:
+        numbered = F.transform(sums, lambda s, mask: F.struct(s.alias("sum"), mask.cast("bigint").alias("mask")))
+        return F.filter(numbered, lambda x: F.array_contains(shared, x["sum"]))
 
-    Each half's subsets are grouped by (probe, sum) with their masks, so the
-    two halves meet in one equi-join of at most 2^12 and 2^13 rows per
-    probe. The pair count per probe is the sum of products of the matched
-    group sizes; only probes within the limit (or whose baskets need the
-    order rule) are expanded to sets.
-    """
-    lo = (
-        _half(b, True)
-        .groupBy(*PROBE, "s")
-        .agg(F.first("h").alias("h"), F.collect_list("mask").alias("ma"))
-    )
-    hi = (
-        _half(b, False)
-        .withColumn("need", F.col("target") - F.col("s"))
-        .groupBy(*PROBE, "need")
-        .agg(F.first("target").alias("target"), F.first("positive").alias("positive"), F.collect_list("mask").alias("mb"))
-    )
-    met = lo.join(hi, [lo[k] == hi[k] for k in PROBE] + [lo["s"] == hi["need"]]).select(
-        *[lo[k] for k in PROBE], "h", "ma", "mb", "target", "positive",
-        (F.size("ma").cast("bigint") * F.size("mb")).alias("np"),
-    )
-    w = Window.partitionBy(*PROBE)
-    met = met.withColumn(
-        "pairs", F.sum("np").over(w) - F.when(F.col("target") == 0, 1).otherwise(0)
-    )
-    # Positive baskets: the pair count is the candidate count, so larger
-    # probes are never expanded. Other baskets are expanded and checked.
-    expand = met.filter((F.col("pairs") > 0) & ((F.col("pairs") <= max_subsets) | ~F.col("positive")))
-    sets = (
-        expand.select(*PROBE, "h", "target", "positive", F.explode("ma").alias("ma"), "mb")
-        .select(*PROBE, "h", "target", "positive", "ma", F.explode("mb").alias("mb"))
-        .select(*PROBE, "target", "positive",
-                F.col("ma").bitwiseOR(F.col("mb") * F.pow(F.lit(2), F.col("h")).cast("bigint")).alias("mask"))
-        .filter(F.col("mask") != 0)
-    )
-    checked = (
-        sets.filter(~F.col("positive"))
-        .join(b.filter(~F.col("positive")).select(*PROBE, "n", "inv"), PROBE)
-        .filter(_order_rule_ok(F.col("n"), F.col("inv"), F.col("mask"), F.col("target")))
-        .select(*PROBE, "mask")
-    )
-    accepted = sets.filter(F.col("positive")).select(*PROBE, "mask").unionByName(checked)
-    accepted = accepted.withColumn("_count", F.count(F.lit(1)).over(w))
-    exact_other = checked.groupBy(*PROBE).agg(F.count(F.lit(1)).alias("exact"))
-    pos_pairs = met.filter(F.col("positive")).groupBy(*PROBE).agg(F.max("pairs").alias("pairs"))
-    counts = (
-        b.select(*PROBE, "positive")
-        .join(pos_pairs, PROBE, "left")
-        .join(exact_other, PROBE, "left")
-        .select(*PROBE, F.when(F.col("positive"), F.greatest(F.coalesce("pairs", F.lit(0)), F.lit(0)))
-                .otherwise(F.coalesce("exact", F.lit(0))).cast("bigint").alias("candidates"))
-    )
-    kept = accepted.filter(F.col("_count") <= max_subsets).withColumn(
-        "subset_number", (F.row_number().over(w.orderBy("mask")) - 1).cast("int")
-    ).drop("_count")
-    return kept, counts
+    def joined(lows: Column, highs: Column) -> Column:
+        pairs = F.transform(lows, lambda a: F.transform(
+            F.filter(highs, lambda b: b["sum"] == a["sum"]),
+            lambda b: a["mask"].bitwiseOR(F.call_function("shiftleft", b["mask"], half))))
+        return F.array_sort(F.flatten(pairs))
+
+    def found(x: Column) -> Column:
+        count = F.aggregate(x["shared"], F.lit(0).cast("bigint"), lambda n, s: n + places(x["low"], s).cast("bigint") * places(x["high"], s))
+        return _with(count, lambda n: F.struct(n.alias("candidates"), F.when(n.between(1, max_subsets), _with(
+            F.struct(met(x["low"], x["shared"]).alias("low"), met(x["high"], x["shared"]).alias("high")),
+            lambda m: joined(m["low"], m["high"]))).alias("masks")))
+
+    sets = _with(F.struct(low.alias("low"), high.alias("high")), lambda x: _with(
+        F.struct(x["low"].alias("low"), x["high"].alias("high"), F.array_intersect(x["low"], x["high"]).alias("shared")), found))
+    # Nothing is left to settle in a payment of zero.
+    return F.when(target != 0, sets)
+
+
+def search(b: DataFrame, max_subsets: int = MAX_SUBSETS) -> DataFrame:
+    """Baskets with the sets that settle them, ``found`` (see ``exact_sets``; null for a payment of zero)."""
+    return b.withColumn("found", exact_sets(F.transform("inv", lambda x: x["c"]), cents("payment_amount"), max_subsets))
 
 
 def generate_candidates(history: DataFrame, keep_unpaid: bool = False,
                         max_open: int = MAX_OPEN_INVOICES, max_subsets: int = MAX_SUBSETS) -> DataFrame:
     """One row per (probe, candidate set, member invoice), for probes with
     1 to ``max_subsets`` candidates. ``subset_number`` counts from 0 in
-    ascending order of the set's bitmask (bit j = invoice j)."""
-    el = history.filter(is_eligible(keep_unpaid))
-    st = probe_stats(el)
-    b = cut_lineage(baskets(el, st, max_open))
-    kept, _ = search(b, max_subsets)
-    return members(kept, b)
-
+    ascending order of the set's bitmask (bit j = invoice j).
 
-def members(kept: DataFrame, b: DataFrame) -> DataFrame:
-    """Explodes accepted sets into member invoice rows."""
+    ``history`` should come from ``searchable_history``, which leaves out probes with too many invoices."""
+    found = search(baskets(history.filter(is_eligible(keep_unpaid)), max_open), max_subsets)
+    # An outer explode, as the optimizer would run the search once more to leave out empty results beforehand.
+    sets = found.select(*PROBE, "payment_amount", "payment_date", "inv", F.posexplode_outer("found.masks").alias("subset_number", "mask"))
     return (
-        kept.join(b.select(*PROBE, "payment_amount", "payment_date", "inv"), PROBE)
-        .select(*PROBE, "payment_amount", "payment_date", "subset_number", "mask", F.posexplode("inv").alias("j", "x"))
-        .filter(F.bit_get(F.col("mask"), F.col("j")) == 1)
-        .select(
-            *PROBE, "payment_amount", "payment_date", "subset_number",
-            *[F.col(f"x.{c}").alias(c) for c in ("invoice_id", "invoice_number", "invoice_amount", "invoice_date", "due_date", "payment_hdr_id")],
-        )
+        sets.filter(F.col("mask").isNotNull())
+        .withColumn("x", F.explode(F.filter("inv", lambda x, j: F.bit_get("mask", j) == 1)))
+        .withColumns({c: F.col(f"x.{c}") for c in ("invoice_id", "invoice_number", "invoice_amount", "invoice_date", "due_date", "payment_hdr_id")})
         .select(*CANDIDATE_COLUMNS)
     )
 
@@ -222,17 +155,13 @@ def rejected_payments(rows: DataFrame, probes: DataFrame, max_open: int = MAX_OP
     """Probes with open invoices that the search yields nothing for, with the reason and sizes."""
     listed = cut_lineage(with_open_counts(probes, rows, is_eligible()).filter("open_rows > 0"))
     few = listed.filter(F.col("open_invoices") <= max_open)
-    el = cut_lineage(open_invoice_history(rows.filter(is_eligible()), few))
-    st = probe_stats(el)
-    _, counts = search(cut_lineage(baskets(el, st, max_open)), max_subsets)
-    r = listed.join(st.select(*PROBE, "has_own"), PROBE, "left").join(counts, PROBE, "left")
-    searched = (F.col("open_invoices") <= max_open) & F.coalesce("has_own", F.lit(False))
-    found = F.coalesce("candidates", F.lit(0))
+    searched = search(baskets(open_invoice_history(rows.filter(is_eligible()), few), max_open), max_subsets=0)
+    counts = searched.select(*PROBE, F.coalesce("found.candidates", F.lit(0).cast("bigint")).alias("candidates"))
     reason = (
         F.when(F.col("open_invoices") > max_open, F.lit("too_many_invoices"))
-        .when(~searched, F.lit("no_own_invoice"))
-        .when(found == 0, F.lit("no_candidate"))
-        .when(found > max_subsets, F.lit("too_many_candidates"))
+        .when(F.col("candidates").isNull(), F.lit("no_own_invoice"))
+        .when(F.col("candidates") == 0, F.lit("no_candidate"))
+        .when(F.col("candidates") > max_subsets, F.lit("too_many_candidates"))
     )
-    return r.select(*PROBE, reason.alias("reason"), "open_invoices", F.when(searched, found).cast("bigint").alias("candidates")).filter(
+    return listed.join(counts, PROBE, "left").select(*PROBE, reason.alias("reason"), "open_invoices", "candidates").filter(
         F.col("reason").isNotNull())
