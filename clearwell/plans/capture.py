@@ -64,7 +64,7 @@ def cell_kinds(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_columns(spark: SparkSession, base: str) -> DataFrame:
     """Per page, the heading cells naming the invoice or reference number."""
-    return ocr.invoice_columns(_remittance_lines(spark, base))
+    return ocr.invoice_columns(_pages(spark, base))
 
 
 def credit_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from clearwell.operators import ocr
 
 PAGE_SCHEMA = (
@@ -56,5 +58,15 @@ def test_body_and_totals(spark):
     assert [body[i] for i in range(8)] == [0, 0, 1, 1, 1, 1, 1, 1]
     tot = {r["row_no"]: (r["predicted"], r["is_total"]) for r in ocr.override_totals(lines).collect()}
     assert tot[7] == (1, 1) and tot[6] == (0, 0)
-    cols = ocr.invoice_columns(lines).first()
+    cols = ocr.invoice_columns(page(spark)).first()
     assert cols["heading_row_no"] == 1 and list(cols["columns"]) == [1]
+
+
+def test_found_classes_capture_as_labels_do(spark):
+    columns = [*ocr.LINE, "invoice_number", "item_amount", "wrapped", "wrapped_next", "amount"]
+    lines = ocr.page_lines(page(spark))
+    found = ocr.capture(lines, F.col("line_class") == "heading", F.col("line_class") == "item")
+    labelled = ocr.labelled_capture(page(spark))
+    assert sorted(found.select(columns).collect(), key=str) == sorted(labelled.select(columns).collect(), key=str)
+    body = lines.select("row_no", ocr.in_body(F.col("line_class") == "heading", F.col("line_class") == "total").alias("in_body"))
+    assert sorted(body.collect()) == sorted(ocr.mark_body(lines).select("row_no", "in_body").collect())
