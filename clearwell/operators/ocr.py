@@ -2,12 +2,11 @@
 heading, total and line-item classifiers, and the capture of invoice
 numbers and amounts that are reconciled against the cheque.
 
-Flattening is a narrow ``explode`` of each page document. What a labelled line
-needs of the page around it -- the first heading, the last total, the lines
-before and after -- is read from the page document before it is exploded, so
-these jobs shuffle nothing. Lines that a model has classified are already apart,
-so there it takes windows partitioned by ``file_path``; pages are small, and so
-is each window partition.
+Flattening is a narrow ``explode`` of each page document. Where labelled headings
+and totals lie is read from the document before that, so marking the body and
+finding the invoice columns shuffle nothing. Capture, and lines that a model has
+classified, take windows partitioned by ``file_path``: the line table is shuffled
+once by page, and pages are small, so no window partition is large.
 """
 
 from __future__ import annotations
@@ -39,11 +38,11 @@ def _rows_labelled(label: str) -> Column:
     return F.filter("rows", lambda r: r["line_class"] == label)
 
 
-def page_lines(pages: DataFrame, remittance_only: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def page_lines(pages: DataFrame, remittance_only: bool = False) -> DataFrame:
     """One row per OCR line with its page, cheque and section fields and ids.
 
     ``first_heading`` (row_no, text_pipe), ``last_total`` and ``last_row`` tell where the page's labelled
-    lines are. ``keep`` names more fields of a page's ``rows`` to carry along.
+    lines are.
     """
     p = valid_pages(pages, remittance_only).withColumns({
         "first_heading": F.array_min(F.transform(_rows_labelled("heading"), lambda r: F.struct(
@@ -67,7 +66,7 @@ def page_lines(pages: DataFrame, remittance_only: bool = False, keep: tuple[str,
         F.col("r.n_chars").alias("n_chars"), F.coalesce(F.size("r.words"), F.lit(0)).alias("n_words"),
         F.col("r.distance_from_top").alias("distance_from_top"), F.col("r.distance_from_left").alias("distance_from_left"),
         F.col("r.line_class").alias("line_class"), F.col("r.words").alias("words"),
-        "first_heading", "last_total", "last_row", *[F.col(f"r.{c}").alias(c) for c in keep],
+        "first_heading", "last_total", "last_row",
     ).withColumn(
         "line_id", F.concat_ws("-", F.col("page_id"), F.col("row_no").cast("string"), F.col("batch"))
     )
@@ -264,6 +263,16 @@ def _invoice_positions(text_pipe: Column) -> Column:
     return F.filter(marked, lambda i: i.isNotNull())
 
 
+def with_invoice_columns(lines: DataFrame, is_heading: Column) -> DataFrame:
+    """Adds the page's first heading row and its invoice/reference column positions."""
+    w = Window.partitionBy(*PAGE)
+    first = F.min(F.when(is_heading, F.struct(F.col("row_no"), F.col("text_pipe")))).over(w)
+    return lines.withColumn("_h", first).withColumns({
+        "heading_row_no": F.col("_h.row_no"),
+        "invoice_columns": F.when(F.col("_h").isNotNull(), _invoice_positions(F.col("_h.text_pipe"))),
+    }).drop("_h")
+
+
 def invoice_columns(pages: DataFrame) -> DataFrame:
     """Per remittance page with a heading: the heading row and its invoice/reference cell positions."""
     lines = page_lines(pages, remittance_only=True).filter(F.col("row_no") == F.col("first_heading.row_no"))
@@ -293,73 +302,52 @@ def capture_amount(text: Column, tokens: Column, credit: Column) -> Column:
 
 
 def capture(lines: DataFrame, is_heading: Column, is_item: Column, as_of_year: int = 2021, carry: bool = False) -> DataFrame:
-    """All capture columns of remittance lines whose headings and items a model has found (see ``_captured``)."""
-    page = Window.partitionBy(*PAGE)
-    line = F.struct("row_no", is_item.alias("is_item"), "text")
-
-    def beside(near: Column, step: int) -> Column:
-        return F.when(near["row_no"] == F.col("row_no") + step, near)
-
-    around = lines.withColumns({
-        "first_heading": F.min(F.when(is_heading, F.struct("row_no", "text_pipe"))).over(page),
-        "before": beside(F.lag(line).over(page.orderBy("row_no")), -1),
-        "after": beside(F.lead(line).over(page.orderBy("row_no")), 1),
-    })
-    return _captured(around, is_item, as_of_year, carry)
-
-
-def labelled_capture(pages: DataFrame, carry: bool = False) -> DataFrame:
-    """Capture on remittance pages with labelled headings and items standing in for classifiers."""
-    def item(r: Column) -> Column:
-        return F.coalesce(r["line_class"] == "item", F.lit(False))
-
-    def beside(r: Column, step: int) -> Column:
-        near = F.filter("rows", lambda x: x["row_number"] == r["row_number"] + step)
-        return F.get(F.transform(near, lambda x: F.struct(item(x).alias("is_item"), _joined(x["words"], " ").alias("text"))), F.lit(0))
-
-    rows = F.transform("rows", lambda r: r.withField("before", beside(r, -1)).withField("after", beside(r, 1)))
-    lines = page_lines(pages.withColumn("rows", rows), remittance_only=True, keep=("before", "after"))
-    return _captured(lines, F.coalesce(F.col("line_class") == "item", F.lit(False)), carry=carry)
-
-
-def _captured(lines: DataFrame, is_item: Column, as_of_year: int = 2021, carry: bool = False) -> DataFrame:
-    """Capture columns of lines that know their page's ``first_heading`` and the lines ``before`` and ``after``.
+    """All capture columns of remittance lines given heading and item classes.
 
     Adds ``is_item``, ``tokens``, ``credit``, ``invoice_number`` (items
     only), ``item_amount`` (the line's own capture), ``wrapped`` (an amount
     read for the previous item when it had none) and ``amount`` (what the
     line contributes, zero without an invoice number).
     """
-    before, after = F.col("before"), F.col("after")
-    df = lines.withColumns({
-        "invoice_columns": F.when(F.col("first_heading").isNotNull(), _invoice_positions(F.col("first_heading.text_pipe"))),
+    df = with_invoice_columns(lines, is_heading).withColumns({
         "is_item": is_item,
         "tokens": tx.amount_tokens(F.col("text")),
         "credit": tx.is_credit(F.col("text")),
     })
+    df = df.withColumns({
+        "invoice_number": F.when(F.col("is_item"), invoice_number(F.col("text_pipe"), F.col("invoice_columns"), as_of_year)),
+        "item_amount": F.when(F.col("is_item"), capture_amount(F.col("text"), F.col("tokens"), F.col("credit"))),
+    })
+    w = Window.partitionBy(*PAGE).orderBy("row_no")
+    nxt = F.lead(F.struct("row_no", "is_item", "tokens"), 1).over(w)
+    prv = F.lag(F.struct("row_no", "is_item", "credit", "tokens"), 1).over(w)
     wraps_here = (  # this line is the wrapped continuation of the previous item
-        F.coalesce(before["is_item"], F.lit(False)) & ~F.col("is_item") & (F.size("tokens") > 0)
-        & ~tx.is_credit(before["text"]) & (F.size(tx.amount_tokens(before["text"])) == 0)
+        prv.isNotNull() & (prv["row_no"] == F.col("row_no") - 1) & prv["is_item"] & ~prv["credit"]
+        & (F.size(prv["tokens"]) == 0) & ~F.col("is_item") & (F.size("tokens") > 0)
     )
     wraps_next = (  # this item's amount wrapped onto the next line
-        F.col("is_item") & ~F.coalesce(after["is_item"], F.lit(True)) & ~F.col("credit") & (F.size("tokens") == 0)
-        & (F.size(tx.amount_tokens(after["text"])) > 0)
+        F.col("is_item") & ~F.col("credit") & (F.size("tokens") == 0) & nxt.isNotNull()
+        & (nxt["row_no"] == F.col("row_no") + 1) & ~nxt["is_item"] & (F.size(nxt["tokens"]) > 0)
     )
     df = df.withColumns({
-        "invoice_number": F.when(F.col("is_item"), invoice_number(F.col("text_pipe"), F.col("invoice_columns"), as_of_year)),
-        "item_amount": F.when(F.col("is_item"), capture_amount(F.col("text"), F.col("tokens"), F.col("credit"))),
         "wraps_here": wraps_here,
         "wraps_next": wraps_next,
-    })
-    df = df.withColumns({
-        "wrapped": F.when(F.col("wraps_here"), tx.net_amount(F.col("tokens"))),
-        "wrapped_next": F.when(F.col("wraps_next"), tx.net_amount(tx.amount_tokens(after["text"]))),
+        "wrapped": F.when(wraps_here, tx.net_amount(F.col("tokens"))),
+        "wrapped_next": F.when(wraps_next, tx.net_amount(nxt["tokens"])),
     })
     stored = F.col("wrapped_next") if carry else F.col("wrapped")
     total = F.coalesce(F.col("item_amount"), F.lit(0).cast("decimal(18,2)")) + F.coalesce(stored, F.lit(0).cast("decimal(18,2)"))
     return df.withColumn("amount", F.when(F.col("invoice_number").isNull(), F.lit(0).cast("decimal(18,2)")).otherwise(total).cast("decimal(18,2)"))
 
 
+def labelled_capture(pages: DataFrame, carry: bool = False) -> DataFrame:
+    """Capture on remittance pages with labelled headings and items standing in for classifiers."""
+    lines = page_lines(pages, remittance_only=True)
+    heading = F.coalesce(F.col("line_class") == "heading", F.lit(False))
+    item = F.coalesce(F.col("line_class") == "item", F.lit(False))
+    return capture(lines, heading, item, carry=carry)
+
+
 def capture_invoice_numbers(cap: DataFrame) -> DataFrame:
     return cap.filter("is_item").select(*LINE, "invoice_number")
 

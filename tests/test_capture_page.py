@@ -62,11 +62,7 @@ def test_body_and_totals(spark):
     assert cols["heading_row_no"] == 1 and list(cols["columns"]) == [1]
 
 
-def test_found_classes_capture_as_labels_do(spark):
-    columns = [*ocr.LINE, "invoice_number", "item_amount", "wrapped", "wrapped_next", "amount"]
+def test_found_classes_mark_the_body_as_labels_do(spark):
     lines = ocr.page_lines(page(spark))
-    found = ocr.capture(lines, F.col("line_class") == "heading", F.col("line_class") == "item")
-    labelled = ocr.labelled_capture(page(spark))
-    assert sorted(found.select(columns).collect(), key=str) == sorted(labelled.select(columns).collect(), key=str)
     body = lines.select("row_no", ocr.in_body(F.col("line_class") == "heading", F.col("line_class") == "total").alias("in_body"))
     assert sorted(body.collect()) == sorted(ocr.mark_body(lines).select("row_no", "in_body").collect())
