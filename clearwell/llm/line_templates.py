@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from operator import eq
 
 import pyarrow as pa
 import xxhash
@@ -16,8 +17,8 @@ from clearwell.sources.tables import table
 
 FIELD = "<*>"
 _VARIABLE = re.compile(r"\S*\d\S*")
-#: Longer lines are compared by a hash of their masked words, shorter ones word by word.
-_SPELLED = 30
+#: Leaves with more distinct lines are spread over tasks.
+_LARGE = 20_000
 
 
 def boilerplate_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -29,7 +30,7 @@ def without_boilerplate(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    min_places: int = 5,
+    min_docs: int = 5,
     min_words: int = 3,
     depth: int = 3,
     similarity: float = 0.7,
@@ -37,11 +38,10 @@ def without_boilerplate(
     """``docs`` with recurring lines cut from ``text_col``, plus ``n_lines`` and ``n_dropped``.
 
     Words with a digit are variable fields. A line goes down a tree of fixed
-    depth, by its number of words and its first ``depth`` words, to a leaf whose lines
-    share a template when they agree in ``similarity`` of their words; where they differ, the template has another field.
-    A template recurs when it stands between at least ``min_places`` different pairs of
-    neighbouring lines and no pair makes up more than half of its places. The second rule leaves
-    copies of whole documents alone, whose lines keep their neighbours. Recurring lines stay
+    depth, by its number of words and its first ``depth`` words, to a leaf. There it joins
+    the templates whose first line it agrees with in ``similarity`` of its words, or starts one.
+    A template recurs when at least ``min_docs`` different texts hold a line of it. Copies of
+    a whole text count once, so lines that only copies share stay. Recurring lines stay
     in the document with the smallest id and are dropped elsewhere, so no wording is lost.
 
     Lines under ``min_words`` words always stay. A null text stays null and has no lines.
@@ -49,25 +49,34 @@ def without_boilerplate(
     A text whose lines all go is empty. Existing columns ``n_lines`` and ``n_dropped`` are replaced.
     """
     lines = _lines(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), min_words, depth)
-    places = (
-        lines.groupBy("leaf", "line", "around").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        .groupBy("leaf", "line")
-        .agg(F.count("*").alias("places"), F.sum("n").alias("n"), F.max("n").alias("most"), F.min("first").alias("first"))
+    held = lines.groupBy("leaf", "key", "copy").agg(F.min("id").alias("first"))
+    leaves = (
+        held.groupBy("leaf", "key").agg(F.count("*").alias("n"))
+        .groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("size"), F.min("key").alias("only"))
+        .where(F.col("n") >= min_docs)
+    )
+    path = work_dir(docs.sparkSession, "line-leaves")
+    leaves.write.parquet(path)
+    leaves = docs.sparkSession.read.parquet(path)
+    spread = (
+        lines.join(leaves.where("size > 1").select("leaf", "size"), "leaf").select("leaf", "key", "line", "size").distinct()
+        .mapInArrow(_spread(similarity, depth, _LARGE), "leaf long, part long, line string, key long")
+    )
+    grown = spread.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "line").mapInArrow(
+        _grown(similarity, depth), "leaf long, key long, template long"
     )
     path = work_dir(docs.sparkSession, "line-templates")
-    places.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(
-        _grown(similarity), "leaf long, line string, template string, places long, n long, most long, first long"
-    ).write.parquet(path)
+    grown.union(leaves.where("size = 1").select("leaf", "only", "only")).distinct().write.parquet(path)
     grown = docs.sparkSession.read.parquet(path)
     recurring = (
-        grown.groupBy("leaf", "template")
-        .agg(F.sum("places").alias("places"), F.sum("n").alias("n"), F.max("most").alias("most"), F.min("first").alias("first"))
-        .where((F.col("places") >= min_places) & (2 * F.col("most") <= F.col("n")))
-        .select("leaf", "template", "first")
+        held.join(grown, ["leaf", "key"])
+        .groupBy("leaf", "template", "copy").agg(F.min("first").alias("first"))
+        .groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("first").alias("first"))
+        .where(F.col("n") >= min_docs)
     )
-    dropped = grown.select("leaf", "line", "template").join(recurring, ["leaf", "template"])
+    dropped = grown.join(recurring, ["leaf", "template"]).groupBy("leaf", "key").agg(F.min("first").alias("first"))
     gone = (
-        lines.join(dropped.select("leaf", "line", "first"), ["leaf", "line"])
+        lines.join(dropped, ["leaf", "key"])
         .where("id != first")
         .groupBy("id")
         .agg(F.collect_set("at").alias("__gone"))
@@ -85,27 +94,24 @@ def without_boilerplate(
 
 
 def _lines(texts: DataFrame, min_words: int, depth: int) -> DataFrame:
-    """Rows ``(id, at, leaf, line, around)``: each line with its leaf, masked words and neighbours."""
-    schema = pa.schema([("id", pa.int64()), ("at", pa.int32()), ("leaf", pa.int64()), ("line", pa.string()), ("around", pa.int64())])
+    """Rows ``(id, copy, at, leaf, key, line)``: each line with hashes of its text, leaf and masked words, and these words."""
+    schema = pa.schema([(c, pa.int64()) for c in ("id", "copy", "at", "leaf", "key")] + [("line", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]):
         def rows():
             for key, text in rows_of(batches):
-                lines = [_VARIABLE.sub(FIELD, line).split() for line in text.split("\n")]
-                marks = [xxhash.xxh3_128_hexdigest(" ".join(words)) for words in lines]
-                for at, words in enumerate(lines):
-                    if len(words) < min_words:
-                        continue
-                    path = f"{len(words)} {' '.join(words[:depth])}"
-                    near = (marks[at - 1] if at else "") + "/" + (marks[at + 1] if at + 1 < len(marks) else "")
-                    spelled = " ".join(words) if len(words) <= _SPELLED else marks[at]
-                    yield key, at, _signed(path), spelled, _signed(near)
+                copy = _signed(text)
+                for at, line in enumerate(text.split("\n")):
+                    words = _VARIABLE.sub(FIELD, line).split()
+                    if len(words) >= min_words:
+                        masked = " ".join(words)
+                        yield key, copy, at, _signed(f"{len(words)} {' '.join(words[:depth])}"), _signed(masked), masked
 
         yield from batches_of(rows(), schema, 10_000)
 
     path = work_dir(texts.sparkSession, "lines")
     known = texts.where("id is not null and text is not null")
-    known.mapInArrow(read, "id long, at int, leaf long, line string, around long").write.parquet(path)
+    known.mapInArrow(read, "id long, copy long, at long, leaf long, key long, line string").write.parquet(path)
     return texts.sparkSession.read.parquet(path)
 
 
@@ -113,19 +119,45 @@ def _signed(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def _grown(similarity: float):
-    """A function that adds to each line the template it belongs to; rows come sorted by leaf and line."""
-    schema = pa.schema(
-        [("leaf", pa.int64()), ("line", pa.string()), ("template", pa.string())] + [(c, pa.int64()) for c in ("places", "n", "most", "first")]
-    )
+def bands(words: list[str], similarity: float, depth: int) -> list[int]:
+    """Hashes of the runs that the words after the first ``depth`` are cut into.
+
+    There is one run more than words that may differ, so two lines of a leaf that agree in ``similarity`` of
+    their words share a run.
+    """
+    runs = int(len(words) * (1 - similarity) + 1e-9) + 1
+    rest = words[depth:]
+    cuts = [len(rest) * k // runs for k in range(runs + 1)]
+    return [_signed(f"{k} {' '.join(rest[a:b])}") for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
+
+def _spread(similarity: float, depth: int, large: int):
+    """A function that gives lines of a leaf of over ``large`` lines a row for each of their bands, and others one row."""
+    schema = pa.schema([("leaf", pa.int64()), ("part", pa.int64()), ("line", pa.string()), ("key", pa.int64())])
+
+    def spread(batches: Iterator[pa.RecordBatch]):
+        def rows():
+            for leaf, key, line, size in rows_of(batches):
+                for part in bands(line.split(" "), similarity, depth) if size > large else [None]:
+                    yield leaf, part, line, key
+
+        yield from batches_of(rows(), schema)
+
+    return spread
+
+
+def _grown(similarity: float, depth: int):
+    """A function that finds the templates of each line; rows come sorted by leaf, part and line."""
+    schema = pa.schema([(c, pa.int64()) for c in ("leaf", "key", "template")])
 
     def grow(batches: Iterator[pa.RecordBatch]):
         def rows():
-            leaf, leaves = None, Leaf(similarity)
-            for key, line, *counts in rows_of(batches):
-                if key != leaf:
-                    leaf, leaves = key, Leaf(similarity)
-                yield key, line, leaves.template(line), *counts
+            last, templates = None, Leaf(similarity, depth)
+            for leaf, part, line, key in rows_of(batches):
+                if (leaf, part) != last:
+                    last, templates = (leaf, part), Leaf(similarity, depth)
+                for template in templates.join(key, line, part):
+                    yield leaf, key, template
 
         yield from batches_of(rows(), schema, 10_000)
 
@@ -133,28 +165,32 @@ def _grown(similarity: float):
 
 
 class Leaf:
-    """The templates of one leaf.
+    """The templates of one leaf, by the bands of their first lines.
 
-    Lines come in order, so those that share most of their beginning are
-    neighbours; a line is compared with the ``KEPT`` templates used last, which
-    bounds memory and time in a leaf of any size.
+    In each of its bands, a line joins the first template it agrees with or
+    starts one. Bands do not depend on each other, so a leaf
+    gives the same templates whole and with its bands in different tasks.
     """
 
-    KEPT = 16
-
-    def __init__(self, similarity: float):
-        self.similarity = similarity
-        self.templates: list[tuple[str, list[str]]] = []
+    def __init__(self, similarity: float, depth: int):
+        self.similarity, self.depth = similarity, depth
+        self.bands: dict[int, list[tuple[int, list[str]]]] = {}
 
-    def template(self, line: str) -> str:
-        """The first line of the template that ``line`` joins, or ``line`` if it starts one."""
+    def join(self, key: int, line: str, band: int | None = None) -> set[int]:
+        """Keys of the first lines of the templates that ``line`` belongs to, in ``band`` or in all."""
         words = line.split(" ")
-        for k, (name, known) in enumerate(reversed(self.templates)):
-            same = sum(a == b for a, b in zip(words, known))
-            if len(known) == len(words) > 1 and same >= self.similarity * len(words):
-                merged = [a if a == b else FIELD for a, b in zip(words, known)]
-                del self.templates[len(self.templates) - 1 - k]
-                self.templates.append((name, merged))
-                return name
-        self.templates = [*self.templates[1 - self.KEPT :], (line, words)]
-        return line
+        least = self.similarity * len(words) - 1e-9
+        agrees: dict[int, bool] = {}
+        found = set()
+        for part in bands(words, self.similarity, self.depth) if band is None else [band]:
+            templates = self.bands.setdefault(part, [])
+            for name, known in templates:
+                if name not in agrees:
+                    agrees[name] = sum(map(eq, words, known)) >= least
+                if agrees[name]:
+                    found.add(name)
+                    break
+            else:
+                templates.append((key, words))
+                found.add(key)
+        return found

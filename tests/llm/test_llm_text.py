@@ -139,6 +139,27 @@ def test_recurring_lines_go_but_copies_and_the_first_place_stay(spark):
     assert all(found[k]["text"] == copied[0] for k in range(8, 16)) and found[16]["text"] is None
 
 
+def test_blocks_of_recurring_lines_go_whole_and_copies_do_not_hide_them(spark):
+    footer = "Printed by the northern press\nAll copies are numbered by hand"
+    texts = [f"Start {'abcdefgh'[k]} of its own\n{footer}" for k in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[7:] * 20)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.without_boilerplate(docs).collect()}
+    assert found[0] == texts[0] and all(found[k] == texts[k].split("\n")[0] for k in range(1, 8))
+
+
+@pytest.mark.parametrize("large", [20_000, 10])
+def test_a_notice_is_found_among_many_lines_and_at_any_length(spark, monkeypatch, large):
+    monkeypatch.setattr(line_templates, "_LARGE", large)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    short = [f"This is a {word()} article and may not be copied without permission." for _ in range(12)]
+    long = [f"The views of {word()} are its own " + "and nobody else has to answer for them " * 5 for _ in range(12)]
+    other = ["This is a " + " ".join(word() for _ in range(9)) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate([f"{a}\n{b}" for a, b in zip(short, long)] + other)), "doc_id long, text string")
+    found = {r["doc_id"]: r["n_dropped"] for r in line_templates.without_boilerplate(docs).collect()}
+    assert [found[k] for k in range(12)] == [0] + [2] * 11 and not any(found[k] for k in range(12, 1012))
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["x cc by cc by-nc", "Released under MIT License", "the General Public\nLicense", "mit license", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
