@@ -24,7 +24,7 @@ _BLOCKS = set(
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of an article.
 _OUTSIDE = set(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
+    "aside button canvas dialog footer head header iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
 #: Elements whose content holds together.
@@ -36,6 +36,10 @@ _NAMES = set(
     "newsletter notice pagination popup promo promoted promotion related replies reply respond search share sharing sidebar sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Those that never name a wrapper around the article.
+_APART = set("comment comments consent cookie cookies discussion disqus gdpr modal popup replies reply respond".split())
+#: Words in a block of running text, which menus and labels do not have.
+_RUNNING = 10
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that start and end with their siblings: an open one ends where the next begins.
 _SIBLINGS = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
@@ -76,12 +80,16 @@ def main_text(html: str | None) -> str:
     blocks above that, and the region with the most such text always is. All blocks
     of a content region are kept, short ones too. Where a page marks its ``article`` or
     ``main`` element, only such elements are regions.
+
+    A form, or an element named like a menu or sidebar, is left out unless it is a wrapper: it has
+    most of the running text of the page, or most of the text of its ``article`` and ``main`` elements.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.blocks if b[3]] or parser.blocks
+    blocks = parser.shown()
+    blocks = [b for b in blocks if b[3]] or blocks
     if not blocks:
         return ""
     texts, tags, regions, _ = zip(*blocks)
@@ -94,17 +102,53 @@ def main_text(html: str | None) -> str:
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, tags, region, marked)`` of every block that can belong to an article."""
+    """Collects the blocks that can belong to an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool]] = []
-        #: Open elements: tag, whether their text is outside the article, region, whether that is marked.
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        #: Parts of text, number of tags, region and whether that is marked.
+        self.blocks: list[tuple[list[tuple[int, int | None, str]], int, int, bool]] = []
+        #: Open elements: tag, whether their text is outside the article, region, whether that is marked,
+        #: the innermost element left out unless it is a wrapper, and the one that was so where the innermost article began.
+        self.open: list[tuple[str, bool, int, bool, int, int | None]] = [("", False, 0, False, 0, None)]
         self.regions = 0
-        self.parts: list[str] = []
+        #: For each element left out unless it is a wrapper, the next one around it.
+        self.around = [0]
+        self.parts: list[tuple[int, int | None, str]] = []
         self.tags = 0
 
+    def shown(self) -> list[tuple[str, int, int, bool]]:
+        """``(text, tags, region, marked)`` of every block with text, without what is left out."""
+        kept = self._wrappers()
+        blocks = []
+        for parts, *rest in self.blocks:
+            text = " ".join("".join(data for inside, _, data in parts if kept[inside]).split())
+            if text:
+                blocks.append((text, *rest))
+        return blocks
+
+    def _wrappers(self) -> list[bool]:
+        """Whether each element of ``around``, and all around it, are wrappers."""
+        if len(self.around) == 1:
+            return [True]
+        running, marked = [0] * len(self.around), [0] * len(self.around)
+        for parts, *_ in self.blocks:
+            texts: dict[tuple[int, int | None], str] = {}
+            for inside, article, data in parts:
+                texts[inside, article] = texts.get((inside, article), "") + data
+            for (inside, article), text in texts.items():
+                words = len(text.split())
+                for counts, counted in ((running, words >= _RUNNING), (marked, inside == article)):
+                    at = inside
+                    while counted and at:
+                        counts[at] += words
+                        at = self.around[at]
+                    counts[0] += words * counted
+        kept = [True]
+        for at in range(1, len(self.around)):
+            kept.append(kept[self.around[at]] and (2 * running[at] > running[0] or 2 * marked[at] > marked[0]))
+        return kept
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self.end_block()
@@ -112,8 +156,9 @@ class _Blocks(HTMLParser):
         self.tags += 1
         if tag in _EMPTY:
             return
-        _, outside, region, marked = self.open[-1]
+        _, outside, region, marked, inside, article = self.open[-1]
         if tag in ("article", "main"):
+            article = inside
             if not marked:
                 self.regions += 1
                 region, marked = self.regions, True
@@ -121,8 +166,12 @@ class _Blocks(HTMLParser):
             self.regions += 1
             region = self.regions
         if tag not in ("html", "body", "article", "main"):
-            outside = outside or tag in _OUTSIDE and not (tag == "header" and marked) or _named(attrs)
-        self.open.append((tag, outside, region, marked))
+            names = _named(attrs)
+            outside = outside or tag in _OUTSIDE and not (tag == "header" and marked) or not names.isdisjoint(_APART)
+            if not outside and (names or tag == "form"):
+                self.around.append(inside)
+                inside = len(self.around) - 1
+        self.open.append((tag, outside, region, marked, inside, article))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -142,13 +191,12 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data):
         if not self.open[-1][1]:
-            self.parts.append(data)
+            self.parts.append((*self.open[-1][4:], data))
 
     def end_block(self):
         """Close the current block; what follows belongs to the next."""
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append((text, self.tags, *self.open[-1][2:]))
+        if self.parts:
+            self.blocks.append((self.parts, self.tags, *self.open[-1][2:4]))
         self.parts, self.tags = [], 0
 
     def _close(self, tags):
@@ -162,11 +210,10 @@ class _Blocks(HTMLParser):
                 return
 
 
-def _named(attrs) -> bool:
-    """Whether class, id or role names something other than an article."""
-    return any(
-        name.lower() in _NAMES for key, value in attrs if key in ("class", "id", "role") and value for name in _NAME.findall(value)
-    )
+def _named(attrs) -> set[str]:
+    """Words in class, id and role that name something other than an article."""
+    values = [value for key, value in attrs if key in ("class", "id", "role") and value]
+    return {name.lower() for value in values for name in _NAME.findall(value)} & _NAMES
 
 
 def smoothed(values: np.ndarray, spread: float = 1.0) -> np.ndarray:

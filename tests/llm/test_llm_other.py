@@ -54,6 +54,16 @@ def test_article_without_its_surroundings(name):
     assert main_text(PAGES[name]) == f"Title {LONG} Short.x&y"
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='layout has-sidebar'>{}</div>", "<form id='page'>{}</form>"])
+def test_a_wrapper_around_the_page_is_not_left_out(wrapper):
+    side = "<div class='sidebar'><p>Links</p></div>"
+    comments = f"<div class='comments'><article>{LONG * 3}</article></div>"
+    for body in (f"<article>{LONG}</article>", f"<article>Brief.</article>{comments}", f"<div><p>{LONG}</p></div>"):
+        want = "Brief." if "Brief." in body else LONG
+        assert main_text(f"<body>{wrapper.format(side + body)}</body>") == " ".join(want.split())
+    assert main_text(f"<body>{wrapper.format('<p>Your name</p>')}</body>") == ""
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (None, "u", "<p>"), (3, "u", "</div></p>text"), (3, "u", "<article></article>")]
     found = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
