@@ -78,7 +78,8 @@ def main_text(html: str | None) -> str:
     are smoothed over neighbouring blocks and split at half their length-weighted
     mean. A region of the page is content when at least half of its text is in
     blocks above that, and the region with the most such text always is. All blocks
-    of a content region are kept, short ones too. Where a page marks its ``article`` or
+    of a content region are kept, short ones too, and so is all else in the smallest region around
+    the blocks that are above it by themselves. Where a page marks its ``article`` or
     ``main`` element, only such elements are regions.
 
     A form, or an element named like a menu or sidebar, is left out unless it is a wrapper: it has
@@ -92,12 +93,19 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in blocks if b[3]] or blocks
     if not blocks:
         return ""
-    texts, tags, regions, _ = zip(*blocks)
+    texts, tags, regions, marked = zip(*blocks)
     sizes = np.array([len(t) for t in texts], dtype=float)
-    smooth = smoothed(sizes / np.maximum(tags, 1))
-    high = np.bincount(regions, sizes * (smooth >= 0.5 * np.average(smooth, weights=sizes)))
+    ratios = sizes / np.maximum(tags, 1)
+    smooth = smoothed(ratios)
+    least = 0.5 * np.average(smooth, weights=sizes)
+    high = np.bincount(regions, sizes * (smooth >= least))
     content = high >= 0.5 * np.bincount(regions, sizes)
     content[high.argmax()] = True
+    if not marked[0]:
+        paths = {r: parser.path(r) for r in set(regions)}
+        dense = {r for r, own, near in zip(regions, ratios, smooth) if min(own, near) >= least} or {high.argmax()}
+        article = [same[0] for same in zip(*(paths[r] for r in dense)) if len(set(same)) == 1][-1]
+        content[[r for r in paths if article in paths[r]]] = True
     return " ".join(t for t, r in zip(texts, regions) if content[r])
 
 
@@ -111,7 +119,8 @@ class _Blocks(HTMLParser):
         #: Open elements: tag, whether their text is outside the article, region, whether that is marked,
         #: the innermost element left out unless it is a wrapper, and the one that was so where the innermost article began.
         self.open: list[tuple[str, bool, int, bool, int, int | None]] = [("", False, 0, False, 0, None)]
-        self.regions = 0
+        #: For each region, the one around it.
+        self.regions = [0]
         #: For each element left out unless it is a wrapper, the next one around it.
         self.around = [0]
         self.parts: list[tuple[int, int | None, str]] = []
@@ -160,11 +169,9 @@ class _Blocks(HTMLParser):
         if tag in ("article", "main"):
             article = inside
             if not marked:
-                self.regions += 1
-                region, marked = self.regions, True
+                region, marked = self._region(region), True
         elif tag in _REGIONS and not marked:
-            self.regions += 1
-            region = self.regions
+            region = self._region(region)
         if tag not in ("html", "body", "article", "main"):
             names = _named(attrs)
             outside = outside or tag in _OUTSIDE and not (tag == "header" and marked) or not names.isdisjoint(_APART)
@@ -173,6 +180,17 @@ class _Blocks(HTMLParser):
                 inside = len(self.around) - 1
         self.open.append((tag, outside, region, marked, inside, article))
 
+    def _region(self, around: int) -> int:
+        self.regions.append(around)
+        return len(self.regions) - 1
+
+    def path(self, region: int) -> list[int]:
+        """The regions from the whole page down to ``region``."""
+        path = [region]
+        while path[-1]:
+            path.append(self.regions[path[-1]])
+        return path[::-1]
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in _EMPTY:

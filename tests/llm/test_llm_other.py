@@ -64,6 +64,14 @@ def test_a_wrapper_around_the_page_is_not_left_out(wrapper):
     assert main_text(f"<body>{wrapper.format('<p>Your name</p>')}</body>") == ""
 
 
+def test_tables_and_short_sections_inside_an_article_stay():
+    rows = "".join(f"<tr><td>{k}</td><td>{k * k}</td></tr>" for k in range(10, 30))
+    inner = f"<section><p>{LONG * 2}</p></section><section><p>So be it.</p></section><table>{rows}</table><section><p>{LONG * 2}</p></section>"
+    page = f"<body><div><a>One</a><a>Two</a></div><div><h1>Title</h1>{inner}<p>The end</p></div><div><ul><li><a>More</a></ul></div></body>"
+    numbers = " ".join(f"{k} {k * k}" for k in range(10, 30))
+    assert main_text(page) == f"Title {LONG * 2} So be it. {numbers} {LONG * 2} The end"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (None, "u", "<p>"), (3, "u", "</div></p>text"), (3, "u", "<article></article>")]
     found = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
