@@ -50,8 +50,9 @@ def with_mix(
     shares to the power ``temper``, which lifts small values. Values that a given target leaves out get none.
     A null counts as a value of its own.
 
-    ``probability`` is the weight scaled so that about ``share`` of all tokens are expected, at
-    most 1; ``sampled`` compares it with a hash of the id, so a run repeats. Documents without tokens
+    ``probability`` is the weight scaled so that ``share`` of all tokens are expected, or less where
+    a value has too few tokens for its target share of so large a sample. No weight exceeds what gives a probability of 1,
+    so the sample has the target shares too. ``sampled`` compares it with a hash of the id, so a run repeats. Documents without tokens
     weigh nothing and are not sampled. Existing columns of these names are replaced.
 
     The fit runs on one row for each combination of values, and sums over the
@@ -63,7 +64,8 @@ def with_mix(
     docs = docs.withColumns({k: F.coalesce(F.col(d).cast("string"), F.lit("\0")) for d, k in keys.items()})
     cells = docs.groupBy(*keys.values()).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
     cells = cut_lineage(cells.withColumns({"weight": F.lit(1.0), "change": F.lit(0.0)}))
-    fitted = _raked(cells, {k: _goal(cells, k, (targets or {}).get(d), temper) for d, k in keys.items()}, rounds, tolerance)
+    goals = {k: _goal(cells, k, (targets or {}).get(d), temper) for d, k in keys.items()}
+    fitted, share = _fitted(cells, goals, share, rounds, tolerance)
     chance = F.least(F.lit(1.0), F.lit(share) * F.col("weight"))
     draw = F.pmod(F.xxhash64(F.lit("mix"), id_col), F.lit(1 << 40)) / float(1 << 40)
     return (
@@ -84,23 +86,52 @@ def _goal(cells: DataFrame, key: str, shares: dict[str, float] | None, temper: f
         given = cells.sparkSession.createDataFrame(list(shares.items()), f"`{key}` string, goal double")
         found = found.join(given, key, "left").withColumn("goal", F.coalesce("goal", F.lit(0.0)))
     total, goals = found.agg(F.sum("tokens"), F.sum("goal")).first()
-    return cut_lineage(found.select(key, (F.col("goal") * ((total or 0) / (goals or 1.0))).alias("goal")))
-
-
-def _raked(cells: DataFrame, goals: dict[str, DataFrame], rounds: int, tolerance: float) -> DataFrame:
-    """``cells`` with weights scaled to one marginal after the other until they stop changing."""
+    return cut_lineage(found.select(key, (F.col("goal") * ((total or 0) / (goals or 1.0))).alias("goal"), "tokens"))
+
+
+def _fitted(
+    cells: DataFrame, goals: dict[str, DataFrame], share: float, rounds: int, tolerance: float
+) -> tuple[DataFrame, float]:
+    """``cells`` with their weights, and the largest share up to ``share`` that was found to leave the goals in reach."""
+    for goal in goals.values():
+        reach = goal.where("goal > 0").agg(F.min(F.col("tokens") / F.col("goal"))).first()[0]
+        share = min(share, 0.95 * reach) if reach else share
+    fitted, change = _raked(cells, goals, 1 / share, rounds, tolerance)
+    if change < tolerance:
+        return fitted, share
+    fitted, _ = _raked(cells, goals, float("inf"), rounds, tolerance)
+    return fitted, min(share, 1 / (fitted.agg(F.max("weight")).first()[0] or 1.0))
+
+
+def _raked(
+    cells: DataFrame, goals: dict[str, DataFrame], most: float, rounds: int, tolerance: float
+) -> tuple[DataFrame, float]:
+    """``cells`` with weights up to ``most``, scaled to one marginal after the other, and the last round's largest miss.
+
+    Cells at the bound keep it while the others of their value make up for them; their own
+    weight is carried on beyond it, so that they can come back. A bound under which the misses stop
+    shrinking is given up early.
+    """
+    change = float("inf")
+    mass = F.col("tokens") * F.least("weight", F.lit(most))
+    free = F.coalesce(F.sum(F.when(F.col("weight") < most, mass)), F.lit(0.0))
     for _ in range(rounds):
         cells = cells.withColumn("change", F.lit(0.0))
         for key, goal in goals.items():
-            now = cells.groupBy(key).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
-            factor = now.join(goal, key).select(key, F.coalesce(F.try_divide("goal", "now"), F.lit(0.0)).alias("factor"))
+            now = cells.groupBy(key).agg(F.sum(mass).alias("now"), free.alias("free")).join(goal.select(key, "goal"), key)
+            rest = F.col("goal") - F.col("now") + F.col("free")
+            ratio = F.coalesce(F.try_divide("goal", "now"), F.lit(0.0))
+            factor = now.select(
+                key, ratio.alias("ratio"), F.when((F.col("free") > 0) & (rest > 0), rest / F.col("free")).otherwise(ratio).alias("factor")
+            )
             cells = (
                 cells.join(factor, key)
-                .withColumn("change", F.greatest("change", F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)))
+                .withColumn("change", F.greatest("change", F.when(F.col("weight") > 0, F.abs(F.col("ratio") - 1)).otherwise(0.0)))
                 .withColumn("weight", F.col("weight") * F.col("factor"))
-                .drop("factor")
+                .drop("factor", "ratio")
             )
         cells = cut_lineage(cells)
-        if (cells.agg(F.max("change")).first()[0] or 0) < tolerance:
+        last, change = change, cells.agg(F.max("change")).first()[0] or 0.0
+        if change < tolerance or most < float("inf") and change > 0.8 * last:
             break
-    return cells
+    return cells.withColumn("weight", F.least("weight", F.lit(most))), change

@@ -200,3 +200,15 @@ def test_weights_reach_their_target_shares(spark):
     for name, values in goal.items():
         for row in mixed.groupBy(name).agg(F.sum("w").alias("w")).collect():
             assert row["w"] / total == pytest.approx(values[row[name]] / sum(values.values()), abs=1e-4)
+
+
+def test_expected_sample_has_the_target_shares(spark):
+    rows = [(k, "w " * (k % 7 + 1), "de" if k % 20 == 0 else "en", f"s{k % 3}") for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    goal = {"lang": {"en": 0.7, "de": 0.3}, "source": {"s0": 2.0, "s1": 1.0, "s2": 1.0}}
+    mixed = with_mix(docs, ("lang", "source"), goal).withColumn("w", F.expr("probability * n_tokens"))
+    total, most = mixed.agg(F.sum("w"), F.max("probability")).first()
+    assert 0.5 < most <= 1
+    for name, values in goal.items():
+        for row in mixed.groupBy(name).agg(F.sum("w").alias("w")).collect():
+            assert row["w"] / total == pytest.approx(values[row[name]] / sum(values.values()), abs=2e-3)
