@@ -97,37 +97,93 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, uses in rows_of([batch]):
             by_lang.setdefault(lang, []).append(uses)
         for lang, uses in by_lang.items():
-            table_ = np.array(uses)
+            shares = np.array(uses)
             if lang not in sums:
-                sums[lang] = np.zeros((table_.shape[1],) * 2, np.int64)
-            for a in range(table_.shape[1]):
-                sums[lang][a] += np.abs(table_ - table_[:, a : a + 1]).sum(axis=0)
+                sums[lang] = np.zeros((shares.shape[1],) * 2, np.int64)
+            for a in range(shares.shape[1]):
+                sums[lang][a] += np.abs(shares - shares[:, a : a + 1]).sum(axis=0)
     yield from batches_of(((lang, int(a), int(b), int(v[a, b])) for lang, v in sums.items() for a, b in np.argwhere(v)), schema, 10_000)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], size: int = 1 << 24) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each term and documents with it, by language and source, for every ``size`` bytes of text."""
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
+def _counted(batches: Iterator[pa.RecordBatch], size: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each term and documents with it, by language and source, for about every ``size`` characters of text."""
     groups: dict[tuple[str, str], list[bytes]] = {}
     held = 0
-
-    def counted():
-        names, texts = list(groups), [t for g in groups.values() for t in g]
-        group_of = np.repeat(np.arange(len(names)), [len(g) for g in groups.values()])
-        for terms, docs in term_runs(texts):
-            first, n, n_docs = runs_by_group(terms, docs, group_of[docs])
-            of = group_of[docs[first]]
-            columns = [pa.array(names, pa.struct([("l", pa.string()), ("s", pa.string())])) if False else None]
-            langs = pa.array([names[g][0] for g in of.tolist()], pa.string())
-            sources = pa.array([names[g][1] for g in of.tolist()], pa.string())
-            words = pa.array([t.decode() for t in spelled(terms[first])], pa.string())
-            yield pa.RecordBatch.from_arrays([langs, sources, words, pa.array(n), pa.array(n_docs)], schema=schema)
-
     for lang, source, text in rows_of(batches):
         groups.setdefault((lang, source), []).append(text.encode())
-        held += len(text) + 50
+        held += len(text)
         if held > size:
-            yield from counted()
+            yield from _group_counts(groups)
             groups, held = {}, 0
-    if groups:
-        yield from counted()
+    yield from _group_counts(groups)
+
+
+def _group_counts(groups: dict[tuple[str, str], list[bytes]]) -> Iterator[pa.RecordBatch]:
+    langs, sources = (pa.array(list(names), pa.string()) for names in zip(*groups)) if groups else (None, None)
+    group_of = np.repeat(np.arange(len(groups)), [len(texts) for texts in groups.values()])
+    for terms, group, n, docs in term_counts([text for texts in groups.values() for text in texts], group_of):
+        columns = [langs.take(pa.array(group)), sources.take(pa.array(group)), terms, pa.array(n), pa.array(docs)]
+        batch = pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+        yield from (batch.slice(at, 50_000) for at in range(0, batch.num_rows, 50_000))
+
+
+def term_counts(texts: list[bytes], group_of: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(terms, groups, occurrences, texts)`` of each term in each group of texts; texts of a group stand together.
+
+    Terms are packed by length: up to 8 bytes in one integer, up to 16 in two.
+    These are radix-sorted, and equal neighbours are counted. Longer terms are sorted as bytes, in buckets of up to 32, 64, 128 bytes and so on.
+    """
+    joined = b"\0".join([*texts, b""]).translate(_LETTERS)
+    data = np.frombuffer(joined, np.uint8)
+    edges = np.flatnonzero(np.diff(data != 0, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    text_of = np.searchsorted(ends, starts, "right")
+    longest = int(lengths.max(initial=1))
+    data = np.concatenate([data, np.zeros(2 * max(16, longest), np.uint8)])
+    low, width = 0, 8
+    while low < longest:
+        chosen = (lengths > low) & (lengths <= width)
+        at, size, text = starts[chosen], lengths[chosen], text_of[chosen]
+        if len(at):
+            if width <= 16:
+                keys = [_packed(data, at + skip, size - skip) for skip in range(0, width, 8)]
+                order = _radix_order(keys)
+            else:
+                rows = np.lib.stride_tricks.sliding_window_view(data, width)[at]
+                rows[np.arange(width) >= size[:, None]] = 0
+                keys = [rows.view(f"S{width}").ravel()]
+                order = np.argsort(keys[0], kind="stable")
+            text = text[order]
+            group = group_of[text]
+            new = np.zeros(len(at), bool)
+            for values in (*(key[order] for key in keys), group):
+                new |= _changes(values)
+            first = np.flatnonzero(new)
+            found = order[first]
+            terms = pa.array([joined[a : a + n].decode() for a, n in zip(at[found].tolist(), size[found].tolist())], pa.string())
+            yield terms, group[first], np.diff(first, append=len(at)), np.add.reduceat((new | _changes(text)).astype(np.int64), first)
+        low, width = width, 2 * width
+
+
+def _packed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to 8 bytes from each start as one integer that sorts as they do; shorter terms end in zeros."""
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)[starts].view(">u8").ravel().astype(np.uint64)
+    spare = (8 * (8 - np.minimum(lengths, 8))).astype(np.uint64)
+    return words >> spare << spare
+
+
+def _radix_order(keys: list[np.ndarray]) -> np.ndarray:
+    """A stable order by several integers, the first one most significant, from sorts by 16 bits each."""
+    order = np.arange(len(keys[0]))
+    for key in reversed(keys):
+        for shift in range(0, 64, 16):
+            digits = (key >> np.uint64(shift)).astype(np.uint16)[order]
+            if digits.min() != digits.max():
+                order = order[np.argsort(digits, kind="stable")]
+    return order
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    return np.concatenate([[True], values[1:] != values[:-1]])
