@@ -113,7 +113,7 @@ class _Codes(dict):
         return value
 
 
-def _suffixes(groups: int, size: int = 6_000_000):
+def _suffixes(groups: int, size: int = 2_000_000):
     """A function that counts the suffixes of texts by language, for at most ``size`` words at a time, and deals them into ``groups``."""
 
     def count(batches: Iterator[pa.RecordBatch]):
