@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from clearwell.llm import decontaminate, licenses, line_templates, near_text, passages, quality
-from clearwell.llm.mixing import text_topic, with_mix
+from clearwell.llm.mixing import mix_report, text_topic, with_mix
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, line string, block string"
@@ -212,3 +212,22 @@ def test_expected_sample_has_the_target_shares(spark):
     for name, values in goal.items():
         for row in mixed.groupBy(name).agg(F.sum("w").alias("w")).collect():
             assert row["w"] / total == pytest.approx(values[row[name]] / sum(values.values()), abs=2e-3)
+
+
+def test_one_stray_text_does_not_shrink_the_sample(spark):
+    rows = [(k, "w " * (k % 90 + 10), "de" if k % 4 == 0 else "en", f"s{k % 3}") for k in range(900)]
+    stray = (9999, "three stray words", "xx", "s0")
+    share = {}
+    for name, table in (("without", rows), ("with", [*rows, stray])):
+        mixed = with_mix(spark.createDataFrame(table, "doc_id long, text string, lang string, source string"), ("lang", "source"))
+        share[name] = mixed.agg(F.sum(F.expr("probability * n_tokens")) / F.sum("n_tokens")).first()[0]
+    assert share["without"] == pytest.approx(0.5, abs=0.002) and share["with"] == pytest.approx(share["without"], rel=0.01)
+    report = {(r["dimension"], r["value"]): r for r in mix_report(mixed, ("lang", "source")).collect()}
+    assert report["lang", "xx"]["tokens"] == 3 and report["lang", "xx"]["expected"] < report["lang", "xx"]["target"] / 5
+    assert mixed.where("doc_id = 9999").first()["sampled"]
+
+
+def test_topics_come_from_the_words(spark):
+    texts = ["The court heard the plaintiff.", "A MATCH of tennis; the doctor watched", "match vote", "nothing of the kind", "", None]
+    found = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", text_topic(F.col("t")).alias("x"))
+    assert [r["x"] for r in sorted(found.collect())] == ["law", "sport", "politics", "general", "general", "general"]
