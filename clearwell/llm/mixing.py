@@ -36,7 +36,8 @@ def text_topic(text: Column, topics: dict[str, str] = TOPICS) -> Column:
     """The topic that most words of a text belong to, the first by name among equals, or ``general`` without such words."""
     known = sorted({word for words in topics.values() for word in words.split()})
     hits = F.filter(F.split(F.lower(text), "[^a-z]+"), lambda word: word.isin(known))
-    counts = F.array(*(F.struct(-F.size(F.filter(hits, lambda w, own=words.split(): w.isin(own))).alias("n"), F.lit(name).alias("topic")) for name, words in topics.items()))
+    number = lambda words: F.size(F.filter(hits, lambda word: word.isin(words.split())))
+    counts = F.array(*(F.struct((-number(words)).alias("n"), F.lit(name).alias("topic")) for name, words in topics.items()))
     return F.when(F.size(hits) > 0, F.array_min(counts)["topic"]).otherwise("general")
 
 
