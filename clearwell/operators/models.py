@@ -18,11 +18,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwell.operators.features import CAND, FEATURES
-from clearwell.session import cut_lineage
+from clearwell.session import cut_lineage, work_dir
+from clearwell.sources.tables import write_partitioned
 
 MAX_DEPTH = 30  # the deepest tree MLlib accepts
 
@@ -98,6 +99,17 @@ def accounts_of(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("account_id").distinct().collect())
 
 
+def stored_by_account(df: DataFrame, keys: list[str] = CAND) -> DataFrame:
+    """The rows of ``df`` from a table with a folder for each account, in the same order on every run.
+
+    A fit of one account then reads that account's files alone. Ranges of keys are written
+    together, so a large account is written by several tasks and a small one to one file.
+    """
+    path = work_dir(df.sparkSession, "rows-by-account")
+    write_partitioned(df.repartitionByRange(*keys).sortWithinPartitions(*keys), path, ["account_id"])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def account_rows(data: DataFrame) -> dict[int, DataFrame]:
     """The rows of each account, in as many partitions as their number needs: a small account's fit then runs few tasks."""
     counts = data.groupBy("account_id").count().collect()
@@ -110,16 +122,13 @@ def fit_per_account(train: DataFrame, spec: ModelSpec, inputs: list[str] = FEATU
     data = prepare(train, inputs)
     if spec.weighted:
         data = with_weights(data)
-    data = data.persist()
+    data = stored_by_account(data)
 
     def fit(account):
         return account[0], pipeline(spec, inputs, select=select, seed=seed).fit(account[1])
 
-    try:
-        with ThreadPoolExecutor(max(1, threads)) as pool:
-            return dict(pool.map(fit, account_rows(data).items()))
-    finally:
-        data.unpersist()
+    with ThreadPoolExecutor(max(1, threads)) as pool:
+        return dict(pool.map(fit, account_rows(data).items()))
 
 
 def fit_pooled(train: DataFrame, spec: ModelSpec, inputs: list[str] = FEATURES, seed: int = 42) -> PipelineModel | None:
@@ -197,97 +206,173 @@ def cross_validate(train: DataFrame, spec: ModelSpec, k: int = 5, seed: int = 42
     """Accuracy per account and fold of models fitted on the other folds.
 
     Every account has a row for each fold; one without rows of its own, or
-    without any in the other folds, has no accuracy. The result is materialised
-    in the shared checkpoint folder, so the cached training rows can be
-    released before returning.
+    without any in the other folds, has no accuracy.
     """
     data = prepare(train).withColumn("fold", fold_of(seed, k))
     if spec.weighted:
         data = with_weights(data)
-    data = data.persist()
-    try:
-        sizes = {(r["account_id"], r["fold"]): r["count"] for r in data.groupBy("account_id", "fold").count().collect()}
-        rows = account_rows(data)
-        usable = [(a, f) for a, f in sizes if any(b == a and g != f for b, g in sizes)]
-
-        def run(job):
-            a, f = job
-            model = pipeline(spec, seed=seed).fit(rows[a].filter(F.col("fold") != f))
-            hit = model.transform(rows[a].filter(F.col("fold") == f)).agg(F.avg((F.col("output") == F.col("prediction")).cast("double")))
-            return hit.first()[0]
-
-        with ThreadPoolExecutor(max(1, threads)) as pool:
-            accuracy = dict(zip(usable, pool.map(run, usable)))
-        folds = [(a, f, sizes.get((a, f), 0), accuracy.get((a, f))) for a in rows for f in range(1, k + 1)]
-        out = data.sparkSession.createDataFrame(folds, "account_id bigint, fold int, fold_rows bigint, accuracy double")
-        mean = F.lit(100.0) * F.avg("accuracy").over(Window.partitionBy("account_id"))
-        return cut_lineage(out.withColumn("mean_pct", mean))
-    finally:
-        data.unpersist()
+    data = stored_by_account(data)
+    sizes = {(r["account_id"], r["fold"]): r["count"] for r in data.groupBy("account_id", "fold").count().collect()}
+    rows = account_rows(data)
+    usable = [(a, f) for a, f in sizes if any(b == a and g != f for b, g in sizes)]
+
+    def run(job):
+        a, f = job
+        model = pipeline(spec, seed=seed).fit(rows[a].filter(F.col("fold") != f))
+        hit = model.transform(rows[a].filter(F.col("fold") == f)).agg(F.avg((F.col("output") == F.col("prediction")).cast("double")))
+        return hit.first()[0]
+
+    with ThreadPoolExecutor(max(1, threads)) as pool:
+        accuracy = dict(zip(usable, pool.map(run, usable)))
+    folds = [(a, f, sizes.get((a, f), 0), accuracy.get((a, f))) for a in rows for f in range(1, k + 1)]
+    out = data.sparkSession.createDataFrame(folds, "account_id bigint, fold int, fold_rows bigint, accuracy double")
+    return out.withColumn("mean_pct", F.lit(100.0) * F.avg("accuracy").over(Window.partitionBy("account_id")))
 
 
 def sweep_catalogue() -> list[tuple[int, ModelSpec]]:
     """The 64 configurations of a model sweep: 28 forests (trees x depth)
-    and 36 boosted ensembles (rounds x step x depth x subsample)."""
+    and 36 boosted ensembles (rounds x step x depth).
+
+    Many are beginnings of others, so five fits an account are enough for all of them.
+    """
     out = []
     for trees in (25, 50, 100, 200):
         for depth in (3, 5, 8, 12, 16, 20, 30):
             out.append(ModelSpec("forest", {"trees": trees, "depth": depth}))
-    for rounds in (20, 50, 100):
-        for step in (0.05, 0.1, 0.3):
+    for rounds in (5, 10, 15, 20, 25, 30, 35, 40, 50):
+        for step in (0.1, 0.3):
             for depth in (3, 5):
-                for sub in (0.8, 1.0):
-                    out.append(ModelSpec("boosted", {"rounds": rounds, "step": step, "depth": depth, "subsample": sub}))
+                out.append(ModelSpec("boosted", {"rounds": rounds, "step": step, "depth": depth}))
     return list(enumerate(out, start=1))
 
 
-def sweep_metrics(scored: DataFrame) -> DataFrame:
-    """Per account and model: accuracy after picking, recalls before it,
-    payment-level percentage and the recall gap."""
-    picked = pick_top(scored, ["account_id", "model_id", "payment_id"])
-    y, p, t = F.col("output"), F.col("predictions"), F.col("transformed_output")
-    per_pay = picked.groupBy("account_id", "model_id", "customer", "payment_id").agg(
-        F.count_if((y == 1) & (t == 1)).alias("c"), (F.min(y) == F.max(y)).alias("same"))
-    pay = per_pay.groupBy("account_id", "model_id").agg(
-        F.sum("c").alias("correct"), F.count(F.lit(1)).alias("payments"), F.count_if("same").alias("without"))
-    rows = picked.groupBy("account_id", "model_id", "family").agg(
-        F.avg((y == t).cast("double")).alias("accuracy"),
-        F.try_divide(F.count_if((y == 0) & (p == 0)), F.count_if(y == 0)).cast("double").alias("recall_0"),
-        F.try_divide(F.count_if((y == 1) & (p == 1)), F.count_if(y == 1)).cast("double").alias("recall_1"),
-    )
-    out = rows.join(pay, ["account_id", "model_id"]).select(
-        "account_id", "model_id", "family", "accuracy",
-        F.when(F.col("payments") - F.col("without") > 0, F.col("correct") / (F.col("payments") - F.col("without"))).cast("double").alias("percentage"),
-        "recall_0", "recall_1",
-    )
-    return out.withColumn("recall_diff", F.abs(F.col("recall_0") - F.col("recall_1")))
+def shared_fits(catalogue: list[tuple[int, ModelSpec]]) -> list[tuple[ModelSpec, dict[int, tuple[int, int]]]]:
+    """The fits that hold all configurations: each with, by configuration, how many of its trees and levels to use.
 
-
-def rank_models(metrics: DataFrame, floor: float = 0.60, top: int = 10) -> DataFrame:
-    """Drop repeats of (recall_diff, percentage), keep accuracy >= ``floor``,
-    take the ``top`` best by percentage, order by recall gap; rank from 1."""
-    acc = Window.partitionBy("account_id")
-    dedup = metrics.withColumn(
-        "_r", F.row_number().over(acc.partitionBy("account_id", "recall_diff", "percentage").orderBy("model_id"))
-    ).filter((F.col("_r") == 1) & (F.col("accuracy") >= floor))
-    best = dedup.withColumn("_b", F.row_number().over(acc.orderBy(F.desc_nulls_last("percentage"), "model_id"))).filter(F.col("_b") <= top)
-    ranked = best.withColumn("rank", F.row_number().over(acc.orderBy(F.asc_nulls_last("recall_diff"), "model_id")).cast("int"))
-    return ranked.select("account_id", "rank", "model_id", "family", "accuracy", "percentage", "recall_0", "recall_1", "recall_diff")
-
-
-def model_sweep(train: DataFrame, test: DataFrame, catalogue=None, seed: int = 42, threads: int = 8) -> DataFrame:
-    """Fits every configuration per account on train rows, scores test rows and ranks them."""
-    catalogue = catalogue or sweep_catalogue()
-    parts = []
+    The first trees of a forest are a smaller forest, the upper levels of its trees are
+    shallower trees, and the first rounds of a boosted ensemble are a shorter one.
+    """
+    groups: dict[str, list[tuple[int, ModelSpec]]] = {}
     for model_id, spec in catalogue:
-        models = fit_per_account(train, spec, seed=seed, threads=threads)
-        scored = score_per_account(models, test).withColumns({"model_id": F.lit(model_id), "family": F.lit(spec.family)})
-        parts.append(cut_lineage(scored.select("account_id", "customer", "payment_id", "subset_number", "output",
-                                               "predictions", "pred_proba_1", "model_id", "family")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return rank_models(sweep_metrics(allp))
+        own = {"trees", "depth"} if spec.family == "forest" else {"rounds"}
+        rest = sorted((k, v) for k, v in spec.params.items() if k not in own)
+        groups.setdefault(repr((spec.family, spec.weighted, rest)), []).append((model_id, spec))
+    fits = []
+    for group in groups.values():
+        first = group[0][1]
+        size = "trees" if first.family == "forest" else "rounds"
+        uses = {i: (int(spec.params.get(size, 50 if size == "trees" else 20)), int(spec.params.get("depth", 5))) for i, spec in group}
+        largest = {size: max(n for n, _ in uses.values()), "depth": max(d for _, d in uses.values())}
+        fits.append((ModelSpec(first.family, {**first.params, **largest}, first.weighted), uses))
+    return fits
+
+
+def saved_trees(spark: SparkSession, path: str) -> DataFrame:
+    """Rows ``account_id, boosted, trees`` of the models that :func:`save_models` wrote to ``path``, all read at once.
+
+    ``trees`` lists each tree's ``weight`` and ``nodes``: children (-1 for none), the place of the tested feature among the model's
+    inputs, its threshold, and ``value``: the share of class 1 in a forest, the prediction in a boosted ensemble.
+    """
+    file = F.col("_metadata.file_path")
+    account = F.regexp_extract(file, r"account_id(?:=|%3D)(-?\d+)", 1).cast("long").alias("account_id")
+    read = lambda part: spark.read.parquet(f"{path}/account_id=*/stages/{part}")
+    n, stats = F.col("nodeData"), F.col("nodeData.impurityStats")
+    boosted = file.contains("GBTClassifier").alias("boosted")
+    share = F.coalesce(F.try_divide(F.get(stats, 1), F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)), F.lit(0.0))
+    nodes = read("*Classifier_*/data").select(account, boosted, F.col("treeID").alias("tree"), n["id"].alias("id"), F.struct(
+        n["leftChild"].alias("left"), n["rightChild"].alias("right"), n["split"]["featureIndex"].alias("feature"),
+        F.get(n["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"), F.when(file.contains("GBTClassifier"), n["prediction"]).otherwise(share).alias("value")).alias("node"))
+    trees = nodes.groupBy("account_id", "boosted", "tree").agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "node"))), lambda x: x["node"]).alias("nodes"))
+    weights = read("*Classifier_*/treesMetadata").select(account, F.col("_1").alias("tree"), F.col("_3").alias("weight"))
+    return trees.join(weights, ["account_id", "tree"]).groupBy("account_id", "boosted").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("tree", "weight", "nodes"))), lambda t: F.struct(t["weight"], t["nodes"])).alias("trees"))
+
+
+def ensemble_probability(size: int | None = None, depth: int = MAX_DEPTH, inputs: list[str] = FEATURES) -> Column:
+    """The probability of class 1 by the first ``size`` of ``trees``, of which the upper ``depth`` levels count."""
+    values = F.array(*(F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in inputs))
+
+    def leaf(nodes: Column) -> Column:
+        def step(at: Column, _: Column) -> Column:
+            node = F.get(nodes, at)
+            left = F.get(values, node["feature"]) <= node["threshold"]
+            return F.when(node["left"] < 0, at).when(left, node["left"]).otherwise(node["right"])
+
+        return F.get(nodes, F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step))["value"]
+
+    used = F.col("trees") if size is None else F.slice("trees", 1, size)
+    total = F.aggregate(used, F.lit(0.0), lambda sum_, tree: sum_ + tree["weight"] * leaf(tree["nodes"]))
+    return F.when(F.col("boosted"), 1 / (1 + F.exp(-2 * total))).otherwise(total / F.size(used))
+
+
+def score_saved(df: DataFrame, path: str, inputs: list[str] = FEATURES) -> DataFrame:
+    """Rows of accounts with a model saved under ``path``, scored in one plan: ``pred_proba_0``, ``pred_proba_1`` and ``predictions``.
+
+    A model saved for account -1 scores the rows of all accounts without one. Scores are those that the saved pipelines give.
+    """
+    trees = cut_lineage(saved_trees(df.sparkSession, path))
+    known = trees.select("account_id", F.lit(True).alias("_own"))
+    rows = df.join(known, "account_id", "left").withColumn("_model", F.when(F.col("_own"), F.col("account_id")).otherwise(F.lit(-1)))
+    scored = rows.join(trees.withColumnRenamed("account_id", "_model"), "_model").select(*df.columns, ensemble_probability(inputs=inputs).alias("pred_proba_1"))
+    p1 = F.col("pred_proba_1")
+    return scored.select(*df.columns, (F.lit(1.0) - p1).alias("pred_proba_0"), p1, (p1 > 0.5).cast("int").alias("predictions"))
+
+
+def sweep_scores(train: DataFrame, test: DataFrame, catalogue=None, seed: int = 42, threads: int = 8) -> DataFrame:
+    """The test rows with each configuration's ``model_id``, ``family`` and ``pred_proba_1``, from models fitted on the account's train rows."""
+    specs = dict(catalogue or sweep_catalogue())
+    rows = stored_by_account(prepare(train.join(test.select("account_id").distinct(), "account_id", "left_semi")))
+    weighted = stored_by_account(with_weights(rows)) if any(spec.weighted for spec in specs.values()) else rows
+    accounts = {False: account_rows(rows), True: account_rows(weighted)}
+    fits = [(spec, uses, work_dir(train.sparkSession, "sweep-models")) for spec, uses in shared_fits(list(specs.items()))]
+
+    def fit(job):
+        (spec, _, path), account = job
+        save_models({account: pipeline(spec, seed=seed).fit(accounts[spec.weighted][account])}, path)
+
+    with ThreadPoolExecutor(max(1, threads)) as pool:
+        list(pool.map(fit, [(f, account) for f in fits for account in accounts[False]]))
+    parts = []
+    for _, uses, path in fits if accounts[False] else []:
+        models = F.array(*(F.struct(
+            F.lit(i).alias("model_id"), F.lit(specs[i].family).alias("family"), ensemble_probability(size, depth).alias("p")) for i, (size, depth) in uses.items()))
+        scored = test.join(saved_trees(train.sparkSession, path), "account_id").select("account_id", "customer", "payment_id", "subset_number", "output", F.explode(models).alias("m"))
+        parts.append(scored.select("*", "m.model_id", "m.family", F.col("m.p").alias("pred_proba_1")).drop("m"))
+    return reduce(DataFrame.union, parts) if parts else test.limit(0).select(
+        "account_id", "customer", "payment_id", "subset_number", "output", F.lit(0).alias("model_id"), F.lit("").alias("family"), F.lit(0.0).alias("pred_proba_1"))
+
+
+def sweep_report(scored: DataFrame, floor: float = 0.60, top: int = 10) -> DataFrame:
+    """Each account's and configuration's figures on its test rows, with the ``rank`` of the best.
+
+    Every candidate tied at its payment's highest probability is picked. ``accuracy`` compares picks with the true sets,
+    the recalls compare the more probable class. ``percentage`` is the share of payments with a true candidate that had it
+    picked. Of configurations with equal ``recall_diff`` and ``percentage`` the first counts; the ``top`` ones by percentage with an accuracy
+    of ``floor`` or more are ranked by ``recall_diff``.
+    """
+    y, p, t = F.col("output"), F.col("pred_proba_1") > 0.5, F.col("transformed_output")
+    model, payment = ["account_id", "model_id", "family"], ["account_id", "model_id", "family", "customer", "payment_id"]
+    per_payment = pick_top(scored, payment).groupBy(*payment).agg(
+        F.count("*").alias("rows"), F.count_if(y == t).alias("hits"), F.max(y).alias("reachable"), F.max(y * t).alias("correct"),
+        F.count_if(y == 0).alias("n0"), F.count_if((y == 0) & ~p).alias("hit0"), F.count_if(y == 1).alias("n1"), F.count_if((y == 1) & p).alias("hit1"))
+    ratio = lambda a, b: F.coalesce(F.try_divide(F.sum(a), F.sum(b)), F.lit(0.0)).cast("double")
+    figures = per_payment.groupBy(*model).agg(
+        F.count("*").alias("payments"), F.sum("reachable").cast("long").alias("reachable"), F.sum("correct").cast("long").alias("correct"),
+        ratio("hits", "rows").alias("accuracy"), ratio("hit0", "n0").alias("recall_0"), ratio("hit1", "n1").alias("recall_1"))
+    figures = figures.withColumn("percentage", F.try_divide("correct", "reachable")).withColumn("recall_diff", F.abs(F.col("recall_0") - F.col("recall_1")))
+    account = Window.partitionBy("account_id")
+    first = F.row_number().over(Window.partitionBy("account_id", "recall_diff", "percentage").orderBy("model_id")) == 1
+    figures = figures.withColumn("_in", first & (F.col("accuracy") >= floor) & F.col("percentage").isNotNull())
+    figures = figures.withColumn("_in", F.col("_in") & (F.row_number().over(account.orderBy(F.desc("_in"), F.desc("percentage"), "model_id")) <= top))
+    rank = F.when(F.col("_in"), F.row_number().over(account.orderBy(F.desc("_in"), "recall_diff", "model_id")))
+    return figures.withColumn("rank", rank.cast("int")).select(
+        *model, "payments", "reachable", "correct", "accuracy", "recall_0", "recall_1", "percentage", "recall_diff", "rank")
+
+
+def ranking(report: DataFrame) -> DataFrame:
+    """The ranked rows of a :func:`sweep_report`."""
+    return report.where("rank is not null").select(
+        "account_id", "rank", "model_id", "family", "accuracy", "percentage", "recall_0", "recall_1", "recall_diff")
 
 
 def split_lines(lines: DataFrame, seed: int = 42, train_pct: int = 70) -> DataFrame:

@@ -79,36 +79,41 @@ def random_search(spark: SparkSession, base: str, n_iter: int = 7, k: int = 5, s
                        F.col("b.mean_accuracy").alias("mean_accuracy"), F.lit(n_iter).alias("draws"))
 
 
-def model_sweep(spark: SparkSession, base: str, catalogue=None) -> DataFrame:
-    """The 64-configuration sweep per account, ranked."""
-    train, test = train_test(spark, base)
-    return mdl.model_sweep(train, test, catalogue)
+def model_sweep_small(spark: SparkSession, base: str, catalogue=None) -> DataFrame:
+    """All 64 configurations for each account with test rows: figures on the test rows, and the rank of the best ten."""
+    return mdl.sweep_report(cut_lineage(mdl.sweep_scores(*train_test(spark, base), catalogue)))
+
+
+def model_sweep(spark: SparkSession, base: str, catalogue=None, path: str | None = None) -> DataFrame:
+    """The best configurations of each account in order; the ranking is also written to ``path``, by account."""
+    path = path or work_dir(spark, "ranking")
+    ranked = mdl.ranking(model_sweep_small(spark, base, catalogue))
+    write_partitioned(ranked, path, ["account_id"])
+    return spark.read.schema(ranked.schema).parquet(path).select(*ranked.columns)
 
 
 def refit_selected_model(spark: SparkSession, base: str, index: int = 1, catalogue=None, path: str | None = None) -> DataFrame:
-    """Refits the ``index``-th ranked configuration per account (with
-    constant-feature removal), saves it, reloads it and scores the test rows."""
+    """Refits the ``index``-th ranked configuration per account, without constant features, saves it under ``path`` and scores the test rows.
+
+    Accounts with fewer ranked configurations use their last one, those without any the first forest of the catalogue. The
+    saved models are loaded again; other scores than before saving are an error.
+    """
     catalogue = catalogue or mdl.sweep_catalogue()
     train, test = train_test(spark, base)
-    ranking = cut_lineage(mdl.model_sweep(train, test, catalogue))
-    chosen = {r["account_id"]: r["model_id"] for r in ranking.filter(F.col("rank") == index).collect()}
-    specs = dict(catalogue)
+    ranked = mdl.ranking(mdl.sweep_report(mdl.sweep_scores(train, test, catalogue))).where(F.col("rank") <= index)
+    chosen = dict.fromkeys(mdl.accounts_of(test), catalogue[0][0])
+    chosen |= {r[0]: r[1] for r in ranked.groupBy("account_id").agg(F.max_by("model_id", "rank")).collect()}
     path = path or work_dir(spark, "selected-models")
-    parts = []
+    models = {}
     for model_id in sorted(set(chosen.values())):
-        accts = [a for a, m in chosen.items() if m == model_id]
-        tr = train.filter(F.col("account_id").isin(accts))
-        models = mdl.fit_per_account(tr, specs[model_id], select=True)
-        mdl.save_models(models, path)
-        reloaded = mdl.load_models(path, list(models))
-        parts.append(mdl.score_per_account(reloaded, test.filter(F.col("account_id").isin(accts))))
-    cols = ["account_id", "customer", "payment_id", "subset_number", "output", "predictions", "pred_proba_0", "pred_proba_1", "transformed_output"]
-    if not parts:
-        return spark.createDataFrame([], "account_id bigint, customer string, payment_id bigint, subset_number int, output int, predictions int, pred_proba_0 double, pred_proba_1 double, transformed_output int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return mdl.pick_top(out).select(*cols)
+        own = [a for a, m in chosen.items() if m == model_id]
+        models |= mdl.fit_per_account(train.filter(F.col("account_id").isin(own)), dict(catalogue)[model_id], select=True)
+    mdl.save_models(models, path)
+    scored, again = (cut_lineage(mdl.score_per_account(m, test)) for m in (models, mdl.load_models(path, list(models))))
+    if scored.exceptAll(again).count():
+        raise ValueError(f"models saved to {path} score differently")
+    return mdl.pick_top(again, feat.PAY).select(
+        *feat.CAND, F.col("output").cast("int").alias("output"), "predictions", "pred_proba_0", "pred_proba_1", "transformed_output")
 
 
 def score_candidates(spark: SparkSession, base: str, spec: mdl.ModelSpec = DEFAULT_FOREST, path: str | None = None) -> DataFrame:
@@ -116,23 +121,25 @@ def score_candidates(spark: SparkSession, base: str, spec: mdl.ModelSpec = DEFAU
     model and picks the likely invoice set per payment.
 
     Accounts without settled payments to learn from have no model of their
-    own; a model of all accounts' payments scores their candidates.
+    own; a model of all accounts' payments scores their candidates. Models are saved under ``path``, in ``models``,
+    and the scored candidates in ``scored``, by account.
     """
     train, _ = train_test(spark, base)
-    path = path or work_dir(spark, "scoring-models")
-    mdl.save_models(mdl.fit_per_account(train, spec), path)
+    path = path or work_dir(spark, "scoring")
+    models = mdl.fit_per_account(train, spec)
+    if pooled := mdl.fit_pooled(train, spec):
+        models[-1] = pooled
+    mdl.save_models(models, f"{path}/models")
     src = _sources(spark, base)
     scoring = cand.searchable_history(*hist.scoring_rows(*src), keep_unpaid=True)
     members = cut_lineage(cand.generate_candidates(scoring, keep_unpaid=True))
     rows = hist.matching_rows(led.links(*src))
     profiles = hist.customer_profiles_from_settled(hist.settled_rows(rows))
     f = feat.candidate_features(members, profiles, min_candidates=1, labelled=False)
-    f = cut_lineage(f)
-    models = mdl.load_models(path, mdl.accounts_of(f))
-    scored = mdl.score_per_account(models, f, pooled=mdl.fit_pooled(train, spec))
-    return mdl.pick_top(scored).select(
-        "account_id", "customer", "payment_id", "subset_number", "predictions", "pred_proba_0", "pred_proba_1", "transformed_output"
-    )
+    scored = mdl.score_saved(f, f"{path}/models") if models else mdl.score_per_account({}, f)
+    scored = mdl.pick_top(scored).select(*feat.CAND, "predictions", "pred_proba_0", "pred_proba_1", "transformed_output")
+    write_partitioned(scored, f"{path}/scored", ["account_id"])
+    return spark.read.schema(scored.schema).parquet(f"{path}/scored").select(*scored.columns)
 
 
 def backtest_matching(spark: SparkSession, base: str, cutoff="2021-07-01", spec: mdl.ModelSpec = DEFAULT_FOREST) -> DataFrame:

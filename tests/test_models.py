@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clearwell.operators import models as mdl
 from clearwell.operators.features import FEATURES
 from clearwell.operators.sheet import select_accounts
+from clearwell.session import work_dir
 
 
 def feature_rows(spark, accounts=2, payments=12, seed=3):
@@ -79,3 +80,49 @@ def test_models_load_from_uris_and_skip_missing_accounts(spark):
     mdl.save_models(mdl.fit_per_account(feature_rows(spark, accounts=1), mdl.ModelSpec("forest", {"trees": 2})), path)
     assert list(mdl.load_models(path, [1, 2])) == [1]
     assert list(mdl.load_models(path.replace("file:", "file://"), [1, 2])) == [1]
+
+
+def test_saved_models_score_alike_in_one_plan(spark):
+    rows = feature_rows(spark, accounts=3)
+    for spec in (mdl.ModelSpec("forest", {"trees": 7, "depth": 4}), mdl.ModelSpec("boosted", {"rounds": 6, "depth": 3})):
+        models = mdl.fit_per_account(rows.filter("account_id < 3 and (account_id = 1 or output = 0 or payment_id % 2 = 0)"), spec)
+        pooled = mdl.fit_pooled(rows, spec)
+        path = work_dir(spark, "models")
+        mdl.save_models({**models, -1: pooled}, path)
+        want, found = (
+            {r[:2]: r[2] for r in scored.select("payment_id", "subset_number", "pred_proba_1").collect()}
+            for scored in (mdl.score_per_account(models, rows, pooled=pooled), mdl.score_saved(rows, path))
+        )
+        assert len(want) == rows.count() and found == pytest.approx(want, abs=1e-12)
+
+
+def test_shared_ensembles_score_like_separate_fits(spark):
+    rows = feature_rows(spark, accounts=1, payments=20)
+    catalogue = [
+        (1, mdl.ModelSpec("forest", {"trees": 6, "depth": 2, "features": "all"})), (2, mdl.ModelSpec("forest", {"trees": 6, "depth": 5, "features": "all"})),
+        (3, mdl.ModelSpec("boosted", {"rounds": 3, "depth": 2})), (4, mdl.ModelSpec("boosted", {"rounds": 8, "depth": 2})),
+    ]
+    assert len(mdl.shared_fits(catalogue)) == 2 and len(mdl.shared_fits(mdl.sweep_catalogue())) == 5
+    shared = {r[:3]: r[3] for r in mdl.sweep_scores(rows, rows, catalogue).select("model_id", "payment_id", "subset_number", "pred_proba_1").collect()}
+    for model_id, spec in catalogue:
+        scored = mdl.score_per_account(mdl.fit_per_account(rows, spec), rows)
+        want = {(model_id, *r[:2]): r[2] for r in scored.select("payment_id", "subset_number", "pred_proba_1").collect()}
+        assert {k: v for k, v in shared.items() if k[0] == model_id} == pytest.approx(want, abs=1e-12)
+
+
+def test_sweep_report_by_hand(spark):
+    # Made-up scores: payment 1 has its true set picked by model 1, payment 2 has no true set, payment 3 is tied.
+    scores = {1: [0.9, 0.1, 0.4, 0.3, 0.5, 0.5], 2: [0.2, 0.6, 0.4, 0.3, 0.7, 0.1], 3: [0.9, 0.1, 0.4, 0.3, 0.5, 0.5]}
+    keys = [(1, 1), (1, 0), (2, 0), (2, 0), (3, 1), (3, 0)]
+    rows = [(7, "c", pay, k, y, m, "forest", p[k]) for m, p in scores.items() for k, (pay, y) in enumerate(keys)]
+    frame = spark.createDataFrame(rows, "account_id long, customer string, payment_id long, subset_number int, output int, model_id int, family string, pred_proba_1 double")
+    found = {r["model_id"]: r for r in mdl.sweep_report(frame, floor=0.5).collect()}
+    assert tuple(found[1])[3:] == (3, 2, 2, pytest.approx(4 / 6), 1.0, 0.5, 1.0, 0.5, 2)
+    assert tuple(found[2])[3:] == (3, 2, 1, pytest.approx(3 / 6), 0.75, 0.5, 0.5, 0.25, 1)
+    assert found[3]["rank"] is None
+
+
+def test_a_fit_reads_the_files_of_its_account(spark, capsys):
+    rows = mdl.account_rows(mdl.stored_by_account(mdl.prepare(feature_rows(spark))))
+    rows[1].explain("formatted")
+    assert "PartitionFilters: [isnotnull(account_id" in capsys.readouterr().out and rows[1].count() == 36
