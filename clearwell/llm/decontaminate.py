@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from clearwell.llm.text import alnum_words, batches_of, rows_of
 from clearwell.session import cut_lineage
@@ -165,33 +166,46 @@ def without_benchmark(
     """``docs`` with benchmark passages cut out of ``text``.
 
     A passage is a word range covered by item windows. A document that
-    consists of passages for more than ``max_coverage`` of its words goes as a whole. All other
+    consists of passages for more than ``max_coverage`` of its words goes as a whole. Passages of all blocks of items are
+    found in the original text before anything is judged or cut, so ``block_words`` doesn't change the result. All other
     columns stay, with ``n_chars`` brought up to date where there is one, and
     documents without a passage stay exactly as they are.
     """
-    spark, schema = docs.sparkSession, docs.schema
+    spark, width = docs.sparkSession, len(docs.columns)
     at, chars = docs.columns.index("text"), docs.columns.index("n_chars") if "n_chars" in docs.columns else None
-    for k, automaton in enumerate(_automata(benchmark.select(F.lit(0), "text"), window, block_words)):
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared):
+    schema = docs.schema
+    spans_name = max(docs.columns, key=len) + "_spans"
+    marked = StructType([*schema, StructField(spans_name, ArrayType(ArrayType(IntegerType())))])
+    blocks = _automata(benchmark.select(F.lit(0), "text"), window, block_words)
+    automaton = next(blocks)
+    while automaton:
+        shared, automaton = spark.sparkContext.broadcast(automaton), next(blocks, None)
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared, last=automaton is None):
             for batch in batches:
-                texts, keep = batch.column(at).to_pylist(), []
-                for n, text in enumerate(texts):
+                texts, keep, found = batch.column(at).to_pylist(), [], []
+                earlier = batch.column(width).to_pylist() if batch.num_columns > width else [[]] * len(texts)
+                for n, (text, old) in enumerate(zip(texts, earlier)):
                     words = alnum_words(text)
-                    spans, _ = shared.value.spans(words)
+                    spans = _united([*shared.value.spans(words)[0], *map(tuple, old)])
+                    found.append(spans)
                     keep.append(sum(e - s for s, e in spans) <= max_coverage * len(words))
-                    if spans and keep[-1]:
+                    if last and spans and keep[-1]:
                         texts[n] = _cut(text, spans)
-                columns = batch.columns
-                columns[at] = pa.array(texts, batch.schema.field(at).type)
+                columns, fields = batch.columns[:width], list(batch.schema)[:width]
+                if not last:
+                    columns.append(pa.array(found, pa.list_(pa.list_(pa.int32()))))
+                    yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in fields), spans_name])
+                    continue
+                columns[at] = pa.array(texts, fields[at].type)
                 if chars is not None:
                     old = batch.column(at).to_pylist()
                     counts = [len(t) if t != o else c for t, o, c in zip(texts, old, batch.column(chars).to_pylist())]
-                    columns[chars] = pa.array(counts, batch.schema.field(chars).type)
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
+                    columns[chars] = pa.array(counts, fields[chars].type)
+                yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(fields)).filter(pa.array(keep, pa.bool_()))
 
-        docs = (cut_lineage(docs) if k else docs).mapInArrow(clean, schema)
+        docs = docs.mapInArrow(clean, marked if automaton else schema)
+        docs = cut_lineage(docs) if automaton else docs
     return docs
 
 

@@ -16,7 +16,11 @@ from clearwell.session import work_dir
 from clearwell.sources.tables import table
 
 FIELD = "<*>"
-_VARIABLE = re.compile(r"\S*\d\S*")
+_DIGIT = re.compile(r"\d")
+#: A date in figures, or a time.
+_DATE = re.compile(r"(?<!\d)\d{1,4}([-/.])\d{1,2}\1\d{1,4}(?!\d)|(?<!\d)\d{1,2}:\d\d(?!\d)")
+#: Lines with fewer words join a template only if all their words agree.
+_SHORT = 8
 #: Leaves with more distinct lines are spread over tasks.
 _LARGE = 20_000
 
@@ -37,12 +41,13 @@ def without_boilerplate(
 ) -> DataFrame:
     """``docs`` with recurring lines cut from ``text_col``, plus ``n_lines`` and ``n_dropped``.
 
-    Words with a digit are variable fields. A line goes down a tree of fixed
-    depth, by its number of words and its first ``depth`` words, to a leaf. There it joins
-    the templates whose first line it agrees with in ``similarity`` of its words, or starts one.
+    Dates and times are variable fields. A line goes down a tree of fixed
+    depth, by its number of words, its first ``depth`` words and all its other figures, to a leaf. There it joins
+    the templates whose first line it agrees with in ``similarity`` of its words, or in all of them if it has under eight, or starts one.
+    So lines that tell different figures, or differ in a word of a short statement, are never one template.
     A template recurs when at least ``min_docs`` different texts hold a line of it. Copies of
     a whole text count once, so lines that only copies share stay. Recurring lines stay
-    in the document with the smallest id and are dropped elsewhere, so no wording is lost.
+    in the document with the smallest id and are dropped elsewhere.
 
     Lines under ``min_words`` words always stay. A null text stays null and has no lines.
     Documents without an id, and all without such lines, stay as they are; ids must be unique.
@@ -75,21 +80,22 @@ def without_boilerplate(
         .where(F.col("n") >= min_docs)
     )
     dropped = grown.join(recurring, ["leaf", "template"]).groupBy("leaf", "key").agg(F.min("first").alias("first"))
+    gone_at, gone_id = (max(docs.columns, key=len) + end for end in ("_at", "_id"))
     gone = (
         lines.join(dropped, ["leaf", "key"])
         .where("id != first")
         .groupBy("id")
-        .agg(F.collect_set("at").alias("__gone"))
-        .withColumnRenamed("id", "__id")
+        .agg(F.collect_set("at").alias(gone_at))
+        .withColumnRenamed("id", gone_id)
     )
     text = F.split(F.col(text_col), "\n")
-    kept = F.array_join(F.filter(text, lambda line, at: ~F.array_contains("__gone", at)), "\n")
+    kept = F.array_join(F.filter(text, lambda line, at: ~F.array_contains(gone_at, at)), "\n")
     return (
-        docs.join(gone, F.col(id_col).cast("long") == F.col("__id"), "left")
+        docs.join(gone, F.col(id_col).cast("long") == F.col(gone_id), "left")
         .withColumn("n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(text)).cast("long"))
-        .withColumn("n_dropped", F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long"))
-        .withColumn(text_col, F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(kept))
-        .drop("__id", "__gone")
+        .withColumn("n_dropped", F.when(F.col(gone_at).isNull(), 0).otherwise(F.size(gone_at)).cast("long"))
+        .withColumn(text_col, F.when(F.col(gone_at).isNull(), F.col(text_col)).otherwise(kept))
+        .drop(gone_id, gone_at)
     )
 
 
@@ -102,10 +108,13 @@ def _lines(texts: DataFrame, min_words: int, depth: int) -> DataFrame:
             for key, text in rows_of(batches):
                 copy = _signed(text)
                 for at, line in enumerate(text.split("\n")):
-                    words = _VARIABLE.sub(FIELD, line).split()
+                    words, figures = line.split(), []
+                    if _DIGIT.search(line):
+                        words = [FIELD if _DATE.search(word) else word for word in words]
+                        figures = [word for word in words if _DIGIT.search(word)]
                     if len(words) >= min_words:
                         masked = " ".join(words)
-                        yield key, copy, at, _signed(f"{len(words)} {' '.join(words[:depth])}"), _signed(masked), masked
+                        yield key, copy, at, _signed(" ".join([str(len(words)), *words[:depth], *figures])), _signed(masked), masked
 
         yield from batches_of(rows(), schema, 10_000)
 
@@ -125,7 +134,7 @@ def bands(words: list[str], similarity: float, depth: int) -> list[int]:
     There is one run more than words that may differ, so two lines of a leaf that agree in ``similarity`` of
     their words share a run.
     """
-    runs = int(len(words) * (1 - similarity) + 1e-9) + 1
+    runs = int(len(words) * (1 - similarity) + 1e-9) + 1 if len(words) >= _SHORT else 1
     rest = words[depth:]
     cuts = [len(rest) * k // runs for k in range(runs + 1)]
     return [_signed(f"{k} {' '.join(rest[a:b])}") for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -179,7 +188,7 @@ class Leaf:
     def join(self, key: int, line: str, band: int | None = None) -> set[int]:
         """Keys of the first lines of the templates that ``line`` belongs to, in ``band`` or in all."""
         words = line.split(" ")
-        least = self.similarity * len(words) - 1e-9
+        least = self.similarity * len(words) - 1e-9 if len(words) >= _SHORT else len(words)
         agrees: dict[int, bool] = {}
         found = set()
         for part in bands(words, self.similarity, self.depth) if band is None else [band]:

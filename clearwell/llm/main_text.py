@@ -173,7 +173,7 @@ class _Blocks(HTMLParser):
         elif tag in _REGIONS and not marked:
             region = self._region(region)
         if tag not in ("html", "body", "article", "main"):
-            names = _named(attrs)
+            names = _named(attrs) - ({"header"} if marked else set())
             outside = outside or tag in _OUTSIDE and not (tag == "header" and marked) or not names.isdisjoint(_APART)
             if not outside and (names or tag == "form"):
                 self.around.append(inside)

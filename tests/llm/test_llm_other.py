@@ -72,6 +72,11 @@ def test_tables_and_short_sections_inside_an_article_stay():
     assert main_text(page) == f"Title {LONG * 2} So be it. {numbers} {LONG * 2} The end"
 
 
+def test_headers_inside_an_article_stay():
+    page = f"<body><nav>Home</nav><article><header class='entry-header'><h1>Title</h1></header><div class='article-header'>Standfirst</div><p>{LONG}</p></article></body>"
+    assert main_text(page) == f"Title Standfirst {LONG}"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (None, "u", "<p>"), (3, "u", "</div></p>text"), (3, "u", "<article></article>")]
     found = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()

@@ -231,3 +231,27 @@ def test_topics_come_from_the_words(spark):
     texts = ["The court heard the plaintiff.", "A MATCH of tennis; the doctor watched", "match vote", "nothing of the kind", "", None]
     found = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", text_topic(F.col("t")).alias("x"))
     assert [r["x"] for r in sorted(found.collect())] == ["law", "sport", "politics", "general", "general", "general"]
+
+
+def test_benchmark_blocks_do_not_change_what_is_cut(spark):
+    words = [f"w{k}" for k in range(100)]
+    items = [(k, " ".join(words[at : at + 30])) for k, at in enumerate((0, 40, 25))]
+    own = [f"x{k}" for k in range(40)]
+    texts = [words[:30] + own + words[40:70], words[:12] + own, words[5:50] + own, own]
+    docs = spark.createDataFrame([(k, " ".join(t), 1) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = [sorted(map(tuple, decontaminate.without_benchmark(docs, bench, block_words=n).collect())) for n in (10**6, 30, 1)]
+    assert found[0] == found[1] == found[2] and [r[0] for r in found[0]] == [1, 3]
+
+
+def test_lines_with_their_own_figures_or_words_stay(spark):
+    places = ["London", "Paris", "bed", "school", "work", "Rome", "sea", "court"]
+    lines = lambda k: [
+        f"Revenue in {2011 + k} was {80 + k} million", f"{k} {k * k} {k * 3} {k + 9}", f"He went to {places[k]}",
+        f"In the year under review the revenue of the group was {500 + k} million euros in all",
+    ]
+    footer = "Printed on 2020-01-1{} at 10:3{} by the press"
+    texts = ["\n".join([*lines(k), footer.format(k, k), "All rights reserved by Acme 2020"]) for k in range(8)]
+    docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, __id long")
+    found = {r["doc_id"]: r["text"] for r in line_templates.without_boilerplate(docs).collect()}
+    assert found[0] == texts[0] and all(found[k] == "\n".join(lines(k)) for k in range(1, 8))
