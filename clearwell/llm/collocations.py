@@ -64,8 +64,8 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, text_col
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     return (
-        kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top).join(totals, "lang")
-        .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+        kept.withColumn("rank", rank).where(F.col("rank") <= top).join(totals, "lang")
+        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     )
 
 
