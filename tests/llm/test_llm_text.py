@@ -169,6 +169,42 @@ def test_license_phrases_and_notices(spark):
     assert found[1]["score"] == 0.8 and found[4]["n_words"] == 0 and found[4]["first_word"] is None
 
 
+def test_notices_across_lines(spark):
+    texts = [
+        "x = 1\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "Released under the Apache License",
+        "Licensed under CC BY 4.0",
+        "Licensed under CC BY-NC 4.0",
+        "the license was released " + "under a tree near the river " * 9 + "by MIT",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.license_notices(docs).collect()}
+    assert [found[k] for k in range(5)] == ["bsd", "apache", "cc-by", "cc-by,cc-by-nc", ""]
+
+
+def test_notices_match_every_window():
+    rng = random.Random(5)
+    vocabulary = sorted({w for _, notice, _ in licenses.TEMPLATES for w in licenses.alnum_words(notice)})
+    order = {w: k for k, w in enumerate(rng.sample(vocabulary, len(vocabulary)))}
+    index = licenses.notice_index(order, licenses.TEMPLATES, 0.8)
+    hits = 0
+    for _ in range(400):
+        words = []
+        for _, notice, _ in rng.sample(licenses.TEMPLATES, 3):
+            words += [w if rng.random() < 0.92 else rng.choice([b"x", *vocabulary]) for w in licenses.alnum_words(notice)]
+            words[rng.randrange(len(words)) :][:1] = [b"y"] * rng.randrange(3)
+        expected = {}
+        for label, notice, needed in licenses.TEMPLATES:
+            own, span = set(licenses.alnum_words(notice)), int(len(licenses.alnum_words(notice)) / 0.8)
+            for start in range(len(words)):
+                same = own.intersection(words[start : start + span])
+                if len(same) >= 0.8 * len(own) and same.issuperset(licenses.alnum_words(needed)):
+                    expected[label] = max(expected.get(label, 0), len(same) / len(own))
+        assert licenses.notices(words, index, order) == expected
+        hits += len(expected)
+    assert hits > 400
+
+
 def test_line_field_matches_enumeration():
     rng = np.random.default_rng(3)
     field = quality.LineField(2)
