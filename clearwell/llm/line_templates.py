@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import ceil
 from operator import eq
 
 import pyarrow as pa
@@ -173,6 +174,32 @@ def _grown(similarity: float, depth: int):
     return grow
 
 
+class Band:
+    """The templates of one band, in the order in which they were started."""
+
+    #: Bands with more templates than this also keep their places by position and word.
+    SCANNED = 32
+
+    def __init__(self):
+        self.templates: list[tuple[int, list[str]]] = []
+        self.places: dict[tuple[int, str], list[int]] = {}
+
+    def add(self, name: int, words: list[str]) -> None:
+        self.templates.append((name, words))
+        count = len(self.templates)
+        if count > self.SCANNED:
+            for at in range(0 if count == self.SCANNED + 1 else count - 1, count):
+                for place in enumerate(self.templates[at][1]):
+                    self.places.setdefault(place, []).append(at)
+
+    def near(self, words: list[str], spare: int) -> list[tuple[int, list[str]]]:
+        """All templates that may agree with ``words`` but for ``spare`` of them: those have one of its ``spare + 1`` rarest."""
+        if not self.places:
+            return self.templates
+        rarest = sorted((self.places.get(place, []) for place in enumerate(words)), key=len)[: spare + 1]
+        return [self.templates[at] for at in sorted(set().union(*rarest))]
+
+
 class Leaf:
     """The templates of one leaf, by the bands of their first lines.
 
@@ -183,23 +210,23 @@ class Leaf:
 
     def __init__(self, similarity: float, depth: int):
         self.similarity, self.depth = similarity, depth
-        self.bands: dict[int, list[tuple[int, list[str]]]] = {}
+        self.bands: dict[int, Band] = {}
 
     def join(self, key: int, line: str, band: int | None = None) -> set[int]:
         """Keys of the first lines of the templates that ``line`` belongs to, in ``band`` or in all."""
         words = line.split(" ")
-        least = self.similarity * len(words) - 1e-9 if len(words) >= _SHORT else len(words)
+        least = ceil(self.similarity * len(words) - 1e-9) if len(words) >= _SHORT else len(words)
         agrees: dict[int, bool] = {}
         found = set()
         for part in bands(words, self.similarity, self.depth) if band is None else [band]:
-            templates = self.bands.setdefault(part, [])
-            for name, known in templates:
+            templates = self.bands.setdefault(part, Band())
+            for name, known in templates.near(words, len(words) - least):
                 if name not in agrees:
                     agrees[name] = sum(map(eq, words, known)) >= least
                 if agrees[name]:
                     found.add(name)
                     break
             else:
-                templates.append((key, words))
+                templates.add(key, words)
                 found.add(key)
         return found

@@ -169,6 +169,17 @@ def test_license_phrases_and_notices(spark):
     assert found[1]["score"] == 0.8 and found[4]["n_words"] == 0 and found[4]["first_word"] is None
 
 
+def test_large_bands_give_the_templates_of_a_full_scan(monkeypatch):
+    rng = random.Random(9)
+    lines = [" ".join(["a b c", *(rng.choice("defg") for _ in range(7))]) for _ in range(3000)]
+    found = []
+    for scanned in (10**9, 4):
+        monkeypatch.setattr(line_templates.Band, "SCANNED", scanned)
+        leaf = line_templates.Leaf(0.7, 3)
+        found.append([leaf.join(k, line) for k, line in enumerate(lines)])
+    assert found[0] == found[1]
+
+
 def test_notices_across_lines(spark):
     texts = [
         "x = 1\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
