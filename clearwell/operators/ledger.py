@@ -77,6 +77,34 @@ def extract_ledger(invoices: DataFrame, items: DataFrame, headers: DataFrame, pa
     return links(invoices, items, headers, payments, cond).select(*LEDGER_COLUMNS)
 
 
+#: The ledger of invoices created in a period, as a query text with named tables and dates.
+LEDGER_QUERY = """
+SELECT it.item_id, i.account_id, i.invoice_id, i.customer, i.invoice_number, i.invoice_amount, i.open_amount,
+       i.debit_credit, i.invoice_date, i.due_date, i.document_date, i.create_date, i.is_open, it.remittance_id,
+       it.item_amount, it.item_total, it.item_deleted, h.payment_hdr_id, h.payment_amount, h.header_deleted,
+       p.confirmed_amount, p.payment_method, p.effective_date, p.payment_create_date, p.payment_deleted
+FROM {invoices} i
+JOIN (
+  SELECT DISTINCT item_id, global_invoice_id AS invoice_id, remittance_id, item_amount, item_total, item_deleted
+  FROM {remit_items} WHERE global_invoice_id = local_invoice_id
+) it ON it.invoice_id = i.invoice_id
+JOIN {remit_headers} h ON h.remittance_id = it.remittance_id
+JOIN {payments} p ON p.payment_hdr_id = h.payment_hdr_id
+WHERE i.created_at >= CAST(:from_date AS TIMESTAMP_NTZ) AND i.created_at < CAST(:to_date AS TIMESTAMP_NTZ)
+"""
+
+
+def slice_totals(ledger: DataFrame, invoices: DataFrame, slices: list[tuple]) -> DataFrame:
+    """Control totals for each account and date slice, with zeros where the ledger has no row of ``slice``."""
+    bounds = F.array(*(F.struct(F.lit(k).alias("slice"), F.lit(a).alias("from_date"), F.lit(b).alias("to_date")) for k, (a, b) in enumerate(slices, 1)))
+    every = invoices.select("account_id").distinct().select("account_id", F.inline(bounds))
+    totals = ledger.groupBy("account_id", "slice").agg(
+        F.count(F.lit(1)).alias("links"), F.countDistinct("invoice_id").alias("invoices"), F.sum("item_amount").alias("amount"))
+    return every.join(totals, ["account_id", "slice"], "left").select(
+        "account_id", "slice", "from_date", "to_date", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("links", "invoices")),
+        F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount"))
+
+
 def with_period_month(ledger: DataFrame, invoices: DataFrame) -> DataFrame:
     """Adds ``created_month`` (invoice creation month) so a rerun of a period
     can replace exactly that period's partitions when written."""
@@ -337,6 +365,18 @@ WHERE i.created_at >= TIMESTAMP '2019-01-01' AND i.created_at < TIMESTAMP '2023-
 """
 
 
+SLICED_LEDGER_EXPORT_SQL = f"""
+WITH s(slice, from_date, to_date) AS (VALUES
+  (1, DATE '2019-01-01', DATE '2020-01-01'), (2, DATE '2020-01-01', DATE '2020-12-31'), (3, DATE '2020-12-31', DATE '2022-01-01')),
+l AS (SELECT l.*, i.created_at FROM ({EXTRACT_LEDGER_SQL}) l JOIN invoices i USING (invoice_id))
+SELECT a.account_id, s.slice, s.from_date, s.to_date, COUNT(l.item_id) AS links,
+       COUNT(DISTINCT l.invoice_id) AS invoices, COALESCE(SUM(l.item_amount), 0)::DECIMAL(28,2) AS amount
+FROM (SELECT DISTINCT account_id FROM invoices) a CROSS JOIN s
+LEFT JOIN l ON l.account_id = a.account_id AND l.created_at >= s.from_date AND l.created_at < s.to_date
+GROUP BY ALL
+"""
+
+
 def _clean_ledger_sql() -> str:
     """Equivalent SQL for :func:`clean_ledger`, one typed expression per export column."""
     def cell(c):

@@ -1,5 +1,4 @@
-"""Learned models: the per-account candidate classifier and the OCR line
-classifiers, built on Spark MLlib.
+"""Learned models: the per-account candidate classifier, built on Spark MLlib.
 
 Each account gets its own candidate classifier. The account list is a
 small dimension (tenants), so it is read to the driver and the accounts'
@@ -373,30 +372,3 @@ def ranking(report: DataFrame) -> DataFrame:
     """The ranked rows of a :func:`sweep_report`."""
     return report.where("rank is not null").select(
         "account_id", "rank", "model_id", "family", "accuracy", "percentage", "recall_0", "recall_1", "recall_diff")
-
-
-def split_lines(lines: DataFrame, seed: int = 42, train_pct: int = 70) -> DataFrame:
-    """Adds ``is_train``: pages go wholly to train (70%) or test by a seeded hash of the path."""
-    return lines.withColumn("is_train", F.pmod(F.xxhash64(F.lit(seed), "file_path"), F.lit(100)) < train_pct)
-
-
-def _line_inputs(lines: DataFrame, inputs: list[str]) -> DataFrame:
-    return lines.select("*", *[F.col(c).cast("double").alias(f"_in_{c}") for c in inputs])
-
-
-def fit_line_model(train: DataFrame, inputs: list[str], label: str, seed: int = 42) -> PipelineModel:
-    """A random forest over line features, with balanced class weights so
-    that rare classes (headings, totals) are learned."""
-    data = _line_inputs(train, inputs).withColumn("_label", F.col(label).cast("double"))
-    share = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    pos = F.lit(min(max(share, 1e-9), 1 - 1e-9))
-    data = data.withColumn("weight", F.when(F.col("_label") == 1, F.lit(0.5) / pos).otherwise(F.lit(0.5) / (F.lit(1.0) - pos)))
-    spec = ModelSpec("forest", {"trees": 30, "depth": 6}, weighted=True)
-    return pipeline(spec, [f"_in_{c}" for c in inputs], label_col="_label", seed=seed).fit(data)
-
-
-def apply_line_model(model: PipelineModel, lines: DataFrame, inputs: list[str], prefix: str) -> DataFrame:
-    """Adds ``<prefix>_p`` (probability of class 1) and ``<prefix>_pred`` (1 when p > 0.5)."""
-    out = model.transform(_line_inputs(lines, inputs))
-    p = F.get(vector_to_array("probability"), 1)
-    return out.select(*lines.columns, p.alias(f"{prefix}_p")).withColumn(f"{prefix}_pred", (F.col(f"{prefix}_p") > 0.5).cast("int"))

@@ -124,31 +124,41 @@ def line_layout(lines: DataFrame) -> DataFrame:
     )
 
 
-def heading_features(lines: DataFrame) -> DataFrame:
-    """The ten flags of a heading-line classifier, from the cleaned line text."""
+def heading_flags() -> dict[str, Column]:
+    """The cleaned line text, and the ten flags of a heading-line classifier from it."""
     t = F.col("text")
     letters = F.regexp_count(t, F.lit(r"\p{L}"))
     digits = F.regexp_count(t, F.lit(r"\p{Nd}"))
     ratio = F.when((letters > 0) & (digits / letters < 0.05), 0).otherwise(1)
     clean = tx.clean_text(t)
-    return lines.select(
-        *LINE, clean.alias("clean"), ratio.cast("int").alias("number_alpha_ratio"),
-        F.when(F.col("distance_from_top") <= 30, 0).otherwise(1).cast("int").alias("binned_distance_top"),
-        *[tx.contains_any(clean, words).cast("int").alias(name) for name, words in tx.HEADING_KEYWORDS.items()],
-    )
+    return {
+        "clean": clean,
+        "number_alpha_ratio": ratio.cast("int"),
+        "binned_distance_top": F.when(F.col("distance_from_top") <= 30, 0).otherwise(1).cast("int"),
+        **{name: tx.contains_any(clean, words).cast("int") for name, words in tx.HEADING_KEYWORDS.items()},
+    }
+
+
+def heading_features(lines: DataFrame) -> DataFrame:
+    """The ten flags of a heading-line classifier, from the cleaned line text."""
+    return lines.select(*LINE, *(c.alias(name) for name, c in heading_flags().items()))
 
 
 HEADING_INPUTS = ["number_alpha_ratio", "binned_distance_top", *tx.HEADING_KEYWORDS.keys()]
 
 
+def total_flags() -> dict[str, Column]:
+    """Mentions of total and amount, and rows from the page end."""
+    return {
+        "contains_total": F.lower("text").contains("total").cast("int"),
+        "contains_amount": F.lower("text").contains("amount").cast("int"),
+        "rows_from_end": F.col("page_rows") - F.col("row_no"),
+    }
+
+
 def total_features(lines: DataFrame) -> DataFrame:
     """Mentions of total and amount, and rows from the page end."""
-    return lines.select(
-        *LINE,
-        F.lower("text").contains("total").cast("int").alias("contains_total"),
-        F.lower("text").contains("amount").cast("int").alias("contains_amount"),
-        (F.col("page_rows") - F.col("row_no")).alias("rows_from_end"),
-    )
+    return lines.select(*LINE, *(c.alias(name) for name, c in total_flags().items()))
 
 
 TOTAL_INPUTS = ["contains_total", "contains_amount", "rows_from_end"]
@@ -400,6 +410,38 @@ def page_capture_summary(cap: DataFrame) -> DataFrame:
     )
 
 
+def unclosed_cheques(cap: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each captured cheque that does not add up, with the likeliest reason.
+
+    ``reason`` is the first that applies of ``no_items``, ``no_number`` (items without an invoice number make up the
+    difference), ``wrapped`` (amounts read on the line after an item do), ``cheque_differs`` (a total
+    line states what was captured), ``misread`` (a total line states the cheque amount, so lines were misread) and ``unexplained``.
+    """
+    cheque = ["account_id", "ocr_header_id"]
+    none = F.lit(0).cast("decimal(18,2)")
+    sums = cap.groupBy(*cheque).agg(
+        F.sum("amount").alias("captured"), F.count_if("is_item").alias("items"), F.sum("item_amount").alias("all_items"),
+        F.sum(F.when(F.col("is_item") & F.col("invoice_number").isNotNull(), F.col("wrapped_next"))).alias("wrapped"),
+    )
+    open_cheques = (
+        valid_pages(pages, remittance_only=True).groupBy(*cheque).agg(F.max("cheque.amount").alias("cheque_amount"))
+        .join(sums, cheque, "left")
+        .select(*cheque, "cheque_amount", F.coalesce("captured", none).cast("decimal(18,2)").alias("captured_sum"),
+                F.coalesce("items", F.lit(0)).alias("item_lines"), "all_items", "wrapped")
+        .filter(~F.col("captured_sum").eqNullSafe(F.col("cheque_amount")))
+    )
+    stated = cap.filter("line_class = 'total'").select(*cheque, F.explode("tokens").alias("stated"))
+    stated = open_cheques.select(*cheque, "captured_sum", "cheque_amount").join(stated, cheque).groupBy(*cheque).agg(
+        F.max(F.col("stated") == F.col("captured_sum")).alias("as_captured"), F.max(F.col("stated") == F.col("cheque_amount")).alias("as_cheque"))
+    reason = (
+        F.when(F.col("item_lines") == 0, "no_items")
+        .when(F.col("all_items") == F.col("cheque_amount"), "no_number")
+        .when(F.col("captured_sum") + F.col("wrapped") == F.col("cheque_amount"), "wrapped")
+        .when(F.col("as_captured"), "cheque_differs").when(F.col("as_cheque"), "misread").otherwise("unexplained")
+    )
+    return open_cheques.join(stated, cheque, "left").select(*cheque, "cheque_amount", "captured_sum", "item_lines", reason.alias("reason"))
+
+
 def capture_accuracy(cap: DataFrame, pages: DataFrame, scans: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per account: captured item lines naming an invoice of the scanned
     remittance, and those also carrying its remitted amount."""
@@ -889,3 +931,38 @@ SELECT a.account_id, COALESCE(item_lines, 0) AS item_lines, COALESCE(numbered, 0
        COALESCE(number_found, 0) AS number_found, COALESCE(amount_matched, 0) AS amount_matched
 FROM (SELECT DISTINCT account_id FROM ocr_pages) a LEFT JOIN k USING (account_id)
 """
+
+
+UNCLOSED_CHEQUES_SQL = f"""
+WITH pages AS (
+  SELECT file_path, account_id, ocr_header_id, cheque.amount AS amount FROM ocr_pages
+  WHERE page.type = 'REMITTANCE_PAGE' AND length(trim(cheque.number)) > 0
+),
+cap AS (SELECT p.account_id, p.ocr_header_id, c.* FROM ({CAPTURED_LINES_SQL}) c JOIN pages p USING (file_path)),
+q AS (SELECT account_id, ocr_header_id, MAX(amount) AS cheque_amount FROM pages GROUP BY ALL),
+s AS (SELECT account_id, ocr_header_id, SUM(amount) AS captured, COUNT(*) FILTER (WHERE line_class = 'item') AS items FROM cap GROUP BY ALL),
+a AS (SELECT account_id, ocr_header_id, SUM(x.amount) AS all_items FROM ({CAPTURE_AMOUNTS_SQL}) x JOIN pages USING (file_path) GROUP BY ALL),
+w AS (
+  SELECT cap.account_id, cap.ocr_header_id, SUM(x.amount) AS wrapped
+  FROM ({WRAPPED_AMOUNTS_SQL}) x JOIN cap ON cap.file_path = x.file_path AND cap.row_no = x.item_row_no
+  WHERE cap.invoice_number IS NOT NULL GROUP BY ALL
+),
+t AS (
+  SELECT account_id, ocr_header_id, list(v) AS stated FROM (
+    SELECT cap.account_id, cap.ocr_header_id, UNNEST(x.tokens) AS v
+    FROM ({AMOUNT_TOKENS_SQL}) x JOIN cap USING (file_path, row_no) WHERE cap.line_class = 'total'
+  ) GROUP BY ALL
+),
+j AS (
+  SELECT account_id, ocr_header_id, cheque_amount, COALESCE(captured, 0)::DECIMAL(18,2) AS captured_sum,
+         COALESCE(items, 0) AS item_lines, all_items, wrapped, stated
+  FROM q LEFT JOIN s USING (account_id, ocr_header_id) LEFT JOIN a USING (account_id, ocr_header_id)
+  LEFT JOIN w USING (account_id, ocr_header_id) LEFT JOIN t USING (account_id, ocr_header_id)
+)
+SELECT account_id, ocr_header_id, cheque_amount, captured_sum, item_lines,
+       CASE WHEN item_lines = 0 THEN 'no_items' WHEN all_items = cheque_amount THEN 'no_number'
+            WHEN captured_sum + wrapped = cheque_amount THEN 'wrapped'
+            WHEN list_contains(stated, captured_sum) THEN 'cheque_differs'
+            WHEN list_contains(stated, cheque_amount) THEN 'misread' ELSE 'unexplained' END AS reason
+FROM j WHERE captured_sum IS DISTINCT FROM cheque_amount
+"""

@@ -102,6 +102,70 @@ def post_captured_cheques(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return found.join(cheques, "ocr_header_id").select(*found.columns, "postable")
 
 
+def posting_run(proposals: DataFrame, cheque_invoices: DataFrame, pages: DataFrame, scans: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row for each payment with a prediction or a cheque: the invoices to close, or why a person must decide.
+
+    Claims come from sound ``proposals`` and from ``cheque_invoices`` whose cheque is postable. ``decision`` is the first that
+    applies of ``no_claim``, ``conflict`` (the claims differ), ``claimed_twice`` (another payment
+    without a conflict wants one of the invoices) and ``post``. No invoice is posted twice.
+    """
+    cheques = (
+        pages.select("ocr_header_id").distinct().join(scans.select("ocr_header_id", "remittance_id"), "ocr_header_id")
+        .join(headers.filter("payment_hdr_id is not null").select("remittance_id", *PAYMENT), "remittance_id")
+    )
+    captured = cheque_invoices.filter("postable").groupBy("ocr_header_id").agg(F.array_sort(F.collect_set("invoice_id")).alias("ids"))
+    claims = proposals.select(*PAYMENT, F.when(F.col("decision") == "post", F.col("invoice_ids")).alias("ids"), F.lit("prediction").alias("source"))
+    claims = claims.unionByName(cheques.join(captured, "ocr_header_id", "left").select(*PAYMENT, "ids", F.lit("cheque").alias("source")))
+    claimed = F.col("ids").isNotNull()
+    paid = claims.groupBy(*PAYMENT).agg(
+        F.min("ids").alias("ids"), F.max("ids").alias("other"),
+        F.min(F.when(claimed, F.col("source"))).alias("source"), F.max(F.when(claimed, F.col("source"))).alias("other_source"),
+    ).select(
+        *PAYMENT, F.when(F.col("ids") == F.col("other"), F.col("ids")).alias("invoice_ids"),
+        F.when(F.col("source") != F.col("other_source"), "both").otherwise(F.col("source")).alias("source"),
+    )
+    wanted = paid.select(*PAYMENT, F.explode("invoice_ids").alias("invoice_id"))
+    contested = wanted.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("invoice_id")
+    twice = wanted.join(contested, "invoice_id").select(*PAYMENT).distinct().withColumn("twice", F.lit(True))
+    decision = (
+        F.when(F.col("source").isNull(), "no_claim").when(F.col("invoice_ids").isNull(), "conflict")
+        .when(F.col("twice"), "claimed_twice").otherwise("post")
+    )
+    return paid.join(twice, PAYMENT, "left").select(*PAYMENT, decision.alias("decision"), "source", "invoice_ids")
+
+
+def payment_trail(payments: DataFrame, headers: DataFrame, scans: DataFrame, items: DataFrame, edits: DataFrame,
+                  pred: DataFrame, log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each payment's way through scanning, capture, correction, prediction and settlement, in counts and dates.
+
+    Rows are counted by remittance or payment before they are joined, so one with very many rows is no burden. ``untouched``
+    payments have items read by the line model and no corrected value.
+    """
+    n, changed = F.count(F.lit(1)), F.col("old_value") != F.col("new_value")
+    by_remittance = [
+        scans.groupBy("remittance_id").agg(n.alias("scans")),
+        items.dropDuplicates(["item_id"]).groupBy("remittance_id").agg(
+            n.alias("items"), F.count_if(F.col("algorithm") == "ML_LINE").alias("model_items"), F.max("created_at").alias("settled_at")),
+        edits.groupBy("remittance_id").agg(F.count_if(changed).alias("corrections")),
+    ]
+    remittances = headers.filter("payment_hdr_id is not null").select("remittance_id", "payment_hdr_id", F.lit(1).alias("remittances"))
+    for counts in by_remittance:
+        remittances = remittances.join(counts, "remittance_id", "left")
+    sums = ["remittances", "scans", "items", "model_items", "corrections"]
+    trail = payments.select("account_id", "payment_hdr_id")
+    for counts in (
+        remittances.groupBy("payment_hdr_id").agg(*(F.sum(c).alias(c) for c in sums), F.max("settled_at").alias("settled_at")),
+        pred.groupBy("payment_hdr_id").agg(n.alias("candidates"), F.min("created_at").alias("predicted_at")),
+        log.groupBy("payment_hdr_id").agg(n.alias("requests")),
+        outcomes.filter("error_code = 54").dropDuplicates(["outcome_id"]).groupBy("payment_hdr_id").agg(n.alias("failures")),
+    ):
+        trail = trail.join(counts, "payment_hdr_id", "left")
+    sums += ["candidates", "requests", "failures"]
+    return trail.select(
+        *PAYMENT, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in sums), "predicted_at", "settled_at",
+    ).withColumn("untouched", (F.col("model_items") > 0) & (F.col("corrections") == 0))
+
+
 def model_version_report(log: DataFrame, pred: DataFrame, invoices: DataFrame, items: DataFrame, headers: DataFrame) -> DataFrame:
     """Top-1/2/3 hits per account and model version, and the change in top-3 percent since the version before.
 
@@ -199,3 +263,27 @@ SELECT c.account_id, c.top AS cutoff, COUNT(*) AS payments, SUM(t.ok) AS correct
 FROM c JOIN t ON t.account_id = c.account_id AND t.top >= c.top
 GROUP BY c.account_id, c.top
 """
+
+
+PAYMENT_TRAIL_SQL = """
+WITH i AS (SELECT DISTINCT ON (item_id) * FROM remit_items), o AS (SELECT DISTINCT ON (outcome_id) * FROM match_outcomes),
+h AS (SELECT remittance_id, payment_hdr_id FROM remit_headers),
+c AS (
+  SELECT payment_hdr_id, 'remittances' AS what, NULL::TIMESTAMP AS seen FROM h
+  UNION ALL SELECT payment_hdr_id, 'scans', NULL FROM cheque_scans JOIN h USING (remittance_id)
+  UNION ALL SELECT payment_hdr_id, 'items', created_at FROM i JOIN h USING (remittance_id)
+  UNION ALL SELECT payment_hdr_id, 'model_items', NULL FROM i JOIN h USING (remittance_id) WHERE algorithm = 'ML_LINE'
+  UNION ALL SELECT payment_hdr_id, 'corrections', NULL FROM remit_edits JOIN h USING (remittance_id) WHERE old_value <> new_value
+  UNION ALL SELECT payment_hdr_id, 'candidates', created_at FROM pred_subsets
+  UNION ALL SELECT payment_hdr_id, 'requests', NULL FROM request_log
+  UNION ALL SELECT payment_hdr_id, 'failures', NULL FROM o WHERE error_code = 54
+)
+SELECT p.account_id, p.payment_hdr_id,
+       COUNT(*) FILTER (WHERE what = 'remittances') AS remittances, COUNT(*) FILTER (WHERE what = 'scans') AS scans,
+       COUNT(*) FILTER (WHERE what = 'items') AS items, COUNT(*) FILTER (WHERE what = 'model_items') AS model_items,
+       COUNT(*) FILTER (WHERE what = 'corrections') AS corrections, COUNT(*) FILTER (WHERE what = 'candidates') AS candidates,
+       COUNT(*) FILTER (WHERE what = 'requests') AS requests, COUNT(*) FILTER (WHERE what = 'failures') AS failures,
+       MIN(seen) FILTER (WHERE what = 'candidates') AS predicted_at, MAX(seen) FILTER (WHERE what = 'items') AS settled_at,
+       COUNT(*) FILTER (WHERE what = 'model_items') > 0 AND COUNT(*) FILTER (WHERE what = 'corrections') = 0 AS untouched
+FROM payments p LEFT JOIN c USING (payment_hdr_id) GROUP BY p.account_id, p.payment_hdr_id
+"""

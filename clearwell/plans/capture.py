@@ -107,6 +107,12 @@ def capture_remittance_lines(spark: SparkSession, base: str) -> DataFrame:
     return ocr.page_capture_summary(ocr.labelled_capture(_pages(spark, base)))
 
 
+def unclosed_cheques(spark: SparkSession, base: str) -> DataFrame:
+    """Captured cheques that don't add up, and why."""
+    pages = _pages(spark, base)
+    return ocr.unclosed_cheques(ocr.labelled_capture(pages), pages)
+
+
 def capture_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per account, captured lines naming an invoice of the remittance and its amount."""
     t = Tables(spark, base)

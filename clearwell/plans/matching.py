@@ -6,7 +6,9 @@ returns the job's DataFrame, lazily; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from clearwell.operators import features as feat
 from clearwell.operators import history as hist
 from clearwell.operators import ledger as led
 from clearwell.session import cut_lineage, work_dir
-from clearwell.sources.tables import Tables, write_partitioned
+from clearwell.sources.tables import Tables, date_slices, read_sql, write_partitioned
 
 
 def _sources(spark: SparkSession, base: str):
@@ -30,6 +32,20 @@ def extract_ledger(spark: SparkSession, base: str, accounts=None, start="2019-01
     return led.extract_ledger(*_sources(spark, base), accounts=accounts, start=start, end=end)
 
 
+def sliced_ledger_export(spark: SparkSession, base: str, start=dt.date(2019, 1, 1), end=dt.date(2022, 1, 1), n: int = 3,
+                         query: str = led.LEDGER_QUERY, path: str | None = None) -> DataFrame:
+    """Exports the ledger of a long period in ``n`` date slices and returns their control totals.
+
+    ``query`` takes its dates as ``:from_date`` and ``:to_date``. The export has one folder for each account under ``path``,
+    with the rows of all slices; the totals are counted from what was written.
+    """
+    path, slices = path or work_dir(spark, "ledger"), date_slices(start, end, n)
+    parts = [read_sql(spark, base, query, from_date=a, to_date=b).withColumn("slice", F.lit(k)) for k, (a, b) in enumerate(slices, 1)]
+    ledger = reduce(DataFrame.unionByName, parts)
+    write_partitioned(ledger, path, ["account_id"])
+    return led.slice_totals(spark.read.schema(ledger.schema).parquet(path), Tables(spark, base).invoices, slices)
+
+
 def clean_ledger(spark: SparkSession, base: str) -> DataFrame:
     """The typed, imputed ledger from the raw text export."""
     return led.clean_ledger(Tables(spark, base).ledger_extract)

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import random
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearwell.functions.common import ts
 from clearwell.operators import candidates as cand
 from clearwell.operators import features as feat
 from clearwell.operators import history as hist
 from clearwell.operators import ledger as led
+from clearwell.operators import line_models as lm
 from clearwell.operators import models as mdl
 from clearwell.operators import ocr
 from clearwell.plans.matching import _sources, ledger_and_members, members_and_features
@@ -203,30 +206,18 @@ def release_test_files(spark: SparkSession, base: str, path: str | None = None,
 # OCR line classifiers
 # ---------------------------------------------------------------------------
 
-def _line_table(spark, base, seed=42):
-    lines = ocr.page_lines(Tables(spark, base).ocr_pages)
-    heads = ocr.heading_features(lines)
-    tots = ocr.total_features(lines)
-    t = lines.join(heads, ocr.LINE).join(tots, ocr.LINE)
-    t = t.withColumns({
-        "is_heading": (F.col("line_class") == "heading").cast("int"),
-        "is_total_label": (F.col("line_class") == "total").cast("int"),
-        "is_item_label": (F.col("line_class") == "item").cast("int"),
-    })
-    return cut_lineage(mdl.split_lines(t, seed))
-
-
-def _report(df, label, prefix):
-    return df.filter(~F.col("is_train")).select(
-        *ocr.LINE, F.col(label).alias("label"), F.col(f"{prefix}_pred").alias("predicted"), F.col(f"{prefix}_p").alias("p"))
+def _test_lines(spark: SparkSession, base: str, kind: str, kinds: tuple[str, ...], seed: int, path: str | None) -> DataFrame:
+    """Fits the classifiers of ``kinds`` on train pages, saves them, and judges the lines of test pages as ``kind``."""
+    lines = cut_lineage(lm.split_lines(ocr.page_lines(Tables(spark, base).ocr_pages), seed))
+    model = lm.fit_lines(lines.filter("is_train"), kinds, seed)
+    model.write().save(path or work_dir(spark, f"{kind}-model"))
+    return model.transform(lines.filter("not is_train")).select(
+        *ocr.LINE, lm.is_labelled(kind).cast("int").alias("label"), F.col(f"{kind}_pred").alias("predicted"), F.col(f"{kind}_p").alias("p"))
 
 
 def classify_headings(spark: SparkSession, base: str, seed: int = 42, path: str | None = None) -> DataFrame:
     """Heading-line classifier from ten text flags; test-page predictions."""
-    t = _line_table(spark, base, seed)
-    m = mdl.fit_line_model(t.filter("is_train"), ocr.HEADING_INPUTS, "is_heading", seed)
-    m.write().save(path or work_dir(spark, "heading-model"))
-    return _report(mdl.apply_line_model(m, t, ocr.HEADING_INPUTS, "heading"), "is_heading", "heading")
+    return _test_lines(spark, base, "heading", ("heading",), seed, path)
 
 
 def classify_totals(spark: SparkSession, base: str, seed: int = 42, path: str | None = None) -> DataFrame:
@@ -234,41 +225,41 @@ def classify_totals(spark: SparkSession, base: str, seed: int = 42, path: str |
 
     ``p`` is the model's probability, also on lines that the override promotes.
     """
-    t = _line_table(spark, base, seed)
-    m = mdl.fit_line_model(t.filter("is_train"), ocr.TOTAL_INPUTS, "is_total_label", seed)
-    m.write().save(path or work_dir(spark, "total-model"))
-    s = mdl.apply_line_model(m, t, ocr.TOTAL_INPUTS, "total")
-    s = s.withColumn("total_pred", ocr.override_total(F.col("total_pred"), F.col("text"), F.col("cheque_amount")))
-    return _report(s, "is_total_label", "total")
-
-
-def _item_stage(spark, base, seed):
-    t = _line_table(spark, base, seed)
-    train = t.filter("is_train")
-    hm = mdl.fit_line_model(train, ocr.HEADING_INPUTS, "is_heading", seed)
-    tm = mdl.fit_line_model(train, ocr.TOTAL_INPUTS, "is_total_label", seed)
-    s = mdl.apply_line_model(hm, t, ocr.HEADING_INPUTS, "heading")
-    s = mdl.apply_line_model(tm, s, ocr.TOTAL_INPUTS, "total")
-    s = s.withColumn("total_pred", ocr.override_total(F.col("total_pred"), F.col("text"), F.col("cheque_amount")))
-    s = cut_lineage(ocr.line_item_inputs(s, ocr.in_body(F.col("heading_pred") == 1, F.col("total_pred") == 1)))
-    im = mdl.fit_line_model(s.filter("is_train"), ocr.ITEM_INPUTS, "is_item_label", seed)
-    return hm, tm, im, mdl.apply_line_model(im, s, ocr.ITEM_INPUTS, "item")
+    return _test_lines(spark, base, "total", ("total",), seed, path)
 
 
 def classify_line_items(spark: SparkSession, base: str, seed: int = 42, path: str | None = None) -> DataFrame:
     """Line-item classifier, with the body marked from predicted headings and totals."""
-    _, _, im, s = _item_stage(spark, base, seed)
-    im.write().save(path or work_dir(spark, "item-model"))
-    return _report(s, "is_item_label", "item")
-
-
-def remittance_capture_flow(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    """Capture with classified lines: heading, total and item models decide
-    the classes, then numbers and amounts are captured and pages reconciled."""
-    hm, tm, im, s = _item_stage(spark, base, seed)
-    folder = work_dir(spark, "line-models")
-    for name, m in (("heading", hm), ("total", tm), ("item", im)):
-        m.write().save(f"{folder}/{name}")
-    rem = s.filter(F.col("page_type") == ocr.REMITTANCE_PAGE)
-    cap = ocr.capture(rem, F.col("heading_pred") == 1, F.col("item_pred") == 1)
-    return ocr.page_capture_summary(cap)
+    return _test_lines(spark, base, "item", tuple(lm.INPUTS), seed, path)
+
+
+def train_line_models(spark: SparkSession, base: str, path: str | None = None, seed: int = 42) -> str:
+    """Fits the three line classifiers on train pages and saves them as one pipeline; returns its path."""
+    path = path or work_dir(spark, "line-models")
+    lines = cut_lineage(lm.split_lines(ocr.page_lines(Tables(spark, base).ocr_pages), seed).filter("is_train"))
+    lm.fit_lines(lines, seed=seed).write().save(path)
+    return path
+
+
+def classified_lines(spark: SparkSession, base: str, models: str) -> DataFrame:
+    """All page lines with the classes that the pipeline saved at ``models`` gives them."""
+    return PipelineModel.load(models).transform(ocr.page_lines(Tables(spark, base).ocr_pages))
+
+
+def remittance_capture_flow(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
+    """Capture with classified lines: the saved models decide the classes, then numbers and amounts are
+    captured and pages reconciled.
+
+    ``models`` is a path that :func:`train_line_models` wrote to; nothing is trained then. Without one, models are trained and saved first.
+    """
+    return ocr.page_capture_summary(lm.capture_by_model(classified_lines(spark, base, models or train_line_models(spark, base))))
+
+
+def backtest_capture(spark: SparkSession, base: str, cutoff="2021-07-01", seed: int = 42) -> DataFrame:
+    """How capture would have done from ``cutoff`` on with line classifiers that had only seen cheques scanned before it."""
+    t = Tables(spark, base)
+    scans = t.cheque_scans.select("ocr_header_id", (F.col("created_at") < ts(cutoff)).alias("early"))
+    pages = ocr.valid_pages(t.ocr_pages, remittance_only=True).join(scans, "ocr_header_id")
+    early, late = (pages.filter(which).drop("early") for which in ("early", "not early"))
+    model = lm.fit_lines(cut_lineage(ocr.page_lines(early)), seed=seed)
+    return lm.capture_backtest(late, cut_lineage(model.transform(ocr.page_lines(late))))

@@ -7,13 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from clearwell.operators import ocr
 from clearwell.operators import posting as post
 from clearwell.plans import matching
-from clearwell.sources.tables import Tables
+from clearwell.session import work_dir
+from clearwell.sources.tables import Tables, write_partitioned
 
 
-def posting_proposals(spark: SparkSession, base: str) -> DataFrame:
-    """Which invoices each predicted payment closes, and which payments a person must decide."""
+def _written(decided: DataFrame, path: str | None, name: str) -> DataFrame:
+    """The rows as written, in one folder for each decision: ``decision=post`` has the postings, the others what is left to a person."""
+    path = path or work_dir(decided.sparkSession, name)
+    write_partitioned(decided, path, ["decision"])
+    return decided.sparkSession.read.schema(decided.schema).parquet(path).select(*decided.columns)
+
+
+def posting_proposals(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Which invoices each predicted payment closes, and which payments a person must decide; also written to ``path``, by decision."""
+    t = Tables(spark, base)
+    return _written(post.posting_proposals(t.pred_subsets, t.invoices, t.remit_headers), path, "proposals")
+
+
+def posting_run(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Which invoices each payment closes by its prediction and its captured cheques together; also written to ``path``, by decision."""
+    t = Tables(spark, base)
+    proposals = post.posting_proposals(t.pred_subsets, t.invoices, t.remit_headers)
+    return _written(post.posting_run(proposals, post_captured_cheques(spark, base), t.ocr_pages, t.cheque_scans, t.remit_headers), path, "postings")
+
+
+def payment_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment traced from its scan to its settlement, and whether it was captured without a person."""
     t = Tables(spark, base)
-    return post.posting_proposals(t.pred_subsets, t.invoices, t.remit_headers)
+    return post.payment_trail(t.payments, t.remit_headers, t.cheque_scans, t.remit_items, t.remit_edits, t.pred_subsets, t.request_log, t.match_outcomes)
 
 
 def posting_thresholds(spark: SparkSession, base: str) -> DataFrame:

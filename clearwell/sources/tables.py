@@ -8,6 +8,7 @@ later in a job reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as _dt
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,23 @@ class Tables:
         return table(self.spark, self.base, name)
 
 
+def read_sql(spark: SparkSession, base: str, query: str, **parameters) -> DataFrame:
+    """The rows of a query text over the source tables of ``base``.
+
+    ``{invoices}`` in the text stands for that table, ``:from_date`` for the parameter ``from_date``. Parameters
+    are passed as values and never become part of the text.
+    """
+    names = {name for _, name, _, _ in Formatter().parse(query) if name}
+    return spark.sql(query, parameters, **{name: table(spark, base, name) for name in names})
+
+
+def date_slices(start: _dt.date, end: _dt.date, n: int) -> list[tuple[_dt.date, _dt.date]]:
+    """``[start, end)`` in ``n`` slices of equally many whole days; the last one takes the remainder too."""
+    days = (end - start).days // n
+    cuts = [start + _dt.timedelta(days * k) for k in range(n)]
+    return list(zip(cuts, [*cuts[1:], end]))
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8", drop_malformed: bool = False) -> DataFrame:
     """A header CSV file or folder; text columns unless a schema is given.
 
@@ -47,6 +65,8 @@ def read_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8
 
 def read_many(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
     """Union of several files of one kind by column name, keeping duplicates."""
+    if fmt == "parquet":
+        return spark.read.option("mergeSchema", True).parquet(*paths)
     frames = [spark.read.format(fmt).option("header", True).load(p) for p in paths]
     out = frames[0]
     for f in frames[1:]:

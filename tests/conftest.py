@@ -7,7 +7,7 @@ from clearwell.session import local_session
 
 TABLES = [
     "accounts", "account_months", "invoices", "payments", "remit_headers", "remit_items", "ledger_extract",
-    "pred_subsets", "match_outcomes", "cheque_scans", "remit_edits", "ocr_pages",
+    "pred_subsets", "match_outcomes", "cheque_scans", "remit_edits", "ocr_pages", "request_log",
 ]
 
 

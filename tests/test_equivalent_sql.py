@@ -70,6 +70,9 @@ CASES = [
     ("build_scoring_history", matching.build_scoring_history, history.BUILD_SCORING_HISTORY_SQL),
     ("customer_profiles", matching.customer_profiles, history.CUSTOMER_PROFILES_SQL),
     ("customer_feature_table", matching.customer_feature_table, history.CUSTOMER_FEATURE_TABLE_SQL),
+    ("sliced_ledger_export", matching.sliced_ledger_export, ledger.SLICED_LEDGER_EXPORT_SQL),
+    ("payment_trail", post_jobs.payment_trail, posting.PAYMENT_TRAIL_SQL),
+    ("unclosed_cheques", cap_jobs.unclosed_cheques, ocr.UNCLOSED_CHEQUES_SQL),
 ]
 
 

@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
-from clearwell.plans import outputs
+from clearwell.plans import matching, outputs
+from clearwell.sources.tables import read_sql
 
 
 def test_ledger_rerun_replaces_period(spark, data_dir):
@@ -29,3 +31,18 @@ def test_dated_report(spark, data_dir):
     assert path.endswith("topk_report_2021-07-02")
     df = spark.read.option("header", True).csv(path)
     assert "Top 3 %" in df.columns
+
+
+def test_slices_hold_the_rows_of_one_read(spark, data_dir):
+    whole = matching.extract_ledger(spark, data_dir, end="2022-01-01")
+    rows = Counter(whole.collect())
+    for n in (1, 7):
+        out = tempfile.mkdtemp(prefix="out-")
+        totals = matching.sliced_ledger_export(spark, data_dir, n=n, path=out)
+        assert Counter(spark.read.parquet(out).select(*whole.columns).collect()) == rows
+        assert sum(r["links"] for r in totals.collect()) == rows.total()
+
+
+def test_query_text_with_values(spark, data_dir):
+    found = read_sql(spark, data_dir, "SELECT * FROM {accounts} WHERE account_name = :name", name="x' OR '1' = '1")
+    assert found.count() == 0

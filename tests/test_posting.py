@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from clearwell.operators import posting as post
 from clearwell.operators.features import FEATURES
+from clearwell.plans import posting as jobs
 
 
 def test_each_decision(spark):
@@ -65,3 +66,27 @@ def test_versions_by_first_request(spark):
     invoices = spark.createDataFrame([(i, str(i)) for i in (1, 2, 3)], "invoice_id long, invoice_number string")
     rows = post.model_version_report(log, pred, invoices, items, headers).orderBy("model_version").collect()
     assert [tuple(r) for r in rows] == [(1, 1, 1, 1, 1, 1, 100, None), (1, 2, 2, 1, 1, 1, 50, -50)]
+
+
+def test_posting_run_needs_claims_to_agree(spark):
+    proposals = spark.createDataFrame(
+        [(1, 10, "post", [1, 2]), (1, 11, "post", [3]), (1, 12, "tied", None), (1, 13, "post", [5]), (1, 14, "tied", None), (1, 15, "post", [7])],
+        "account_id long, payment_hdr_id long, decision string, invoice_ids array<long>")
+    headers = spark.createDataFrame([(p, 1, p) for p in range(10, 17)], "remittance_id long, account_id long, payment_hdr_id long")
+    scans = spark.createDataFrame([(110, 10), (210, 10), (111, 11), (112, 12), (116, 16)], "ocr_header_id long, remittance_id long")
+    pages = scans.select("ocr_header_id")
+    lines = spark.createDataFrame(
+        [(110, 2, True), (110, 1, True), (210, 1, True), (210, 2, True), (111, 4, True), (112, 5, True), (116, 9, False)],
+        "ocr_header_id long, invoice_id long, postable boolean")
+    rows = post.posting_run(proposals, lines, pages, scans, headers).orderBy("payment_hdr_id").collect()
+    assert [(r["decision"], r["source"], r["invoice_ids"]) for r in rows] == [
+        ("post", "both", [1, 2]), ("conflict", "both", None), ("claimed_twice", "cheque", [5]), ("claimed_twice", "prediction", [5]),
+        ("no_claim", None, None), ("post", "prediction", [7]), ("no_claim", None, None)]
+
+
+def test_decisions_are_written_apart(spark, data_dir, tmp_path):
+    rows = jobs.posting_run(spark, data_dir, str(tmp_path / "run")).collect()
+    posted = spark.read.parquet(str(tmp_path / "run" / "decision=post")).count() if any(r["decision"] == "post" for r in rows) else 0
+    assert posted == sum(r["decision"] == "post" for r in rows) < len(rows)
+    closed = [i for r in rows if r["decision"] == "post" for i in r["invoice_ids"]]
+    assert len(closed) == len(set(closed))
