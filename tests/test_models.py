@@ -126,3 +126,20 @@ def test_a_fit_reads_the_files_of_its_account(spark, capsys):
     rows = mdl.account_rows(mdl.stored_by_account(mdl.prepare(feature_rows(spark))))
     rows[1].explain("formatted")
     assert "PartitionFilters: [isnotnull(account_id" in capsys.readouterr().out and rows[1].count() == 36
+
+
+@pytest.fixture
+def no_single_fits(monkeypatch):
+    """Fails a test in which a model is fitted by Spark jobs of its own."""
+    def fail(*_, **__):
+        raise AssertionError("a model was fitted by jobs of its own")
+
+    monkeypatch.setattr(mdl.Pipeline, "fit", fail, raising=False)
+
+
+def test_chosen_settings_of_all_accounts_are_fitted_together(spark, no_single_fits):
+    chosen = {1: mdl.ModelSpec("forest", {"trees": 4, "depth": 3}), 2: mdl.ModelSpec("boosted", {"rounds": 6, "depth": 2})}
+    rows = feature_rows(spark).withColumn(FEATURES[3], F.lit(1.5))
+    trees = mdl.all_trees(mdl.fit_per_account(rows, chosen, select=True)).select("account_id", "boosted", "features").collect()
+    assert sorted((r[0], r[1]) for r in trees) == [(1, False)] * 4 + [(2, True)] * 6
+    assert all(r["features"] == [c for c in FEATURES if c != FEATURES[3]] for r in trees)
