@@ -143,3 +143,9 @@ def test_chosen_settings_of_all_accounts_are_fitted_together(spark, no_single_fi
     trees = mdl.all_trees(mdl.fit_per_account(rows, chosen, select=True)).select("account_id", "boosted", "features").collect()
     assert sorted((r[0], r[1]) for r in trees) == [(1, False)] * 4 + [(2, True)] * 6
     assert all(r["features"] == [c for c in FEATURES if c != FEATURES[3]] for r in trees)
+
+
+def test_a_sweep_fits_all_accounts_together(spark, no_single_fits):
+    rows = feature_rows(spark, accounts=5)
+    ranked = mdl.ranking(mdl.sweep_report(mdl.sweep_scores(rows, rows))).groupBy("account_id").agg(F.max("rank").alias("last"), F.count("*").alias("n")).collect()
+    assert [r["account_id"] for r in sorted(ranked)] == [1, 2, 3, 4, 5] and all(r["last"] == r["n"] <= 10 for r in ranked)
