@@ -149,3 +149,9 @@ def test_a_sweep_fits_all_accounts_together(spark, no_single_fits):
     rows = feature_rows(spark, accounts=5)
     ranked = mdl.ranking(mdl.sweep_report(mdl.sweep_scores(rows, rows))).groupBy("account_id").agg(F.max("rank").alias("last"), F.count("*").alias("n")).collect()
     assert [r["account_id"] for r in sorted(ranked)] == [1, 2, 3, 4, 5] and all(r["last"] == r["n"] <= 10 for r in ranked)
+
+
+def test_a_sweep_reports_every_configuration_of_each_account(spark, no_single_fits):
+    rows = feature_rows(spark, accounts=3, payments=6)
+    found = mdl.sweep_report(mdl.sweep_scores(rows, rows.filter("account_id < 3"))).select("account_id", "model_id").collect()
+    assert sorted(map(tuple, found)) == [(a, m) for a in (1, 2) for m in range(1, 65)]
