@@ -155,3 +155,11 @@ def test_a_sweep_reports_every_configuration_of_each_account(spark, no_single_fi
     rows = feature_rows(spark, accounts=3, payments=6)
     found = mdl.sweep_report(mdl.sweep_scores(rows, rows.filter("account_id < 3"))).select("account_id", "model_id").collect()
     assert sorted(map(tuple, found)) == [(a, m) for a in (1, 2) for m in range(1, 65)]
+
+
+def test_settings_are_cross_validated_together(spark, no_single_fits):
+    rows, specs = feature_rows(spark, accounts=3), [mdl.ModelSpec("forest", {"trees": 5, "depth": d}) for d in (1, 4)]
+    together = {tuple(r)[:2] + (r["fit"],): r["accuracy"] for r in mdl.cross_validate_all(rows, specs).collect()}
+    assert len(together) == 3 * 5 * 2
+    alone = {tuple(r)[:2]: r["accuracy"] for r in mdl.cross_validate(rows, specs[1]).collect()}
+    assert alone == {k[:2]: v for k, v in together.items() if k[2] == 1}
