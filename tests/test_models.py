@@ -163,3 +163,10 @@ def test_settings_are_cross_validated_together(spark, no_single_fits):
     assert len(together) == 3 * 5 * 2
     alone = {tuple(r)[:2]: r["accuracy"] for r in mdl.cross_validate(rows, specs[1]).collect()}
     assert alone == {k[:2]: v for k, v in together.items() if k[2] == 1}
+
+
+def test_a_model_does_not_depend_on_other_accounts(spark, no_single_fits):
+    rows, specs = feature_rows(spark, accounts=4), {a: mdl.ModelSpec("forest", {"trees": 5, "depth": 2 + a}) for a in range(1, 5)}
+    scores = lambda models, df: sorted(map(tuple, mdl.score_per_account(models, df).select("payment_id", "subset_number", "pred_proba_1").collect()))
+    one = rows.filter("account_id = 3")
+    assert scores(mdl.fit_per_account(rows, specs, select=True), one) == scores(mdl.fit_per_account(one, specs[3], select=True), one)
