@@ -170,3 +170,9 @@ def test_a_model_does_not_depend_on_other_accounts(spark, no_single_fits):
     scores = lambda models, df: sorted(map(tuple, mdl.score_per_account(models, df).select("payment_id", "subset_number", "pred_proba_1").collect()))
     one = rows.filter("account_id = 3")
     assert scores(mdl.fit_per_account(rows, specs, select=True), one) == scores(mdl.fit_per_account(one, specs[3], select=True), one)
+
+
+def test_forests_of_many_accounts_need_no_jobs_of_their_own(spark, no_single_fits):
+    rows = feature_rows(spark, accounts=40, payments=8)
+    metrics = mdl.account_metrics(mdl.score_per_account(mdl.fit_per_account(rows, mdl.ModelSpec("forest", {"trees": 20}, weighted=True)), rows), rows).collect()
+    assert len(metrics) == 40 and all(r["train_rows"] == 24 and r["accuracy"] > 0.9 for r in metrics)
