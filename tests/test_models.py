@@ -176,3 +176,11 @@ def test_forests_of_many_accounts_need_no_jobs_of_their_own(spark, no_single_fit
     rows = feature_rows(spark, accounts=40, payments=8)
     metrics = mdl.account_metrics(mdl.score_per_account(mdl.fit_per_account(rows, mdl.ModelSpec("forest", {"trees": 20}, weighted=True)), rows), rows).collect()
     assert len(metrics) == 40 and all(r["train_rows"] == 24 and r["accuracy"] > 0.9 for r in metrics)
+
+
+def test_large_accounts_are_fitted_alike_across_the_cluster(spark, monkeypatch):
+    rows, spec = feature_rows(spark, payments=10), mdl.ModelSpec("boosted", {"rounds": 8, "depth": 3})
+    scores = lambda: {r[:2]: r[2] for r in mdl.score_per_account(mdl.fit_per_account(rows, spec, select=True), rows).select("payment_id", "subset_number", "pred_proba_1").collect()}
+    small = scores()
+    monkeypatch.setattr(mdl, "LARGE", 29)
+    assert scores() == pytest.approx(small, abs=1e-9) and len(small) == 60
