@@ -54,6 +54,13 @@ def test_drift_counts_only_numbers_of_whole_requests(spark):
     assert post.unreadable_requests(log).first()["requests"] == 5
 
 
+def test_sent_values_are_summed_without_a_row_for_each_feature(spark, capsys):
+    log = spark.createDataFrame([(1, "2021-02-03 00:00:00", "{}")], "account_id long, created_at string, request_json string")
+    features = spark.createDataFrame([(1, *[1.0] * len(FEATURES))], "account_id long, " + ", ".join(f"{c} double" for c in FEATURES))
+    post.feature_drift(log, features).explain()
+    assert capsys.readouterr().out.count("Generate explode") == 1
+
+
 def test_versions_by_first_request(spark):
     pred = spark.createDataFrame([(s, s, 1, p, 0.9, ids) for s, p, ids in [(1, 10, [1]), (2, 11, [2]), (3, 12, [9]), (4, 13, [1])]],
                                  "subset_id long, mapping_id long, account_id long, payment_hdr_id long, probability double, invoice_ids array<long>")
