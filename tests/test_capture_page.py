@@ -66,3 +66,12 @@ def test_found_classes_mark_the_body_as_labels_do(spark):
     lines = ocr.page_lines(page(spark))
     body = lines.select("row_no", ocr.in_body(F.col("line_class") == "heading", F.col("line_class") == "total").alias("in_body"))
     assert sorted(body.collect()) == sorted(ocr.mark_body(lines).select("row_no", "in_body").collect())
+
+
+def test_invoice_columns_do_not_judge_all_cells_again(spark, capsys):
+    lines = spark.createDataFrame(
+        [("01/02/2021 | INV-77123 | 5.00", [7, 0, 2, 1]), ("01/02/2021 | abc | 456789", [0, 1]), ("abc", None), (None, [0])], "text_pipe string, columns array<int>")
+    found = lines.select(ocr.invoice_number(F.col("text_pipe"), F.col("columns")).alias("number"))
+    assert [r[0] for r in found.collect()] == ["INV-77123", "456789", None, None]
+    found.explain()
+    assert capsys.readouterr().out.count("january|february") == 2  # once for the cells of invoice columns, once for references
