@@ -3,10 +3,12 @@
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clearwell.operators import models as mdl
+from clearwell.operators import trees
 from clearwell.operators.features import FEATURES
 from clearwell.operators.sheet import select_accounts
 from clearwell.session import work_dir
@@ -184,3 +186,15 @@ def test_large_accounts_are_fitted_alike_across_the_cluster(spark, monkeypatch):
     small = scores()
     monkeypatch.setattr(mdl, "LARGE", 29)
     assert scores() == pytest.approx(small, abs=1e-9) and len(small) == 60
+
+
+def test_a_split_tallies_only_the_features_it_may_use(monkeypatch):
+    x, tallied, bincount = np.random.default_rng(5).random((200, 15)), [], np.bincount
+    monkeypatch.setattr(trees.np, "bincount", lambda *a, **k: tallied.append(len(a[0])) or bincount(*a, **k))
+
+    def work(features):
+        tallied.clear()
+        list(trees.fit(x[:, :14], x[:, 14].round(), np.ones(200), np.array([0, 200]), False, 10, 3, features=features))
+        return sum(tallied)
+
+    assert 2 * work("2") < work("all")
