@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clearwell.operators import candidates as cand
 from clearwell.operators import history as hist
@@ -99,6 +100,14 @@ def test_wide_basket(spark):
     assert run(spark, baskets) == expected(baskets)
 
 
+def test_only_sets_that_fit_in_the_payment_are_built(spark):
+    # All sets of 60 amounts would not fit in memory; a credit of 50 makes room for the 340.
+    amounts = [100, 200, 340, -50, 90] + [400] * 55
+    df = spark.createDataFrame([(amounts, 300)], "amounts array<bigint>, target bigint")
+    found = df.select(cand.exact_sets(F.col("amounts"), F.col("target")).alias("f")).first()["f"]
+    assert (found["candidates"], found["masks"]) == (len(brute(300, amounts[:5])), brute(300, amounts[:5]))
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 600), st.lists(st.tuples(st.integers(-100, 400), st.booleans()), min_size=1, max_size=9)),
                 min_size=1, max_size=6))
